@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import config
-from eventlens.operators import attribution, rollups
+from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups
 from eventlens.operators import funnel as funnel_ops
-from eventlens.plans import reports
+from eventlens.plans import audience, content, dashboard, reports
 from eventlens.sources.events import read_table
 
 START, END = config.DEFAULT_START, config.DEFAULT_END
@@ -109,3 +109,228 @@ def configurable_funnels(spark: SparkSession, root: str, start: str = START, end
     """Every funnel of the funnel definition table, as open funnels."""
     stages = read_table(spark, root, "funnel_stages").dropDuplicates()
     return funnel_ops.open_funnel(events(spark, root), stages, start, end).orderBy("funnel_name", "stage_order")
+
+
+def _daily(spark, root, start=START, end=END):
+    return reports.sessions_daily(events(spark, root), start, end)
+
+
+def _content(spark, root):
+    return reports.content_performance(events(spark, root))
+
+
+def _traffic(spark, root):
+    return reports.traffic_source(events(spark, root))
+
+
+def overview_scorecards(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Overview scorecards from the daily report."""
+    return dashboard.overview_scorecards(_daily(spark, root, start, end))
+
+
+def sessions_trend(spark: SparkSession, root: str, as_of=None, days: int = 90) -> DataFrame:
+    """Trailing sessions trend from the daily report over all shards."""
+    return dashboard.sessions_trend(_daily(spark, root, None, None), as_of, days)
+
+
+def content_table(spark: SparkSession, root: str, categories=None, page: int = 0, size: int = 20) -> DataFrame:
+    """One page of the content table."""
+    return dashboard.content_table(_content(spark, root), categories, page, size)
+
+
+def category_engagement(spark: SparkSession, root: str, categories=None) -> DataFrame:
+    """Engaged sessions per content category of the content report."""
+    return dashboard.category_engagement(_content(spark, root), categories)
+
+
+def content_scatter(spark: SparkSession, root: str) -> DataFrame:
+    """Scatter points of the content report."""
+    return dashboard.content_scatter(_content(spark, root))
+
+
+def completion_scorecard(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Overall completion rate from the daily report."""
+    return dashboard.completion_scorecard(_daily(spark, root, start, end))
+
+
+def channel_share(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and share per channel group of the traffic report."""
+    return dashboard.channel_share(_traffic(spark, root))
+
+
+def traffic_table_heat(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic report with min-max heat values."""
+    return dashboard.traffic_table_heat(_traffic(spark, root))
+
+
+def flatten_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed flat event table."""
+    return flatten.flatten_events(events(spark, root))
+
+
+def event_params_long(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parameter element."""
+    return flatten.event_params_long(events(spark, root))
+
+
+def param_slot_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per parameter key: occurrence, slot and repeat profile."""
+    return flatten.param_slot_profile(events(spark, root))
+
+
+def map_event_names(spark: SparkSession, root: str) -> DataFrame:
+    """Events with export names mapped to site names."""
+    return flatten.map_event_names(events(spark, root), read_table(spark, root, "event_name_map"))
+
+
+def normalize_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct page URLs with report path and category."""
+    return flatten.normalize_page_paths(events(spark, root))
+
+
+def categorize_by_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct page paths labelled by the taxonomy table."""
+    pages = flatten.distinct_page_paths(events(spark, root))
+    return flatten.categorize_by_taxonomy(pages, read_table(spark, root, "content_taxonomy"))
+
+
+def channel_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Source/medium pairs with their default channel group."""
+    return flatten.channel_groups(events(spark, root))
+
+
+def new_vs_returning_daily(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Daily new and returning sessions and users."""
+    return audience.new_vs_returning_daily(events(spark, root), start, end)
+
+
+def daily_active_users_rolling(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """DAU, WAU and MAU per date."""
+    return audience.daily_active_users_rolling(events(spark, root), start, end)
+
+
+def weekly_cohort_retention(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Weekly cohort retention."""
+    return audience.weekly_cohort_retention(events(spark, root), start, end)
+
+
+def platform_device_breakdown(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Sessions and engagement by platform, device category and browser."""
+    return audience.platform_device_breakdown(events(spark, root), start, end)
+
+
+def geo_engagement(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Users, sessions and engagement by country and region."""
+    return audience.geo_engagement(events(spark, root), start, end)
+
+
+def campaign_performance(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Module starts and completions by first-touch campaign."""
+    return audience.campaign_performance(events(spark, root), start, end)
+
+
+def utm_campaign_breakdown(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Page views by landing-URL utm tags."""
+    return audience.utm_campaign_breakdown(events(spark, root), start, end)
+
+
+def site_search_terms(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Normalised site search terms."""
+    return audience.site_search_terms(events(spark, root), start, end)
+
+
+def referrer_hosts(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """External referring hosts of page views."""
+    return audience.referrer_hosts(events(spark, root), start, end)
+
+
+def hourly_activity_heatmap(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Activity by local weekday and hour."""
+    return audience.hourly_activity_heatmap(events(spark, root), start, end)
+
+
+def session_summary(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """One row per (user, session id)."""
+    return content.session_summary(events(spark, root), start, end)
+
+
+def landing_pages(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Landing page report."""
+    return content.landing_pages(events(spark, root), start, end)
+
+
+def page_transitions(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Page-to-page navigation counts within sessions."""
+    return content.page_transitions(events(spark, root), start, end)
+
+
+def ordered_cme_funnel(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Strict, time-ordered CME funnel."""
+    return content.ordered_cme_funnel(events(spark, root), start, end)
+
+
+def cme_module_completion(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Per-module starts, completions and time to complete."""
+    return content.cme_module_completion(events(spark, root), start, end)
+
+
+def top_pages_per_category(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 5) -> DataFrame:
+    """Top pages by sessions within each category."""
+    return content.top_pages_per_category(events(spark, root), start, end, k)
+
+
+def content_category_daily(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Daily page views and sessions per category."""
+    return content.content_category_daily(events(spark, root), start, end)
+
+
+def suspected_bots(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Cookies that look automated."""
+    return bots.suspected_bots(events(spark, root), start, end)
+
+
+def sessions_daily_without_bots(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Daily session report with suspected automated cookies removed."""
+    ev = events(spark, root)
+    cleaned = bots.without_cookies(ev, bots.suspected_bots(ev, start, end))
+    return reports.sessions_daily(cleaned, start, end)
+
+
+def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events with exact duplicate rows removed."""
+    return quality.dedupe_events(events(spark, root))
+
+
+def shard_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-shard delivery quality profile."""
+    return quality.shard_quality_profile(events(spark, root))
+
+
+def shard_completeness(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Delivered shards for every calendar day of the range."""
+    return quality.shard_completeness(events(spark, root), start, end)
+
+
+def session_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Session ids shared by several cookies."""
+    return quality.session_id_collisions(events(spark, root))
+
+
+def identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    """Cookies linked into persons through signed-in ids."""
+    return identity.identity_stitching(events(spark, root))
+
+
+def approx_daily_users(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Approximate distinct cookies per date."""
+    return approx.approx_daily_users(events(spark, root), start, end)
+
+
+def approx_engagement_percentiles(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Approximate median and p90 of session-day engagement per date."""
+    return approx.approx_engagement_percentiles(events(spark, root), start, end)
+
+
+def approx_top_pages(spark: SparkSession, root: str, start: str = START, end: str = END, support: float = 0.01) -> DataFrame:
+    """Pages with at least ``support`` of all page views."""
+    return approx.approx_top_pages(events(spark, root), start, end, support)

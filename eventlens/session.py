@@ -31,18 +31,24 @@ def build_session(master: str | None = None, app_name: str = "eventlens", conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir`` as set on the session.
+    """The cluster's shared folder for job state and checkpoints.
 
-    Raises when it is not set, rather than falling back to a machine-local path.
+    This is ``spark.checkpoint.dir`` as configured on the session, or else the
+    checkpoint folder already set on its SparkContext. Raises when neither is
+    set, rather than falling back to a machine-local path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext
+        sc = None
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (for example on HDFS or object storage)"
         )
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
-    except Exception:  # Spark Connect sessions have no SparkContext
-        pass
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")

@@ -20,9 +20,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(work)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
