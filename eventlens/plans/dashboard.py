@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import pct, round_ratio
 
-_ALL = Window.partitionBy()
+
+def _all() -> Window:
+    """A window over all rows of a (report-sized) DataFrame."""
+    return Window.partitionBy()
 
 
 def _hundredths(rate: Column) -> Column:
@@ -46,7 +49,7 @@ def sessions_trend(daily: DataFrame, as_of=None, days: int = 90) -> DataFrame:
 
     ``as_of`` defaults to the latest report date. Dates without sessions stay absent.
     """
-    end = F.max("date").over(_ALL) if as_of is None else F.lit(as_of).cast("date")
+    end = F.max("date").over(_all()) if as_of is None else F.lit(as_of).cast("date")
     d = daily.select("date", "sessions", "engaged_sessions", end.alias("_as_of"))
     return (
         d.where((F.col("date") <= F.col("_as_of")) & (F.col("date") >= F.date_sub(F.col("_as_of"), days - 1)))
@@ -126,12 +129,12 @@ def channel_share(traffic: DataFrame) -> DataFrame:
     """Sessions per channel group and the group's share of all reported sessions."""
     per = traffic.groupBy("channel_group").agg(F.sum("sessions").alias("sessions"))
     return per.select(
-        "channel_group", "sessions", (F.col("sessions") / F.sum("sessions").over(_ALL)).alias("share")
+        "channel_group", "sessions", (F.col("sessions") / F.sum("sessions").over(_all())).alias("share")
     ).orderBy(F.desc("sessions"), "channel_group")
 
 
 def _heat(col: str) -> Column:
-    lo, hi = F.min(col).over(_ALL), F.max(col).over(_ALL)
+    lo, hi = F.min(col).over(_all()), F.max(col).over(_all())
     return F.when(hi != lo, (F.col(col) - lo) / (hi - lo))
 
 
