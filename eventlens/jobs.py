@@ -8,16 +8,27 @@ be passed as keyword arguments.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens import config
-from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups
+from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups, sessionize
+from eventlens.operators.common import with_session_fields
 from eventlens.operators import funnel as funnel_ops
-from eventlens.plans import audience, content, dashboard, reports
-from eventlens.sources.events import read_table
+from eventlens.plans import audience, content, dashboard, incremental, reports
+from eventlens.session import shared_dir
+from eventlens.sources import landing, publish
+from eventlens.sources.events import read_table, shard_range, table_path
+from eventlens.streaming import pipelines
+from eventlens.streaming import source as stream_source
 
 START, END = config.DEFAULT_START, config.DEFAULT_END
 
+# Version of the layout of stored job state; a change starts new state folders.
+STATE_FORMAT = 1
+
 
 def events(spark: SparkSession, root: str) -> DataFrame:
     """The ``web_events`` export of a table folder."""
@@ -334,3 +345,141 @@ def approx_engagement_percentiles(spark: SparkSession, root: str, start: str = S
 def approx_top_pages(spark: SparkSession, root: str, start: str = START, end: str = END, support: float = 0.01) -> DataFrame:
     """Pages with at least ``support`` of all page views."""
     return approx.approx_top_pages(events(spark, root), start, end, support)
+
+
+def _state_dir(spark: SparkSession, job: str, root: str) -> str:
+    """Folder for one job's stored state over one input folder, under the shared folder."""
+    import hashlib
+
+    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/eventlens/v{STATE_FORMAT}/{job}/{key}"
+
+
+def land_event_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Land the export into a shard-partitioned table, quarantining invalid rows; returns the landed table."""
+    base = _state_dir(spark, "land_event_shards", root)
+    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/quarantine")
+    return landing.read_landed(spark, f"{base}/events")
+
+
+def _landed_with_redeliveries(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
+    base = _state_dir(spark, job, root)
+    landed = f"{base}/events"
+    landing.land_event_shards(events(spark, root), landed, f"{base}/quarantine", f"{base}/shard_versions")
+    redelivered = read_table(spark, root, "redelivered_events")
+    landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
+    return base, landed
+
+
+def apply_shard_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Landed events with each redelivered shard replaced by its latest re-export."""
+    _, landed = _landed_with_redeliveries(spark, root, "apply_shard_redeliveries")
+    return landing.read_landed(spark, landed)
+
+
+def refresh_after_redelivery(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Daily report stored by date, with the dates touched by redelivered shards recomputed."""
+    base = _state_dir(spark, "refresh_after_redelivery", root)
+    landed = f"{base}/events"
+    report = incremental.StoredDailyReport(spark, f"{base}/report")
+    landing.land_event_shards(events(spark, root), landed, f"{base}/quarantine", f"{base}/shard_versions")
+    report.refresh(landing.read_landed(spark, landed), start, end)
+    redelivered = read_table(spark, root, "redelivered_events")
+    before = incremental.shard_dates(landing.read_landed(spark, landed), redelivered).cache()
+    before.count()
+    applied = landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
+    after = incremental.shard_dates(landing.read_landed(spark, landed), applied)
+    report.refresh_dates(landing.read_landed(spark, landed), before.unionByName(after), start, end)
+    before.unpersist()
+    return report.read()
+
+
+def publish_reports(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Write the four reports as tables, point the dashboard views at them, return rows per view."""
+    base = _state_dir(spark, "publish_reports", root)
+    ev = events(spark, root)
+    tables = {
+        "v_sessions_daily": reports.sessions_daily(ev, start, end),
+        "v_content_performance": reports.content_performance(ev, start, end),
+        "v_event_funnel": reports.event_funnel(ev, start, end),
+        "v_traffic_source": reports.traffic_source(ev, start, end),
+    }
+    publish.publish_tables(spark, tables, base)
+    return publish.register_views(spark, base)
+
+
+def incremental_sessions_daily(spark: SparkSession, root: str, per_batch: int = 8) -> DataFrame:
+    """Daily report kept current as shards arrive, resuming after the last completed shard.
+
+    Shards waiting when the job starts are folded in ``per_batch`` at a time.
+    """
+    job = incremental.IncrementalDailyReport(spark, _state_dir(spark, "incremental_sessions_daily", root))
+    job.run(events(spark, root), per_batch=per_batch)
+    return job.read()
+
+
+def upsert_page_catalog(spark: SparkSession, root: str, per_batch: int = 8) -> DataFrame:
+    """Page dimension merged shard by shard (shards waiting at start ``per_batch`` at a time)."""
+    catalog = incremental.PageCatalog(spark, _state_dir(spark, "upsert_page_catalog", root))
+    catalog.run(events(spark, root), per_batch=per_batch)
+    return catalog.read()
+
+
+def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing validation checks, with the names of the checks they fail.
+
+    One pass writes every row, with its reasons, into a table partitioned by
+    outcome: ``status=validated`` holds the passing rows, ``status=quarantine``
+    the failing ones.
+    """
+    base = _state_dir(spark, "quarantine_invalid_events", root)
+    checked = quality.with_reasons(events(spark, root))
+    status = F.when(F.size("reasons") == 0, "validated").otherwise("quarantine")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{base}/checked")
+    failed = spark.read.parquet(f"{base}/checked/status=quarantine")
+    return failed.select("shard", "event_date", "event_name", "event_timestamp", "user_pseudo_id", "reasons")
+
+
+def sessionize_by_inactivity(spark: SparkSession, root: str, start: str = START, end: str = END, gap_minutes: int = 30) -> DataFrame:
+    """Sessions rebuilt from 30-minute inactivity gaps per cookie."""
+    ev = with_session_fields(shard_range(events(spark, root), start, end)).where(F.col("user_pseudo_id").isNotNull())
+    return sessionize.sessionize_by_inactivity(ev, gap_minutes * 60_000_000)
+
+
+def _stream(spark: SparkSession, root: str):
+    return stream_source.read_event_stream(spark, table_path(root, "web_events"))
+
+
+def stream_land_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the export as it arrives, exactly once across restarts; returns the landed table."""
+    base = _state_dir(spark, "stream_land_events", root)
+    pipelines.run_landing(_stream(spark, root), base)
+    return pipelines.read_landed_stream(spark, base)
+
+
+def stream_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily session report maintained from the event stream."""
+    base = _state_dir(spark, "stream_sessions_daily", root)
+    pipelines.run_sessions_daily(_stream(spark, root), base)
+    return pipelines.read_sessions_daily(spark, base)
+
+
+def stream_event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """CME funnel maintained from the event stream."""
+    base = _state_dir(spark, "stream_event_funnel", root)
+    pipelines.run_event_funnel(_stream(spark, root), base)
+    return pipelines.read_event_funnel(spark, base)
+
+
+def stream_hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly event counts and users per event name from the event stream."""
+    base = _state_dir(spark, "stream_hourly_event_counts", root)
+    pipelines.run_hourly_event_counts(_stream(spark, root), base)
+    return pipelines.read_hourly_event_counts(spark, base)
+
+
+def stream_inactivity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Inactivity-gap sessions maintained from the event stream."""
+    base = _state_dir(spark, "stream_inactivity_sessions", root)
+    pipelines.run_inactivity_sessions(_stream(spark, root), base)
+    return pipelines.read_inactivity_sessions(spark, base)

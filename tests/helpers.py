@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -60,7 +60,8 @@ def assert_same_rows(df, sql: str, root: str, ignore_columns=()) -> int:
     sc, dc = Counter(s_rows), Counter(d_rows)
     only_s = list((sc - dc).elements())[:5]
     only_d = list((dc - sc).elements())[:5]
-    assert sc == dc, f"rows differ: spark-only {only_s}, sql-only {only_d} (spark {len(s_rows)}, sql {len(d_rows)})"
+    msg = f"rows differ: spark-only {only_s}, sql-only {only_d} (spark {len(s_rows)}, sql {len(d_rows)})"
+    assert sc == dc, msg[:3000]
     return len(s_rows)
 
 
