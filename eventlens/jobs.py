@@ -26,8 +26,21 @@ from eventlens.streaming import source as stream_source
 
 START, END = config.DEFAULT_START, config.DEFAULT_END
 
-# Version of the layout of stored job state; a change starts new state folders.
-STATE_FORMAT = 1
+
+def _code_version() -> str:
+    """Digest of this library's source: stored state is only reused by the code that wrote it."""
+    import hashlib
+    import pathlib
+
+    digest = hashlib.sha1()
+    pkg = pathlib.Path(__file__).resolve().parent
+    for path in sorted(pkg.rglob("*.py")):
+        digest.update(path.relative_to(pkg).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +365,7 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
     import hashlib
 
     key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/eventlens/v{STATE_FORMAT}/{job}/{key}"
+    return f"{shared_dir(spark)}/eventlens/{CODE_VERSION}/{job}/{key}"
 
 
 def land_event_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -78,8 +78,10 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micro
         F.col("_prev").isNull(), F.col("_first_is_start")
     ).otherwise(F.col(ts) - F.col("_prev") > gap_micros)
     tagged = joined.withColumn("_start_here", F.when(is_start, F.col(ts)))
+    # A range frame takes in every row with the same time, so tied rows agree on their session
+    # whatever order the sort gives them.
     run = F.max("_start_here").over(
-        Window.partitionBy(key, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = tagged.withColumn("session_start_us", F.coalesce(run, F.col("_carry")))
     return out.drop("_bucket", "_prev", "_first_is_start", "_first_ts", "_carry", "_start_here")
