@@ -17,7 +17,7 @@ from eventlens import config
 from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups, sessionize
 from eventlens.operators.common import with_session_fields
 from eventlens.operators import funnel as funnel_ops
-from eventlens.plans import audience, content, dashboard, incremental, reports
+from eventlens.plans import audience, content, dashboard, incremental, modeling, reports
 from eventlens.session import shared_dir
 from eventlens.sources import landing, publish
 from eventlens.sources.events import read_table, shard_range, table_path
@@ -496,3 +496,23 @@ def stream_inactivity_sessions(spark: SparkSession, root: str) -> DataFrame:
     base = _state_dir(spark, "stream_inactivity_sessions", root)
     pipelines.run_inactivity_sessions(_stream(spark, root), base)
     return pipelines.read_inactivity_sessions(spark, base)
+
+
+def daily_session_anomalies(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Days whose session count departs strongly from the trailing four weeks."""
+    return dashboard.daily_session_anomalies(_daily(spark, root, start, end))
+
+
+def daily_sessions_forecast(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
+    """Forecast of daily sessions and engaged sessions after the report's last date."""
+    return modeling.daily_sessions_forecast(_daily(spark, root), horizon)
+
+
+def completion_propensity(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Completion probability of every user session from its first minutes and context."""
+    return modeling.completion_propensity(events(spark, root), start, end)
+
+
+def content_recommendations(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 10) -> DataFrame:
+    """Top unseen content pages per signed-in professional."""
+    return modeling.content_recommendations(events(spark, root), start, end, k)

@@ -152,3 +152,34 @@ def traffic_table_heat(traffic: DataFrame) -> DataFrame:
         _heat("engagement_rate_pct").alias("engagement_heat"),
         _heat("cme_completion_rate_pct").alias("completion_heat"),
     ).orderBy(F.desc("sessions"), F.asc_nulls_last("source"), F.asc_nulls_last("medium"))
+
+
+def daily_session_anomalies(daily: DataFrame, window_days: int = 28, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
+    """Flag report dates whose sessions depart from the trailing ``window_days`` days.
+
+    For each date the prior rows are the report dates in ``[d - window_days,
+    d - 1]``; with at least ``min_days`` of them the z-score uses their mean
+    and population standard deviation. The window runs over the report's
+    one row per date.
+    """
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    prior = Window.orderBy(day).rangeBetween(-window_days, -1)
+    stats = daily.select(
+        "date",
+        "sessions",
+        F.count("sessions").over(prior).alias("_n"),
+        F.avg("sessions").over(prior).alias("_mean"),
+        F.stddev_pop("sessions").over(prior).alias("_std"),
+    )
+    enough = F.col("_n") >= min_days
+    mean = F.when(enough, F.col("_mean"))
+    std = F.when(enough, F.col("_std"))
+    z = F.when(enough & (F.col("_std") != 0), (F.col("sessions") - F.col("_mean")) / F.col("_std"))
+    return stats.select(
+        "date",
+        "sessions",
+        mean.alias("trailing_mean"),
+        std.alias("trailing_std"),
+        z.alias("z_score"),
+        F.coalesce(F.abs(z) >= threshold, F.lit(False)).alias("is_anomaly"),
+    ).orderBy("date")
