@@ -516,3 +516,8 @@ def completion_propensity(spark: SparkSession, root: str, start: str = START, en
 def content_recommendations(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 10) -> DataFrame:
     """Top unseen content pages per signed-in professional."""
     return modeling.content_recommendations(events(spark, root), start, end, k)
+
+
+def funnel_by_channel(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """CME funnel stage counts per channel group."""
+    return funnel_ops.funnel_by_channel(events(spark, root), start, end)

@@ -93,3 +93,40 @@ def funnel_report(reached: DataFrame, stages: DataFrame) -> DataFrame:
 def open_funnel(events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Every funnel of ``stages`` computed as an open funnel over ``events``."""
     return funnel_report(reached_stages(events, stages, start, end), stages)
+
+
+def funnel_by_channel(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
+    """CME funnel stage counts per channel group of the rows' traffic source.
+
+    A (user, session id) group belongs to every channel group found among its
+    funnel rows; the set per group is bounded by the number of channel
+    labels, so it is gathered with ``collect_set`` and exploded against the
+    stages the group reached.
+    """
+    from eventlens.functions import channel_group
+
+    names = [n for _, _, n in config.CME_FUNNEL]
+    ev = funnel_groups(events, names, start, end).withColumn(
+        "channel_group", channel_group(F.col("traffic_source.source"), F.col("traffic_source.medium"))
+    )
+
+    def reached(name):
+        return F.max(F.col("event_name") == name)
+
+    groups = ev.groupBy("user_pseudo_id", "sid").agg(
+        F.collect_set("channel_group").alias("channels"),
+        *[reached(n).alias(f"s{o}") for o, _, n in config.CME_FUNNEL],
+    )
+    stages = F.filter(
+        F.array(*[F.when(F.col(f"s{o}"), F.lit(o)) for o, _, _ in config.CME_FUNNEL]), lambda x: x.isNotNull()
+    )
+    with_stages = groups.select("user_pseudo_id", "sid", "channels", stages.alias("stages"))
+    by_channel = with_stages.select("user_pseudo_id", "sid", F.explode("channels").alias("channel_group"), "stages")
+    cells = by_channel.select("user_pseudo_id", "sid", "channel_group", F.explode("stages").alias("stage_order"))
+    counts = cells.groupBy("channel_group", "stage_order").agg(
+        F.count_distinct("user_pseudo_id").alias("users"), F.count_distinct("sid").alias("sessions")
+    )
+    labels = stage_table(events.sparkSession).select("stage_order", "funnel_stage")
+    return counts.join(F.broadcast(labels), "stage_order").select(
+        "channel_group", F.col("stage_order").cast("int").alias("stage_order"), "funnel_stage", "users", "sessions"
+    )
