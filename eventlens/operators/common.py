@@ -21,11 +21,12 @@ def with_page_path(events: DataFrame) -> DataFrame:
     return events.withColumn("page_path", page_path(event_param("page_location", "string")))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None) -> DataFrame:
     """Mark a lookup table for broadcast only after checking its size.
 
-    The check counts the (small) table itself; a table over the bound is left
-    to the planner, which then shuffles both sides.
+    The check counts the (small) table itself, unless the caller built it
+    from a literal list and passes ``known_rows``. A table over the bound is
+    left to the planner, which then shuffles both sides.
     """
-    n = table.count()
+    n = known_rows if known_rows is not None else table.count()
     return F.broadcast(table) if n <= max_rows else table

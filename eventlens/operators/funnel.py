@@ -46,13 +46,15 @@ def session_stage_flags(events: DataFrame, start=config.DEFAULT_START, end=confi
     )
 
 
-def reached_stages(events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
+def reached_stages(
+    events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END, known_rows: int | None = None
+) -> DataFrame:
     """One row per (funnel, stage, user, session id) group that reached the stage.
 
     ``stages`` must be small (a funnel definition table); it is broadcast after
-    a row-count check.
+    a row-count check, or directly when ``known_rows`` gives its size.
     """
-    stage_events = broadcast_if_small(stages.select("funnel_name", "stage_order", "event_name").distinct())
+    stage_events = broadcast_if_small(stages.select("funnel_name", "stage_order", "event_name").distinct(), known_rows=known_rows)
     ev = shard_range(events, start, end).where(has_params())
     ev = with_session_fields(ev).select("event_name", "user_pseudo_id", "sid")
     return ev.join(stage_events, "event_name").select("funnel_name", "stage_order", "user_pseudo_id", "sid").distinct()
@@ -90,9 +92,11 @@ def funnel_report(reached: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
-def open_funnel(events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
+def open_funnel(
+    events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END, known_rows: int | None = None
+) -> DataFrame:
     """Every funnel of ``stages`` computed as an open funnel over ``events``."""
-    return funnel_report(reached_stages(events, stages, start, end), stages)
+    return funnel_report(reached_stages(events, stages, start, end, known_rows), stages)
 
 
 def funnel_by_channel(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:

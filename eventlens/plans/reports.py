@@ -179,7 +179,7 @@ def event_funnel(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAU
     """
     spark = events.sparkSession
     stages = funnel_ops.stage_table(spark)
-    report = funnel_ops.open_funnel(events, stages, start, end)
+    report = funnel_ops.open_funnel(events, stages, start, end, known_rows=len(config.CME_FUNNEL))
     return report.drop("funnel_name").orderBy("stage_order")
 
 
