@@ -1,4 +1,4 @@
--- CME funnel (reference formulation for tests): three stage rows, open and unordered.
+-- CME funnel (SQL formulation for tests): three stage rows, open and unordered.
 WITH ev AS (
   SELECT user_pseudo_id, event_name,
          list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS sid

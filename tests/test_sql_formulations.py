@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL file beside its code must return the same rows.
+"""Every job that has a SQL file beside its code must return the same rows as that SQL.
 
 The SQL files are independent DuckDB formulations of each job's definition;
 both sides read the same table folder, at sf0.01 and on the small table set
@@ -21,7 +21,7 @@ SQL = {p.stem: p for p in sorted(PKG.rglob("*.sql"))}
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_sql_formulation(spark, name, folder):
     root = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(df, SQL[name].read_text(), root)
