@@ -107,31 +107,21 @@ def weekly_cohort_retention(events: DataFrame, start=config.DEFAULT_START, end=c
 def _sessions_by_dimension(ev: DataFrame, dims: list, engaged_ms: int) -> DataFrame:
     """Per dimension combination: events, users, sessions with a row there, and engaged sessions.
 
+    One scan feeds one aggregation at (combination, user, session id) grain.
     A session's engagement is its total over all its rows, across
     combinations; it is attached with a window over the session's few
-    combination rows rather than a join.
+    combination groups rather than a join. Groups whose user or session id
+    is NULL count their events and users but are no session.
     """
-    keys = [F.col(d) for d in dims]
-    names = [d for d in dims]
-    base = ev.groupBy(*names).agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_pseudo_id").alias("users"))
-    combo_sessions = ev.where(_session_present()).groupBy(*names, "user_pseudo_id", "sid").agg(F.sum("ms").alias("ms"))
+    g = ev.groupBy(*dims, "user_pseudo_id", "sid").agg(F.count(F.lit(1)).alias("events"), F.sum("ms").alias("ms"))
+    present = _session_present()
     total = F.sum("ms").over(Window.partitionBy("user_pseudo_id", "sid"))
-    flagged = combo_sessions.withColumn("engaged", F.coalesce(total > engaged_ms, F.lit(False)))
-    sess = flagged.groupBy(*names).agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("engaged")).alias("engaged_sessions")
-    )
-    cond = None
-    for n in names:
-        c = base[n].eqNullSafe(sess[n])
-        cond = c if cond is None else cond & c
-    joined = base.join(sess, cond, "left")
-    del keys
-    return joined.select(
-        *[base[n] for n in names],
-        "events",
-        "users",
-        F.coalesce(sess["sessions"], F.lit(0)).alias("sessions"),
-        F.coalesce(sess["engaged_sessions"], F.lit(0)).alias("engaged_sessions"),
+    flagged = g.withColumn("engaged", present & F.coalesce(total > engaged_ms, F.lit(False)))
+    return flagged.groupBy(*dims).agg(
+        F.sum("events").cast("long").alias("events"),
+        F.count_distinct("user_pseudo_id").alias("users"),
+        F.count_if(present).alias("sessions"),
+        F.count_if(F.col("engaged")).alias("engaged_sessions"),
     )
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventlens import config
 from eventlens.functions import channel_group, content_category, event_date, mean_ratio, pct
 from eventlens.operators import funnel as funnel_ops
-from eventlens.operators.attribution import attribute
 from eventlens.operators.common import with_session_fields
 from eventlens.operators.rollups import page_session_rollup, session_day_rollup
 from eventlens.sources.events import shard_range
@@ -183,26 +182,67 @@ def event_funnel(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAU
     return report.drop("funnel_name").orderBy("stage_order")
 
 
-def _source_report(attributed: DataFrame, key_cols: list[str], min_sessions: int, engaged_ms: int) -> DataFrame:
+def _start_source_groups(events: DataFrame, keys: list[str], start, end) -> DataFrame:
+    """One scan: per session key and (for start rows) source and medium, row counts and partial totals.
+
+    Every row contributes to its session's totals; ``session_start`` rows
+    also form their own groups by source and medium, counting how many start
+    rows each has. A window over each session key's few groups then adds the
+    session totals to the start groups, so events are read once and no
+    session's rows are gathered in one task.
+    """
+    from pyspark.sql import Window
+
+    ev = with_session_fields(shard_range(events, start, end))
+    is_start = F.col("event_name") == config.SESSION_START
+    g = ev.groupBy(
+        *keys,
+        is_start.alias("is_start"),
+        F.when(is_start, F.col("traffic_source.source")).alias("source"),
+        F.when(is_start, F.col("traffic_source.medium")).alias("medium"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("ms").alias("ms"),
+        F.count_if(F.col("event_name") == config.MODULE_COMPLETE).alias("completions"),
+        F.count_if(F.col("event_name") == config.MODULE_START).alias("starts"),
+    )
+    key_present = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        key_present = c if key_present is None else key_present & c
+    w = Window.partitionBy(*keys)
+    totals = {
+        "session_eng_ms": F.sum("ms").over(w),
+        "cme_completions": F.sum("completions").over(w),
+        "cme_starts": F.sum("starts").over(w),
+    }
+    out = g.select(
+        *keys,
+        "is_start",
+        "source",
+        "medium",
+        F.col("rows").alias("start_rows"),
+        *[F.when(key_present, v).alias(n) for n, v in totals.items()],
+    )
+    return out.where(F.col("is_start")).drop("is_start")
+
+
+def _source_report(groups: DataFrame, key_cols: list[str], min_sessions: int, engaged_ms: int) -> DataFrame:
+    """Per (source, medium, channel): distinct sessions and start-row-weighted sums."""
     dims = ["source", "medium", "channel_group"]
     key_present = None
     for k in key_cols:
         c = F.col(k).isNotNull()
         key_present = c if key_present is None else key_present & c
-    per_session = attributed.groupBy(*dims, *key_cols).agg(
-        F.bool_or(F.col("session_eng_ms") > engaged_ms).alias("engaged"),
-        F.sum("session_eng_ms").alias("ms_total"),
-        F.count("session_eng_ms").alias("ms_rows"),
-        F.sum("cme_completions").alias("cme_completions"),
-        F.sum("cme_starts").alias("cme_starts"),
-    )
-    per_source = per_session.groupBy(*dims).agg(
+    g = groups.withColumn("channel_group", channel_group("source", "medium"))
+    n = F.col("start_rows")
+    per_source = g.groupBy(*dims).agg(
         F.count_if(key_present).alias("sessions"),
-        F.count_if(key_present & F.col("engaged")).alias("engaged_sessions"),
-        F.sum("ms_total").alias("ms_total"),
-        F.sum("ms_rows").alias("ms_rows"),
-        F.sum("cme_completions").alias("cme_completions"),
-        F.sum("cme_starts").alias("cme_starts"),
+        F.count_if(key_present & (F.col("session_eng_ms") > engaged_ms)).alias("engaged_sessions"),
+        F.sum(F.col("session_eng_ms") * n).alias("ms_total"),
+        F.sum(F.when(F.col("session_eng_ms").isNotNull(), n)).alias("ms_rows"),
+        F.sum(F.col("cme_completions") * n).alias("cme_completions"),
+        F.sum(F.col("cme_starts") * n).alias("cme_starts"),
     )
     return (
         per_source.where(F.col("sessions") >= min_sessions)
@@ -235,5 +275,4 @@ def traffic_source(
     With ``session_key="user_session"`` sessions are (user, id) pairs.
     """
     keys = ["sid"] if session_key == "id" else ["user_pseudo_id", "sid"]
-    attributed = attribute(events, keys, start, end).withColumnRenamed("session_id", "sid")
-    return _source_report(attributed, keys, min_sessions, engaged_ms)
+    return _source_report(_start_source_groups(events, keys, start, end), keys, min_sessions, engaged_ms)
