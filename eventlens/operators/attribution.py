@@ -31,29 +31,34 @@ def _start_rows(ev: DataFrame) -> DataFrame:
     )
 
 
+# Start rows whose session key is NULL never match; they are spread over this many join partitions.
+NULL_KEY_SPREAD = 64
+
+
 def attribute(events: DataFrame, keys: list[str], start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Every ``session_start`` row (repeats kept) with the totals of its session.
 
     ``keys`` is ``["sid"]`` (sessions by id alone, users merged) or
     ``["user_pseudo_id", "sid"]`` (the documented composite key). Totals are
-    computed only for non-NULL keys; start rows with a NULL key part skip the
-    join and get NULL totals, so NULL keys never pile up in one join task.
-    The join is an equi-join of two relations that both grow with sessions, so
-    it is left to the planner (sort-merge, or broadcast when adaptive
-    execution sees a small side).
+    computed only for non-NULL keys. The join is an equi-join of two
+    relations that both grow with sessions, so it is left to the planner; a
+    salt column, 0 on the totals and on keyed start rows and spread over
+    ``NULL_KEY_SPREAD`` values on start rows with a NULL key part, keeps those
+    never-matching rows from piling into one join task.
     """
     ev = with_session_fields(shard_range(events, start, end))
     key_present = None
     for k in keys:
         c = F.col(k).isNotNull()
         key_present = c if key_present is None else key_present & c
-    totals = _session_totals(ev.where(key_present), keys)
-    starts = _start_rows(ev)
-    matched = starts.where(key_present).join(totals, keys, "left")
-    unmatched = starts.where(~key_present)
-    for c in TOTAL_COLUMNS:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast("long"))
-    out = matched.unionByName(unmatched)
+    totals = _session_totals(ev.where(key_present), keys).withColumn("_salt", F.lit(0))
+    starts = _start_rows(ev).withColumn(
+        "_salt",
+        F.when(key_present, F.lit(0)).otherwise(
+            F.lit(1) + F.pmod(F.xxhash64("source", "medium", "campaign", "user_pseudo_id"), F.lit(NULL_KEY_SPREAD))
+        ),
+    )
+    out = starts.join(totals, [*keys, "_salt"], "left")
     return out.select(
         F.col("sid").alias("session_id"),
         "user_pseudo_id",

@@ -51,7 +51,9 @@ def daily_active_users_rolling(events: DataFrame, start=config.DEFAULT_START, en
     Each (cookie, active date) covers the trailing-window dates from itself up
     to the cookie's next active date, so a cookie's coverage intervals never
     overlap and a window count is a running sum of +1/-1 boundary markers over
-    the (few) report dates. No per-date set of cookies is ever materialised.
+    the (few) report dates; DAU is the number of +1 markers on the date. All
+    markers come from one pass over the distinct (cookie, date) pairs, and no
+    per-date set of cookies is ever materialised.
     """
     ud = (
         shard_range(events, start, end)
@@ -59,25 +61,31 @@ def daily_active_users_rolling(events: DataFrame, start=config.DEFAULT_START, en
         .select("user_pseudo_id", event_date("event_date").alias("date"))
         .distinct()
     )
-    nxt = F.lead("date").over(Window.partitionBy("user_pseudo_id").orderBy("date"))
-    spans = ud.select("date", nxt.alias("next_date"))
+    nxt = F.coalesce(F.lead("date").over(Window.partitionBy("user_pseudo_id").orderBy("date")), F.date_add("date", 28))
 
-    def markers(days: int, name: str) -> DataFrame:
-        stop = F.least(F.coalesce("next_date", F.date_add("date", days)), F.date_add("date", days))
-        plus = spans.select(F.col("date").alias("d"), F.lit(1).alias(name))
-        minus = spans.select(stop.alias("d"), F.lit(-1).alias(name))
-        return plus.unionByName(minus)
+    def marker(day, dau, wau, mau):
+        return F.struct(day.alias("d"), F.lit(dau).alias("dau"), F.lit(wau).alias("dw"), F.lit(mau).alias("dm"))
 
-    w = markers(7, "dw").withColumn("dm", F.lit(0)).unionByName(markers(28, "dm").withColumn("dw", F.lit(0)))
-    deltas = w.groupBy("d").agg(F.sum("dw").alias("dw"), F.sum("dm").alias("dm"))
+    spans = ud.select("date", nxt.alias("nxt"))
+    nxt = F.col("nxt")
+    markers = spans.select(
+        F.inline(
+            F.array(
+                marker(F.col("date"), 1, 1, 1),
+                marker(F.least(nxt, F.date_add("date", 7)), 0, -1, 0),
+                marker(F.least(nxt, F.date_add("date", 28)), 0, 0, -1),
+            )
+        )
+    )
+    deltas = markers.groupBy("d").agg(F.sum("dau").alias("dau"), F.sum("dw").alias("dw"), F.sum("dm").alias("dm"))
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolled = deltas.select(
         F.col("d").alias("date"),
+        F.col("dau").cast("long").alias("dau"),
         F.sum("dw").over(running).cast("long").alias("wau"),
         F.sum("dm").over(running).cast("long").alias("mau"),
     )
-    dau = ud.groupBy("date").agg(F.count(F.lit(1)).alias("dau"))
-    return dau.join(rolled, "date").select("date", "dau", "wau", "mau").orderBy("date")
+    return rolled.where(F.col("dau") > 0).orderBy("date")
 
 
 def weekly_cohort_retention(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
