@@ -421,7 +421,7 @@ def publish_reports(spark: SparkSession, root: str, start: str = START, end: str
     return publish.register_views(spark, base)
 
 
-def incremental_sessions_daily(spark: SparkSession, root: str, per_batch: int = 8) -> DataFrame:
+def incremental_sessions_daily(spark: SparkSession, root: str, per_batch: int = 31) -> DataFrame:
     """Daily report kept current as shards arrive, resuming after the last completed shard.
 
     Shards waiting when the job starts are folded in ``per_batch`` at a time.
@@ -431,7 +431,7 @@ def incremental_sessions_daily(spark: SparkSession, root: str, per_batch: int =
     return job.read()
 
 
-def upsert_page_catalog(spark: SparkSession, root: str, per_batch: int = 8) -> DataFrame:
+def upsert_page_catalog(spark: SparkSession, root: str, per_batch: int = 31) -> DataFrame:
     """Page dimension merged shard by shard (shards waiting at start ``per_batch`` at a time)."""
     catalog = incremental.PageCatalog(spark, _state_dir(spark, "upsert_page_catalog", root))
     catalog.run(events(spark, root), per_batch=per_batch)

@@ -81,49 +81,33 @@ def event_params_long(events: DataFrame) -> DataFrame:
 def param_slot_profile(events: DataFrame) -> DataFrame:
     """Per parameter key: events having it, occurrences, slots used, empty values and repeats.
 
-    Each event is first summarised per distinct key inside its own array (no
-    row ids needed), then the summaries are exploded and aggregated by key.
+    Elements are exploded with their position; an element knows how many
+    earlier elements of its own event share its key, so the first occurrence
+    marks "event has the key" and the second marks "event repeats it". No
+    row ids and no regrouping by event are needed.
     """
-    arr = F.col("event_params")
-
-    def count_where(k, pred):
-        return F.size(F.filter(arr, lambda p: p.getField("key").eqNullSafe(k) & pred(p)))
-
-    def slot(name):
-        return lambda p: p.getField("value").getField(name).isNotNull()
-
-    def empty(p):
-        v = p.getField("value")
-        return (
-            v.getField("string_value").isNull()
-            & v.getField("int_value").isNull()
-            & v.getField("float_value").isNull()
-            & v.getField("double_value").isNull()
-        )
-
-    per_key = F.transform(
-        F.array_distinct(arr.getField("key")),
-        lambda k: F.struct(
-            k.alias("key"),
-            count_where(k, lambda p: F.lit(True)).alias("occ"),
-            count_where(k, slot("string_value")).alias("s"),
-            count_where(k, slot("int_value")).alias("i"),
-            count_where(k, slot("float_value")).alias("f"),
-            count_where(k, slot("double_value")).alias("d"),
-            count_where(k, empty).alias("e"),
-        ),
+    el = events.select("event_name", F.col("event_params").alias("arr"), F.posexplode("event_params").alias("pos", "p"))
+    key = F.col("p.key")
+    earlier = F.size(F.filter(F.slice(F.col("arr.key"), 1, F.col("pos")), lambda k: k.eqNullSafe(key)))
+    v = F.col("p.value")
+    empty = (
+        v.getField("string_value").isNull()
+        & v.getField("int_value").isNull()
+        & v.getField("float_value").isNull()
+        & v.getField("double_value").isNull()
     )
-    summary = events.select("event_name", F.explode(per_key).alias("k"))
-    return summary.groupBy(F.col("k.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("k.occ").cast("long").alias("occurrences"),
-        F.sum("k.s").cast("long").alias("string_slot"),
-        F.sum("k.i").cast("long").alias("int_slot"),
-        F.sum("k.f").cast("long").alias("float_slot"),
-        F.sum("k.d").cast("long").alias("double_slot"),
-        F.sum("k.e").cast("long").alias("no_value"),
-        F.count_if(F.col("k.occ") >= 2).alias("repeated_events"),
-        F.count_distinct("event_name").alias("event_names"),
+    marked = el.select("event_name", key.alias("key"), earlier.alias("earlier"), v.alias("v"), empty.alias("empty"))
+    first = F.col("earlier") == 0
+    return marked.groupBy("key").agg(
+        F.count_if(first).alias("events"),
+        F.count(F.lit(1)).alias("occurrences"),
+        F.count("v.string_value").alias("string_slot"),
+        F.count("v.int_value").alias("int_slot"),
+        F.count("v.float_value").alias("float_slot"),
+        F.count("v.double_value").alias("double_slot"),
+        F.count_if(F.col("empty")).alias("no_value"),
+        F.count_if(F.col("earlier") == 1).alias("repeated_events"),
+        F.count_distinct(F.when(first, F.col("event_name"))).alias("event_names"),
     )
 
 
