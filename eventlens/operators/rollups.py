@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from eventlens import config
 from eventlens.functions import event_date
+from eventlens.functions.metrics import any_event, count_events
+from eventlens.operators.filters import filter_events, require_keys
 from eventlens.operators.common import with_page_path, with_session_fields
 from eventlens.sources.events import shard_range
 
 
 def _count_name(name: str):
-    return F.count_if(F.col("event_name") == F.lit(name))
+    return count_events(name)
 
 
 def session_day_rollup(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
@@ -62,13 +64,13 @@ def page_session_rollup(events: DataFrame, start=config.DEFAULT_START, end=confi
 
     The event-name filter is on the raw column, so it is pushed into the scan.
     """
-    ev = shard_range(events, start, end).where(F.col("event_name").isin(*config.CONTENT_EVENTS))
-    ev = with_page_path(with_session_fields(ev)).where(F.col("sid").isNotNull() & F.col("page_path").isNotNull())
+    ev = filter_events(shard_range(events, start, end), config.CONTENT_EVENTS)
+    ev = require_keys(with_page_path(with_session_fields(ev)), ["sid", "page_path"])
     return ev.groupBy("page_path", F.col("sid").alias("session_id")).agg(
         _count_name(config.PAGE_VIEW).alias("page_views"),
         F.sum("ms").alias("session_page_eng_ms"),
-        F.max(F.when(F.col("event_name") == config.SCROLL, 1).otherwise(0)).alias("reached_scroll_depth"),
-        F.max(F.when(F.col("event_name") == config.PDF_DOWNLOAD, 1).otherwise(0)).alias("pdf_downloaded"),
+        any_event(config.SCROLL).alias("reached_scroll_depth"),
+        any_event(config.PDF_DOWNLOAD).alias("pdf_downloaded"),
     )
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from eventlens import config
 from eventlens.functions import channel_group, content_category, event_date, mean_ratio, pct
 from eventlens.operators import funnel as funnel_ops
+from eventlens.functions.metrics import is_engaged
 from eventlens.operators.common import with_session_fields
+from eventlens.operators.filters import min_support
 from eventlens.operators.rollups import page_session_rollup, session_day_rollup
 from eventlens.sources.events import shard_range
 
@@ -56,7 +58,7 @@ def session_metrics_by_period(
     session and groups with a NULL user are dropped. The mean of engagement
     runs over the non-NULL group sums either way.
     """
-    engaged = F.col("session_eng_ms") > engaged_ms
+    engaged = is_engaged("session_eng_ms", engaged_ms)
     if session_key == "user_session":
         g = groups.where(F.col("user_pseudo_id").isNotNull())
         per_period = g.groupBy(period).agg(
@@ -166,7 +168,7 @@ def content_performance(
     Ties on engaged sessions are broken by page path so the cut is
     deterministic; the sort and limit plan as a top-k, not a full sort.
     """
-    pages = page_summary(events, start, end).where(F.col("unique_sessions") >= min_sessions)
+    pages = min_support(page_summary(events, start, end), "unique_sessions", min_sessions)
     return pages.orderBy(F.desc("engaged_sessions"), F.asc("page_path")).limit(k)
 
 
@@ -245,7 +247,7 @@ def _source_report(groups: DataFrame, key_cols: list[str], min_sessions: int, en
         F.sum(F.col("cme_starts") * n).alias("cme_starts"),
     )
     return (
-        per_source.where(F.col("sessions") >= min_sessions)
+        min_support(per_source, "sessions", min_sessions)
         .select(
             *dims,
             "sessions",

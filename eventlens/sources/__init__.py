@@ -1,6 +1,7 @@
 """Reading and landing the event export, and publishing report tables."""
 
 from eventlens.sources.events import (
+    read_event_shards,
     read_events,
     read_redeliveries,
     read_table,
@@ -9,4 +10,4 @@ from eventlens.sources.events import (
     write_event_shards,
 )
 
-__all__ = ["read_events", "read_redeliveries", "read_table", "shard_range", "table_path", "write_event_shards"]
+__all__ = ["read_event_shards", "read_events", "read_redeliveries", "read_table", "shard_range", "table_path", "write_event_shards"]

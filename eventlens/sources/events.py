@@ -35,6 +35,21 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
+def read_event_shards(spark: SparkSession, root: str, prefix: str = "events_") -> DataFrame:
+    """All daily tables ``<root>/<prefix>YYYYMMDD`` as one relation, with ``shard`` from each file's folder.
+
+    For exports laid out as one table per day rather than one partitioned
+    table. The suffix comes from the file path (``_metadata.file_path``), so
+    a filter on ``shard`` is evaluated before any row is decoded.
+    """
+    from pyspark.sql import types as T
+
+    data_schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name != "shard"])
+    df = spark.read.schema(data_schema).parquet(f"{root.rstrip('/')}/{prefix}*")
+    shard = F.regexp_extract(F.col("_metadata.file_path"), prefix + r"([0-9]{8})(?:/|$)", 1)
+    return df.withColumn("shard", shard).select(*[f.name for f in EVENT_SCHEMA.fields])
+
+
 def read_redeliveries(spark: SparkSession, path: str) -> DataFrame:
     """Re-exported shards: the event columns plus ``exported_at``."""
     return spark.read.schema(REDELIVERY_SCHEMA).parquet(path)
