@@ -25,63 +25,84 @@ def consecutive_pairs(
     """Each row's ``value`` paired with the next row's, per key, ordered by (ts, tiebreak).
 
     Returns ``keys + [from_value, to_value]``; a key with one row gives no pair.
+    One window per (key, time bucket) emits the pairs inside the bucket plus
+    a marker for the bucket's first and last rows. A second window, over the
+    markers only (partitioned by key) with pair rows left in their buckets,
+    links each bucket's last row to the next bucket's first row. The input is
+    read once, in a single pipeline.
     """
     cols = list(dict.fromkeys([*keys, ts, tiebreak, value]))
     b = df.select(*cols, _bucket(ts, bucket_micros).alias("_bucket"))
     w = Window.partitionBy(*keys, "_bucket").orderBy(ts, tiebreak)
-    order_struct = list(dict.fromkeys([ts, tiebreak, value]))
     nxt = F.lead(F.struct(F.col(value).alias("v"))).over(w)
-    inner = b.select(*keys, F.col(value).alias("from_value"), nxt.alias("_next"))
-    inner = inner.where(F.col("_next").isNotNull()).select(*keys, "from_value", F.col("_next.v").alias("to_value"))
-    ends = b.groupBy(*keys, "_bucket").agg(
-        F.min(F.struct(*order_struct)).alias("_first"), F.max(F.struct(*order_struct)).alias("_last")
-    )
-    following = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_bucket"))
-    across = ends.select(*keys, F.col("_last").getField(value).alias("from_value"), following.alias("_next"))
-    across = across.where(F.col("_next").isNotNull()).select(
-        *keys, "from_value", F.col("_next").getField(value).alias("to_value")
+    is_first = F.lag(F.lit(1)).over(w).isNull()
+    r = b.select(*keys, "_bucket", F.col(value).alias("_v"), nxt.alias("_next"), is_first.alias("_first"))
+
+    def item(kind, to):
+        return F.struct(F.lit(kind).alias("kind"), F.col("_v").alias("from_value"), to.cast("string").alias("to_value"))
+
+    emitted = r.select(
+        *keys,
+        "_bucket",
+        F.inline(
+            F.filter(
+                F.array(
+                    F.when(F.col("_next").isNotNull(), item(0, F.col("_next.v"))),
+                    F.when(F.col("_first"), item(1, F.lit(None))),
+                    F.when(F.col("_next").isNull(), item(2, F.lit(None))),
+                ),
+                lambda x: x.isNotNull(),
+            )
+        ),
     )
-    return inner.unionByName(across)
+    group = F.when(F.col("kind") > 0, F.lit(-1)).otherwise(F.col("_bucket"))
+    mw = Window.partitionBy(*keys, group).orderBy("_bucket", "kind")
+    following = F.lead(F.struct("kind", "from_value")).over(mw)
+    linked = emitted.select(*keys, "kind", "from_value", "to_value", following.alias("_f"))
+    across = (F.col("kind") == 2) & (F.col("_f.kind") == 1)
+    out = linked.where((F.col("kind") == 0) | across)
+    return out.select(*keys, "from_value", F.when(across, F.col("_f.from_value")).otherwise(F.col("to_value")).alias("to_value"))
 
 
-def gap_sessions(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
-    """Tag each row with the start of its inactivity-gap session.
+def gap_session_parts(
+    df: DataFrame, key: str, ts: str, gap_micros: int, value: str, bucket_micros: int = DEFAULT_BUCKET_MICROS
+) -> DataFrame:
+    """Rows of inactivity-gap sessions, rolled up to (key, session start, ``value``) with counts and times.
 
     A session begins at a key's first row and at every row more than
-    ``gap_micros`` after the previous row; equal timestamps never split.
-    Adds column ``session_start_us`` (microseconds).
+    ``gap_micros`` after the previous row; equal times never split. Rows are
+    windowed per (key, time bucket) to find the session starts inside each
+    bucket and rolled up to partial sessions. The partial sessions, a few per
+    bucket, are then windowed per key to decide whether each bucket's first
+    row continues the previous bucket's last session, and to carry that
+    session's start forward. The input is read once and no key's rows are
+    ever gathered in one task.
+
+    Returns ``key, session_start_us, value, rows, first_us, last_us``.
     """
-    b = df.withColumn("_bucket", _bucket(ts, bucket_micros))
+    b = df.select(key, ts, value, _bucket(ts, bucket_micros).alias("_bucket"))
     w = Window.partitionBy(key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(w)
     flagged = b.withColumn("_prev", prev)
-    ends = flagged.groupBy(key, "_bucket").agg(
-        F.min(ts).alias("_first_ts"),
-        F.max(ts).alias("_last_ts"),
-        F.max(F.when(F.col("_prev").isNotNull() & (F.col(ts) - F.col("_prev") > gap_micros), F.col(ts))).alias(
-            "_last_inner_start"
-        ),
-    )
-    kw = Window.partitionBy(key).orderBy("_bucket")
-    prev_last = F.lag("_last_ts").over(kw)
-    starts_first = (prev_last.isNull()) | (F.col("_first_ts") - prev_last > gap_micros)
-    ends = ends.withColumn("_first_is_start", starts_first)
-    # latest session start at or before the end of each bucket
-    bucket_last_start = F.greatest(
-        F.col("_last_inner_start"), F.when(F.col("_first_is_start"), F.col("_first_ts"))
-    )
-    ends = ends.withColumn("_bucket_last_start", bucket_last_start)
-    carried = F.max("_bucket_last_start").over(kw.rowsBetween(Window.unboundedPreceding, -1))
-    ends = ends.select(key, "_bucket", "_first_is_start", "_first_ts", carried.alias("_carry"))
-    joined = flagged.join(ends, [key, "_bucket"])
-    is_start = F.when(
-        F.col("_prev").isNull(), F.col("_first_is_start")
-    ).otherwise(F.col(ts) - F.col("_prev") > gap_micros)
-    tagged = joined.withColumn("_start_here", F.when(is_start, F.col(ts)))
     # A range frame takes in every row with the same time, so tied rows agree on their session
     # whatever order the sort gives them.
-    run = F.max("_start_here").over(
-        Window.partitionBy(key, "_bucket").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.max(F.when(F.col("_prev").isNotNull() & (F.col(ts) - F.col("_prev") > gap_micros), F.col(ts))).over(
+        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    parts = (
+        flagged.withColumn("_local", local)
+        .groupBy(key, "_bucket", "_local", value)
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(ts).alias("first_us"), F.max(ts).alias("last_us"))
+    )
+    in_bucket = Window.partitionBy(key, "_bucket")
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    earlier = by_bucket.rangeBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_bfirst", F.min("first_us").over(in_bucket)).withColumn(
+        "_prev_last", F.max("last_us").over(earlier)
     )
-    out = tagged.withColumn("session_start_us", F.coalesce(run, F.col("_carry")))
-    return out.drop("_bucket", "_prev", "_first_is_start", "_first_ts", "_carry", "_start_here")
+    first_starts = F.col("_prev_last").isNull() | (F.col("_bfirst") - F.col("_prev_last") > gap_micros)
+    parts = parts.withColumn("_first_start", F.when(first_starts, F.col("_bfirst")))
+    starts_here = F.greatest(F.col("_local"), F.col("_first_start"))
+    parts = parts.withColumn("_carry", F.max(starts_here).over(earlier))
+    start = F.coalesce(F.col("_local"), F.col("_first_start"), F.col("_carry"))
+    return parts.select(key, start.alias("session_start_us"), value, "rows", "first_us", "last_us")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import event_time
-from eventlens.operators.sequence import gap_sessions
+from eventlens.operators.sequence import gap_session_parts
 
 DEFAULT_GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -20,15 +20,16 @@ def sessionize_by_inactivity(
     tagged session id column. A new session starts at a cookie's first row and
     wherever a row comes more than ``gap_micros`` after the previous one.
     """
-    tagged = gap_sessions(
+    parts = gap_session_parts(
         rows.select("user_pseudo_id", "event_timestamp", F.col(session_id_col).alias("sid")),
         "user_pseudo_id",
         "event_timestamp",
         gap_micros,
+        "sid",
     )
-    agg = tagged.groupBy("user_pseudo_id", "session_start_us").agg(
-        F.max("event_timestamp").alias("end_us"),
-        F.count(F.lit(1)).alias("events"),
+    agg = parts.groupBy("user_pseudo_id", "session_start_us").agg(
+        F.max("last_us").alias("end_us"),
+        F.sum("rows").cast("long").alias("events"),
         F.count_distinct("sid").alias("tagged_ids"),
     )
     return agg.select(

@@ -43,7 +43,9 @@ def test_content_report_uses_top_k(spark, sf01, static_plans):
 
 @pytest.mark.parametrize(
     "name",
-    REPORTS + ["platform_device_breakdown", "daily_active_users_rolling", "session_summary", "flatten_events", "param_slot_profile"],
+    REPORTS
+    + ["platform_device_breakdown", "daily_active_users_rolling", "session_summary", "flatten_events", "param_slot_profile"]
+    + ["sessionize_by_inactivity", "page_transitions", "geo_engagement"],
 )
 def test_single_scan_and_no_python(spark, sf01, static_plans, name):
     plan = _plan(getattr(jobs, name)(spark, sf01))
