@@ -3,10 +3,12 @@
 Rows carrying both a cookie and a user id are edges of a bipartite graph.
 Components are found by iterative minimum-label propagation on DataFrames:
 each user id starts labelled with itself, cookies take the smallest label of
-their user ids, user ids the smallest label of their cookies, until no label
-changes. The label that survives is the component's smallest user id. The
-number of rounds grows with the component diameter, not with the data;
-lineage is cut with reliable checkpoints in the shared folder.
+their user ids, user ids the smallest label of their cookies, and then each
+user id also takes its label's own label (pointer jumping), until no label
+changes. Labels are always user ids of the same component, so the label
+that survives is the component's smallest user id. With pointer jumping the
+number of rounds grows with the logarithm of the component diameter, not
+with the data; lineage is cut with reliable checkpoints in the shared folder.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     for i in range(max_rounds):
         cookie_label = edges.join(uid_label, "uid").groupBy("cookie").agg(F.min("label").alias("label"))
         new_uid_label = edges.join(cookie_label, "cookie").groupBy("uid").agg(F.min("label").alias("label"))
+        jump = new_uid_label.select(F.col("uid").alias("label"), F.col("label").alias("label2"))
+        new_uid_label = new_uid_label.join(jump, "label", "left").select(
+            "uid", F.least("label", F.coalesce("label2", "label")).alias("label")
+        )
         if (i + 1) % checkpoint_every == 0:
             new_uid_label = new_uid_label.checkpoint()
         changed = (

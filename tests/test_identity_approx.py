@@ -102,3 +102,14 @@ def test_approx_top_pages_support(spark, sf01):
             assert page not in got
     for page, est in got.items():
         assert abs(est - counts[page]) <= 0.002 * n
+
+
+def test_identity_long_chain_converges_in_few_rounds(spark):
+    # Made-up chain of 300 user ids joined through cookies, written in reverse id order.
+    n = 300
+    pairs = [(f"c{i:04d}", f"u{i:04d}") for i in range(n)] + [(f"c{i + 1:04d}", f"u{i:04d}") for i in range(n - 1)]
+    rows = [("20201101", "page_view", 1, c, u, None, "WEB", None, None, [], "20201101") for c, u in reversed(pairs)]
+    ev = spark.createDataFrame(rows, EVENT_SCHEMA)
+    out = identity.identity_stitching(ev, max_rounds=14).collect()
+    assert {r["person_key"] for r in out} == {"u0000"}
+    assert {(r["cookies"], r["user_ids"]) for r in out} == {(n, n)}
