@@ -13,7 +13,7 @@ from eventlens.schema import EVENT_COLUMNS
 
 # Validation checks, in ascending name order so the reasons array comes out sorted.
 CHECK_NAMES = ("bad_name", "date_mismatch", "no_params", "no_session_id", "no_user", "repeated_key")
-EVENT_NAME_PATTERN = r"^[a-z][a-z0-9_]*$"
+EVENT_NAME_PATTERN = r"^[a-z][a-z0-9_]*\z"
 
 
 def valid_yyyymmdd(c: str | Column) -> Column:

@@ -78,6 +78,7 @@ def test_validation_reasons(spark):
         _row("20201101", "20201101", ts, params=[sid]),
         _row("20201101", "20201101", ts, name="Page_View", params=[sid]),
         _row("20201101", "20201101", ts, name="page_view ", params=[sid]),
+        _row("20201101", "20201101", ts, name="page_view\n", params=[sid]),
         _row("20201102", "20201102", ts, params=[sid]),
         _row("20201101", "20201101", ts, params=[]),
         _row("20201101", "20201101", ts, params=[sid_str]),
@@ -88,6 +89,7 @@ def test_validation_reasons(spark):
     got = sorted(tuple(r["reasons"]) for r in quality.quarantine_invalid_events(ev).collect())
     assert got == sorted(
         [
+            ("bad_name",),
             ("bad_name",),
             ("bad_name",),
             ("date_mismatch",),
