@@ -217,10 +217,10 @@ def content_recommendations(
 ) -> DataFrame:
     """Top ``k`` unseen content pages per signed-in professional, by implicit-feedback ALS.
 
-    Candidates are the model's top ``k + m`` items per user, where ``m`` is
-    the most pages any one user has interacted with, so removing seen pages
+    Candidates are the model's top ``k + m`` items for a user who has seen at
+    most ``m`` pages (users binned by powers of two), so removing seen pages
     always leaves the exact top ``k`` unseen pages (or all unseen pages when
-    fewer exist).
+    fewer exist), while the candidate volume follows each user's own history.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -241,12 +241,20 @@ def content_recommendations(
         seed=seed,
     )
     model = als.fit(data)
-    most_seen = data.groupBy("uid").count().agg(F.max("count")).first()[0] or 0
+    seen = data.groupBy("uid").agg(F.count(F.lit(1)).alias("seen"))
+    # Users are binned by how many pages they have seen (powers of two); a bin whose users have seen
+    # at most m pages asks for k + m candidates each, which always leaves the exact top k unseen.
+    binned = seen.withColumn("bin", F.ceil(F.log2(F.col("seen"))).cast("int"))
+    bins = [r["bin"] for r in binned.select("bin").distinct().collect()]
     n_items = items.count()
-    cand = model.recommendForAllUsers(int(min(n_items, k + most_seen)))
-    recs = cand.select("uid", F.explode("recommendations").alias("r")).select(
-        "uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score")
-    )
+    recs = None
+    for b in sorted(bins):
+        subset = binned.where(F.col("bin") == b).select("uid")
+        cand = model.recommendForUserSubset(subset, int(min(n_items, k + 2**b)))
+        part = cand.select("uid", F.explode("recommendations").alias("r")).select(
+            "uid", F.col("r.iid").alias("iid"), F.col("r.rating").alias("score")
+        )
+        recs = part if recs is None else recs.unionByName(part)
     unseen = recs.join(data.select("uid", "iid"), ["uid", "iid"], "left_anti")
     w = Window.partitionBy("uid").orderBy(F.desc("score"), F.asc("iid"))
     top = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
