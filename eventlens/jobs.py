@@ -371,14 +371,14 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
 def land_event_shards(spark: SparkSession, root: str) -> DataFrame:
     """Land the export into a shard-partitioned table, quarantining invalid rows; returns the landed table."""
     base = _state_dir(spark, "land_event_shards", root)
-    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/quarantine")
-    return landing.read_landed(spark, f"{base}/events")
+    landing.land_event_shards(events(spark, root), f"{base}/events")
+    return landing.read_landed(spark, landing.landed_path(f"{base}/events"))
 
 
 def _landed_with_redeliveries(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     base = _state_dir(spark, job, root)
-    landed = f"{base}/events"
-    landing.land_event_shards(events(spark, root), landed, f"{base}/quarantine", f"{base}/shard_versions")
+    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/shard_versions")
+    landed = landing.landed_path(f"{base}/events")
     redelivered = read_table(spark, root, "redelivered_events")
     landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
     return base, landed
@@ -393,9 +393,9 @@ def apply_shard_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 def refresh_after_redelivery(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Daily report stored by date, with the dates touched by redelivered shards recomputed."""
     base = _state_dir(spark, "refresh_after_redelivery", root)
-    landed = f"{base}/events"
     report = incremental.StoredDailyReport(spark, f"{base}/report")
-    landing.land_event_shards(events(spark, root), landed, f"{base}/quarantine", f"{base}/shard_versions")
+    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/shard_versions")
+    landed = landing.landed_path(f"{base}/events")
     report.refresh(landing.read_landed(spark, landed), start, end)
     redelivered = read_table(spark, root, "redelivered_events")
     before = incremental.shard_dates(landing.read_landed(spark, landed), redelivered).cache()

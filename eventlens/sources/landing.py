@@ -32,6 +32,20 @@ def landing_reasons(events: DataFrame) -> DataFrame:
     return events.withColumn("reasons", F.filter(arr, lambda x: x.isNotNull()))
 
 
+LANDED = "landed"
+QUARANTINE = "quarantine"
+
+
+def landed_path(table: str) -> str:
+    """The landed events of a landing table: a shard-partitioned table of its own."""
+    return f"{table}/status={LANDED}"
+
+
+def quarantine_path(table: str) -> str:
+    """The quarantined rows of a landing table, with their reasons, partitioned by shard."""
+    return f"{table}/status={QUARANTINE}"
+
+
 def _write_by_shard(df: DataFrame, path: str) -> None:
     (
         df.hint("rebalance", "shard")
@@ -42,20 +56,33 @@ def _write_by_shard(df: DataFrame, path: str) -> None:
     )
 
 
-def land_event_shards(events: DataFrame, landed_path: str, quarantine_path: str, versions_path: str | None = None) -> None:
-    """Write good rows to the landed table and bad rows, with reasons, to the quarantine.
+def with_landing_status(events: DataFrame) -> DataFrame:
+    """Event columns plus ``reasons`` and ``status`` (landed or quarantine)."""
+    checked = landing_reasons(events.select(*EVENT_COLUMNS))
+    status = F.when(F.size("reasons") == 0, F.lit(LANDED)).otherwise(F.lit(QUARANTINE))
+    return checked.withColumn("status", status)
+
+
+def land_event_shards(events: DataFrame, table: str, versions_path: str | None = None) -> None:
+    """Land an export in one pass: good rows under ``status=landed``, bad rows with reasons under ``status=quarantine``.
 
-    Every good row is kept once per occurrence, all columns unchanged. With
-    ``versions_path``, the landed shards are logged as first deliveries, so
-    later re-exports of them apply again.
+    Both sides are partitioned by shard and written by the same job, so the
+    export is read once. Every good row is kept once per occurrence, all
+    columns unchanged; a rerun replaces the (status, shard) partitions it
+    writes. With ``versions_path``, the landed shards are logged as first
+    deliveries, so later re-exports of them apply again.
     """
-    checked = landing_reasons(events.select(*EVENT_COLUMNS))
-    good = checked.where(F.size("reasons") == 0).select(*EVENT_COLUMNS)
-    bad = checked.where(F.size("reasons") > 0)
-    _write_by_shard(good, landed_path)
-    _write_by_shard(bad.select(*[c for c in bad.columns if c != "shard"], "shard"), quarantine_path)
+    checked = with_landing_status(events)
+    (
+        checked.hint("rebalance", "status", "shard")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("status", "shard")
+        .parquet(table)
+    )
     if versions_path is not None:
-        shards = good.select("shard").distinct().withColumn("exported_at", F.lit(None).cast("timestamp"))
+        landed = read_landed(events.sparkSession, landed_path(table))
+        shards = landed.select("shard").distinct().withColumn("exported_at", F.lit(None).cast("timestamp"))
         _log_versions(shards, versions_path)
 
 
@@ -101,7 +128,7 @@ def merge_redeliveries(events: DataFrame, redelivered: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*EVENT_COLUMNS))
 
 
-def apply_shard_redeliveries(spark: SparkSession, landed_path: str, versions_path: str, redelivered: DataFrame) -> DataFrame:
+def apply_shard_redeliveries(spark: SparkSession, landed: str, versions_path: str, redelivered: DataFrame) -> DataFrame:
     """Overwrite, in the landed table, each redelivered shard whose re-export is newer than its content.
 
     ``versions_path`` is an append-only log of (shard, exported_at) for every
@@ -122,7 +149,7 @@ def apply_shard_redeliveries(spark: SparkSession, landed_path: str, versions_pat
     newer = broadcast_if_small(incoming).cache()
     if newer.count() > 0:
         rows = latest.join(newer, ["shard", "exported_at"]).select(*EVENT_COLUMNS)
-        _write_by_shard(rows, landed_path)
+        _write_by_shard(rows, landed)
         _log_versions(newer, versions_path)
     return newer
 

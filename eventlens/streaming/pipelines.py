@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import config
@@ -19,7 +20,7 @@ from eventlens.operators.funnel import funnel_report, stage_table
 from eventlens.operators.sessionize import sessionize_by_inactivity
 from eventlens.plans.reports import session_metrics_by_period
 from eventlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from eventlens.sources.landing import landing_reasons
+from eventlens.sources.landing import LANDED, with_landing_status
 
 # Rows may arrive this long after rows of later dates and still count.
 LATENESS = "4 days"
@@ -44,32 +45,30 @@ def _finish(queries: list[StreamingQuery], wait: bool) -> list[StreamingQuery]:
 def run_landing(
     stream: DataFrame, base: str, available_now: bool = True, processing_time: str | None = None, wait: bool = True
 ) -> list[StreamingQuery]:
-    """Land arriving rows into ``base/events`` (partitioned by shard) and quarantine bad rows.
+    """Land arriving rows into ``base/table``, partitioned by status (landed or quarantine) and shard.
 
-    Two file-sink queries over the same source: the file sink's metadata log
-    makes each exactly-once across restarts.
+    One file-sink query: the sink's metadata log makes it exactly-once
+    across restarts, and the source is read once for both outcomes.
     """
-    checked = landing_reasons(stream.select(*EVENT_COLUMNS))
-    good = checked.where(F.size("reasons") == 0).select(*EVENT_COLUMNS)
-    bad = checked.where(F.size("reasons") > 0)
-    q1 = _start(
-        good.writeStream.format("parquet").partitionBy("shard").option("path", f"{base}/events"),
-        f"{base}/_checkpoints/events",
-        available_now,
-        processing_time,
-    )
-    q2 = _start(
-        bad.writeStream.format("parquet").partitionBy("shard").option("path", f"{base}/quarantine"),
-        f"{base}/_checkpoints/quarantine",
+    checked = with_landing_status(stream)
+    q = _start(
+        checked.writeStream.format("parquet").partitionBy("status", "shard").option("path", f"{base}/table"),
+        f"{base}/_checkpoints/table",
         available_now,
         processing_time,
     )
-    return _finish([q1, q2], wait)
+    return _finish([q], wait)
+
+
+LANDED_STREAM_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields + [T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("status", T.StringType())]
+)
 
 
-def read_landed_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Rows landed by :func:`run_landing` (committed files only)."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{base}/events").select(*EVENT_COLUMNS)
+def read_landed_stream(spark: SparkSession, base: str, status: str = LANDED) -> DataFrame:
+    """Rows landed by :func:`run_landing` (committed files only, through the sink's log)."""
+    table = spark.read.schema(LANDED_STREAM_SCHEMA).parquet(f"{base}/table").where(F.col("status") == status)
+    return table.select(*EVENT_COLUMNS) if status == LANDED else table.drop("status")
 
 
 def _stage_by_batch(path: str):

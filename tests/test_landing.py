@@ -26,11 +26,11 @@ def test_land_quarantines_bad_rows_and_rerun_replaces(spark):
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     work = tempfile.mkdtemp(prefix="land-", dir="/tmp")
     for _ in range(2):
-        landing.land_event_shards(ev, f"{work}/events", f"{work}/quarantine")
-    landed = landing.read_landed(spark, f"{work}/events")
+        landing.land_event_shards(ev, f"{work}/table")
+    landed = landing.read_landed(spark, landing.landed_path(f"{work}/table"))
     assert landed.count() == 3
     assert landed.columns == ev.columns
-    q = spark.read.parquet(f"{work}/quarantine")
+    q = spark.read.parquet(landing.quarantine_path(f"{work}/table"))
     reasons = sorted(tuple(r["reasons"]) for r in q.collect())
     assert reasons == [("invalid_event_date",), ("invalid_shard",), ("no_timestamp",)]
 
@@ -49,17 +49,18 @@ def test_redeliveries_latest_wins_idempotent_and_order_free(spark):
     ev = spark.createDataFrame(
         [_row("20201101", "20201101", 1), _row("20201102", "20201102", 2), _row("20201102", "20201102", 3)], EVENT_SCHEMA
     )
-    landing.land_event_shards(ev, f"{work}/events", f"{work}/q", f"{work}/v")
+    landing.land_event_shards(ev, f"{work}/table", f"{work}/v")
+    landed = landing.landed_path(f"{work}/table")
     t1, t2 = dt.datetime(2020, 11, 5), dt.datetime(2020, 11, 6)
     newer = spark.createDataFrame(_red("20201102", t2, 20, n=3), REDELIVERY_SCHEMA)
     older = spark.createDataFrame(_red("20201102", t1, 10, n=1), REDELIVERY_SCHEMA)
     both = newer.unionByName(older)
-    landing.apply_shard_redeliveries(spark, f"{work}/events", f"{work}/v", both)
-    first = sorted(r["event_timestamp"] for r in landing.read_landed(spark, f"{work}/events").collect())
+    landing.apply_shard_redeliveries(spark, landed, f"{work}/v", both)
+    first = sorted(r["event_timestamp"] for r in landing.read_landed(spark, landed).collect())
     assert first == [1, 20, 20, 20]
-    landing.apply_shard_redeliveries(spark, f"{work}/events", f"{work}/v", both)
-    landing.apply_shard_redeliveries(spark, f"{work}/events", f"{work}/v", older)
-    again = sorted(r["event_timestamp"] for r in landing.read_landed(spark, f"{work}/events").collect())
+    landing.apply_shard_redeliveries(spark, landed, f"{work}/v", both)
+    landing.apply_shard_redeliveries(spark, landed, f"{work}/v", older)
+    again = sorted(r["event_timestamp"] for r in landing.read_landed(spark, landed).collect())
     assert again == first
     assert landing.merge_redeliveries(ev, both).orderBy("event_timestamp").select("event_timestamp").collect() == [
         (1,),
