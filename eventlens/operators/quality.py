@@ -67,8 +67,9 @@ def shard_quality_profile(events: DataFrame) -> DataFrame:
     """
     ev = events.select(*EVENT_COLUMNS)
     distinct = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    d = F.to_date("event_date", "yyyyMMdd")
-    s = F.to_date("shard", "yyyyMMdd")
+    # A profile of delivered data must not fail on a malformed date: it just has no lag.
+    d = F.try_to_date("event_date", "yyyyMMdd")
+    s = F.try_to_date("shard", "yyyyMMdd")
     lag = F.datediff(s, d)
     n = F.col("_n")
 

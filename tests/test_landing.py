@@ -107,3 +107,10 @@ def test_dedupe_keeps_rows_that_differ_slightly(spark):
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     assert quality.dedupe_events(ev).count() == 2
     assert quality.dedupe_events(ev.where(F.lit(False))).count() == 0
+
+
+def test_quality_profile_tolerates_malformed_dates(spark):
+    rows = [_row("20201341", "20201102", 1), _row("20201031", "20201102", 2), _row("20201102", "20201102", 3)]
+    ev = spark.createDataFrame(rows, EVENT_SCHEMA)
+    r = quality.shard_quality_profile(ev).first()
+    assert (r["rows"], r["late_rows"], r["early_rows"], r["max_lag_days"]) == (3, 1, 1, 2)
