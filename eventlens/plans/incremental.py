@@ -117,7 +117,8 @@ class IncrementalDailyReport:
         first, last = min(shards), max(shards)
         part = session_day_rollup_with_shard(shard_range(events, first, last))
         (
-            part.write.option("partitionOverwriteMode", "dynamic")
+            part.hint("rebalance", "date", "shard")
+            .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy("date", "shard")
             .parquet(self.partials)
@@ -133,7 +134,8 @@ class IncrementalDailyReport:
         )
         daily = session_metrics_by_period(groups, "date")
         (
-            daily.write.option("partitionOverwriteMode", "dynamic")
+            daily.hint("rebalance", "date")
+            .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy("date")
             .parquet(self.report)
@@ -271,7 +273,13 @@ class StoredDailyReport:
         self.path = path
 
     def _write(self, daily: DataFrame) -> None:
-        daily.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("date").parquet(self.path)
+        (
+            daily.hint("rebalance", "date")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .partitionBy("date")
+            .parquet(self.path)
+        )
 
     def refresh(self, events: DataFrame, start, end) -> None:
         """Compute the report over the whole range and store it."""

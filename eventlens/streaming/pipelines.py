@@ -206,7 +206,7 @@ def run_inactivity_sessions(
             "sid",
             F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int").alias("bucket"),
         )
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/staged/batch={batch_id}")
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/staged/batch={batch_id}")
         touched = spark.read.parquet(f"{base}/staged/batch={batch_id}").select("bucket").distinct()
         staged = spark.read.schema(
             "user_pseudo_id string, event_timestamp bigint, sid bigint, bucket int, batch int"
@@ -215,7 +215,8 @@ def run_inactivity_sessions(
         sessions = sessionize_by_inactivity(mine, gap_micros=gap_micros, session_id_col="sid")
         sessions = sessions.withColumn("bucket", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int"))
         (
-            sessions.write.option("partitionOverwriteMode", "dynamic")
+            sessions.hint("rebalance", "bucket")
+            .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy("bucket")
             .parquet(f"{base}/sessions")
