@@ -206,8 +206,13 @@ def interactions(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAU
 
 
 def _index(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Dense integer ids for the distinct values of ``col`` (distributed, via zipWithIndex)."""
-    distinct = df.select(col).distinct()
+    """Dense integer ids for the distinct values of ``col``, numbered in sorted value order.
+
+    The values are range-sorted and then numbered with ``zipWithIndex``, so the
+    ids are a function of the values alone: recomputing a lost partition
+    gives the same ids wherever the index is joined.
+    """
+    distinct = df.select(col).distinct().orderBy(col)
     rdd = distinct.rdd.map(lambda r: r[0]).zipWithIndex().map(lambda t: (t[0], int(t[1])))
     return df.sparkSession.createDataFrame(rdd, f"{col} string, {name} int")
 
