@@ -102,10 +102,15 @@ def session_features(
     sessions = ev.groupBy(*keys).agg(
         F.min("event_timestamp").alias("t0"),
         F.bool_or(F.col("event_name") == config.MODULE_COMPLETE).cast("int").alias("label"),
-        F.min_by(F.struct("platform", F.col("device.category").alias("device_category")), "event_timestamp").alias("ctx"),
-        F.min_by(
-            channel_group(F.col("traffic_source.source"), F.col("traffic_source.medium")), "event_timestamp"
-        ).alias("channel_group"),
+        # Context of the session's first row; the struct order breaks ties on time deterministically.
+        F.min(
+            F.struct(
+                "event_timestamp",
+                "platform",
+                F.col("device.category").alias("device_category"),
+                channel_group(F.col("traffic_source.source"), F.col("traffic_source.medium")).alias("channel_group"),
+            )
+        ).alias("ctx"),
         F.max((event_param("ga_session_number") == 1).cast("int")).alias("is_new"),
         F.max(F.col("user_id").isNotNull().cast("int")).alias("signed_in"),
     )
@@ -131,7 +136,7 @@ def session_features(
         F.col("sid").alias("session_id"),
         F.coalesce(F.col("ctx.platform"), F.lit("unknown")).alias("platform"),
         F.coalesce(F.col("ctx.device_category"), F.lit("unknown")).alias("device_category"),
-        "channel_group",
+        F.col("ctx.channel_group").alias("channel_group"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC if c not in ("is_new", "signed_in", "start_hour")],
         F.col("is_new").cast("double").alias("is_new"),
         F.col("signed_in").cast("double").alias("signed_in"),
