@@ -15,6 +15,7 @@ def _row(date, shard, ts, name="page_view", user="c1", params=None):
 
 
 def test_land_quarantines_bad_rows_and_rerun_replaces(spark):
+    # Made-up rows, some deliberately malformed.
     rows = [
         _row("20201101", "20201101", 1604210400000000),
         _row("20201101", "20201101", 1604210400000000),  # exact duplicate, kept
@@ -110,6 +111,7 @@ def test_dedupe_keeps_rows_that_differ_slightly(spark):
 
 
 def test_quality_profile_tolerates_malformed_dates(spark):
+    # Made-up rows; the first has an impossible date on purpose.
     rows = [_row("20201341", "20201102", 1), _row("20201031", "20201102", 2), _row("20201102", "20201102", 3)]
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     r = quality.shard_quality_profile(ev).first()
