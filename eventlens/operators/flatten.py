@@ -81,14 +81,30 @@ def event_params_long(events: DataFrame) -> DataFrame:
 def param_slot_profile(events: DataFrame) -> DataFrame:
     """Per parameter key: events having it, occurrences, slots used, empty values and repeats.
 
-    Elements are exploded with their position; an element knows how many
-    earlier elements of its own event share its key, so the first occurrence
-    marks "event has the key" and the second marks "event repeats it". No
-    row ids and no regrouping by event are needed.
+    Elements are exploded with their position. An element is its event's
+    first occurrence of the key when ``array_position`` points back at it, so
+    first occurrences mark "event has the key"; the events that repeat some
+    key (rare, detected by comparing the key array with its distinct keys)
+    also count, for their first occurrences, how often the key occurs. No row
+    ids and no regrouping by event are needed, and the per-element lambdas
+    run only for NULL keys and repeating events.
     """
-    el = events.select("event_name", F.col("event_params").alias("arr"), F.posexplode("event_params").alias("pos", "p"))
+    keys = F.col("event_params.key")
+    el = events.select(
+        "event_name",
+        keys.alias("keys"),
+        (F.size(keys) > F.size(F.array_distinct(keys))).alias("repeats"),
+        F.posexplode("event_params").alias("pos", "p"),
+    )
     key = F.col("p.key")
-    earlier = F.size(F.filter(F.slice(F.col("arr.key"), 1, F.col("pos")), lambda k: k.eqNullSafe(key)))
+
+    def same_key(k):
+        return k.eqNullSafe(key)
+
+    first = F.when(
+        key.isNull(), F.size(F.filter(F.slice(F.col("keys"), 1, F.col("pos")), same_key)) == 0
+    ).otherwise(F.array_position(F.col("keys"), key) == F.col("pos") + 1)
+    repeated = F.col("repeats") & first & (F.size(F.filter(F.col("keys"), same_key)) >= 2)
     v = F.col("p.value")
     empty = (
         v.getField("string_value").isNull()
@@ -96,18 +112,20 @@ def param_slot_profile(events: DataFrame) -> DataFrame:
         & v.getField("float_value").isNull()
         & v.getField("double_value").isNull()
     )
-    marked = el.select("event_name", key.alias("key"), earlier.alias("earlier"), v.alias("v"), empty.alias("empty"))
-    first = F.col("earlier") == 0
+    marked = el.select(
+        "event_name", key.alias("key"), first.alias("first"), F.coalesce(repeated, F.lit(False)).alias("repeated"),
+        v.alias("v"), empty.alias("empty"),
+    )
     return marked.groupBy("key").agg(
-        F.count_if(first).alias("events"),
+        F.count_if(F.col("first")).alias("events"),
         F.count(F.lit(1)).alias("occurrences"),
         F.count("v.string_value").alias("string_slot"),
         F.count("v.int_value").alias("int_slot"),
         F.count("v.float_value").alias("float_slot"),
         F.count("v.double_value").alias("double_slot"),
         F.count_if(F.col("empty")).alias("no_value"),
-        F.count_if(F.col("earlier") == 1).alias("repeated_events"),
-        F.count_distinct(F.when(first, F.col("event_name"))).alias("event_names"),
+        F.count_if(F.col("repeated")).alias("repeated_events"),
+        F.count_distinct(F.when(F.col("first"), F.col("event_name"))).alias("event_names"),
     )
 
 
