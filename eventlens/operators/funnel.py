@@ -131,6 +131,7 @@ def funnel_by_channel(events: DataFrame, start=config.DEFAULT_START, end=config.
         F.count_distinct("user_pseudo_id").alias("users"), F.count_distinct("sid").alias("sessions")
     )
     labels = stage_table(events.sparkSession).select("stage_order", "funnel_stage")
+    # The labels are the three literal CME stages.
     return counts.join(F.broadcast(labels), "stage_order").select(
         "channel_group", F.col("stage_order").cast("int").alias("stage_order"), "funnel_stage", "users", "sessions"
     )

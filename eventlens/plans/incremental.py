@@ -125,7 +125,7 @@ class IncrementalDailyReport:
         )
         partials = self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.partials)
         touched = partials.where(F.col("shard").between(first, last)).select("date").distinct()
-        stored = partials.join(F.broadcast(touched), "date")
+        stored = partials.join(F.broadcast(touched), "date")  # one row per calendar date touched
         groups = stored.groupBy("date", "session_id", "user_pseudo_id").agg(
             F.sum("session_eng_ms").alias("session_eng_ms"),
             F.sum("cme_completions").alias("cme_completions"),
@@ -289,12 +289,11 @@ class StoredDailyReport:
 
     def refresh_dates(self, events: DataFrame, dates: DataFrame, start, end) -> None:
         """Recompute the report for the dates in ``dates`` (column ``date``) and overwrite them."""
-        from eventlens.functions import event_date
         from eventlens.plans.reports import sessions_daily
 
+        # One row per calendar date: bounded by the number of days, not by rows.
         wanted = F.broadcast(dates.select(F.date_format("date", "yyyyMMdd").alias("event_date")).distinct())
         self._write(sessions_daily(events.join(wanted, "event_date", "left_semi"), start, end))
-        del event_date
 
     def read(self) -> DataFrame:
         df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(self.path)
@@ -305,6 +304,7 @@ def shard_dates(events: DataFrame, shards: DataFrame) -> DataFrame:
     """Distinct event dates (as dates) of the rows in the given shards."""
     from eventlens.functions import event_date
 
+    # One row per shard (a delivered day): bounded by the number of days.
     return events.join(F.broadcast(shards.select("shard").distinct()), "shard", "left_semi").select(
         event_date("event_date").alias("date")
     ).distinct()

@@ -30,6 +30,7 @@ def daily_sessions_forecast(daily: DataFrame, horizon: int = 28, level_days: int
     """
     dow = F.dayofweek("date")
     hist = daily.select("date", dow.alias("dow"), F.col("sessions").cast("double").alias("s"), F.col("engaged_sessions").cast("double").alias("e"))
+    # overall, level and resid are one-row global aggregates, so broadcasting them is bounded.
     overall = hist.agg(F.avg("s").alias("ms"), F.avg("e").alias("me"), F.max("date").alias("last")).withColumn("_k", F.lit(0))
     recent_cut = F.date_sub(F.col("last"), level_days - 1)
     level = (

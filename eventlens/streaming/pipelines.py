@@ -129,6 +129,7 @@ def run_event_funnel(
 
     def write(df: DataFrame, batch_id: int) -> None:
         ev = with_session_fields(df.where(has_params()))
+        # The stage table is the three literal CME stages.
         reached = ev.join(F.broadcast(stages), "event_name").select("stage_order", "user_pseudo_id", "sid").distinct()
         reached.write.mode("overwrite").parquet(f"{base}/reached/batch_id={batch_id}")
 
@@ -211,7 +212,7 @@ def run_inactivity_sessions(
         staged = spark.read.schema(
             "user_pseudo_id string, event_timestamp bigint, sid bigint, bucket int, batch int"
         ).parquet(f"{base}/staged")
-        mine = staged.join(F.broadcast(touched), "bucket")
+        mine = staged.join(F.broadcast(touched), "bucket")  # at most SESSION_BUCKETS rows
         sessions = sessionize_by_inactivity(mine, gap_micros=gap_micros, session_id_col="sid")
         sessions = sessions.withColumn("bucket", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int"))
         (
