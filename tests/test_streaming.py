@@ -26,7 +26,7 @@ def _deliver(ev, src, i):
 
 def _run(runs, spark, src, base):
     for run in runs:
-        run(read_event_stream(spark, src, max_files_per_trigger=1), base)
+        run(read_event_stream(spark, src, max_files_per_trigger=1, recursive=True), base)
 
 
 def test_watermarked_streams_count_late_rows_across_restarts(spark, sf01):
@@ -65,3 +65,12 @@ def test_order_free_streams_any_arrival_order_across_restarts(spark, sf01):
     assert _sorted(pipelines.read_event_funnel(spark, base)) == _sorted(reports.event_funnel(ev, None, None))
     rows = with_session_fields(ev).where(F.col("user_pseudo_id").isNotNull())
     assert _sorted(pipelines.read_inactivity_sessions(spark, base)) == _sorted(sessionize.sessionize_by_inactivity(rows))
+
+
+def test_stream_source_keeps_shard_of_partitioned_folders(spark, sf001):
+    ev = jobs.events(spark, sf001)
+    src = tempfile.mkdtemp(prefix="arrive-", dir="/tmp")
+    ev.write.partitionBy("shard").parquet(f"{src}/export")
+    base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    pipelines.run_landing(read_event_stream(spark, f"{src}/export"), base)
+    assert _sorted(pipelines.read_landed_stream(spark, base)) == _sorted(ev)
