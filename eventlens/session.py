@@ -20,6 +20,30 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * MB, max_partitions: int = 50_000) -> dict:
+    """Settings sized for an input of ``input_bytes`` (compressed Parquet) on a cluster.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's data fits in executor memory with room to spill; adaptive
+    execution starts from that many shuffle partitions and coalesces small
+    ones, and splits skewed join partitions that grow past five times the
+    median. For 100 TB this gives the cap of 50,000 initial partitions.
+    """
+    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MB),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "eventlens", conf: dict | None = None) -> SparkSession:
     """Session with adaptive execution on and UTC as the session time zone."""
     builder = SparkSession.builder.appName(app_name)

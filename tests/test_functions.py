@@ -112,3 +112,13 @@ def test_site_time_parts(spark):
     # 2020-11-02 04:30 UTC is Sunday 2020-11-01 23:30 in site time (UTC-5).
     df = spark.createDataFrame([(1604291400000000,)], "ts long")
     assert tuple(df.select(local_weekday("ts"), local_hour("ts")).first()) == (7, 23)
+
+
+def test_scale_conf_sizes_partitions():
+    from eventlens.session import scale_conf
+
+    small = scale_conf(10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "1"
+    big = scale_conf(100 * 1024**4)
+    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 * 1024
