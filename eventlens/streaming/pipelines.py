@@ -174,8 +174,37 @@ def read_hourly_event_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Cookies are spread over this many buckets; a batch re-sessionizes only the buckets it touches.
+# Cookies are spread over this many buckets; a batch rewrites only the buckets it touches.
 SESSION_BUCKETS = 64
+STAGED_SCHEMA = "user_pseudo_id string, event_timestamp bigint, sid bigint, bucket int, batch int"
+SESSIONS_SCHEMA = (
+    "user_pseudo_id string, session_start timestamp, session_end timestamp, events bigint, tagged_ids bigint,"
+    " batch int, bucket int"
+)
+VERSIONS_SCHEMA = "bucket int, batch int"
+
+
+def _current_versions(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
+    """Per cookie bucket, the batch whose session version is current (optionally: the latest before ``before``)."""
+    try:
+        log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{base}/versions")
+        log.schema
+    except Exception:
+        return spark.createDataFrame([], VERSIONS_SCHEMA)
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    return log.groupBy("bucket").agg(F.max("batch").alias("batch"))
+
+
+def _read_sessions(spark: SparkSession, base: str, versions: DataFrame) -> DataFrame:
+    """Sessions of the given (bucket, batch) versions."""
+    try:
+        table = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{base}/sessions")
+        table.schema
+    except Exception:
+        return spark.createDataFrame([], SESSIONS_SCHEMA)
+    # one row per bucket: at most SESSION_BUCKETS rows
+    return table.join(F.broadcast(versions), ["bucket", "batch"])
 
 
 def run_inactivity_sessions(
@@ -186,41 +215,37 @@ def run_inactivity_sessions(
     processing_time: str | None = None,
     wait: bool = True,
 ) -> list[StreamingQuery]:
-    """Maintain 30-minute inactivity sessions per cookie.
-
-    Each batch appends its rows (cookie, time, session id) to a staging table
-    partitioned by cookie bucket and batch, then rebuilds the sessions of the
-    touched buckets from all their staged rows and overwrites those bucket
-    partitions. A late row that bridges two sessions therefore merges them,
+    """Maintain 30-minute inactivity sessions per cookie, for rows arriving in any order.
+
+    Each batch stages its rows (cookie, time, session id) by batch and cookie
+    bucket. It then rebuilds, from all their staged rows, the sessions of
+    just the cookies it carries, copies the other cookies' sessions of the
+    same buckets from the buckets' current versions, and writes each touched
+    bucket as a new version named by the batch, recorded in an append-only
+    version log. A late row that bridges two sessions therefore merges them,
     open sessions survive restarts in the staging table, and a replayed
-    batch rewrites the same partitions.
+    batch rewrites only its own version.
     """
     spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        rows = df.where(F.col("user_pseudo_id").isNotNull()).select(
-            "user_pseudo_id", "event_timestamp", "event_params", "shard", "event_name"
-        )
-        rows = with_session_fields(rows).select(
-            "user_pseudo_id",
-            "event_timestamp",
-            "sid",
-            F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int").alias("bucket"),
+        rows = with_session_fields(df.where(F.col("user_pseudo_id").isNotNull())).select(
+            "user_pseudo_id", "event_timestamp", "sid", bucket.alias("bucket")
         )
         rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/staged/batch={batch_id}")
-        touched = spark.read.parquet(f"{base}/staged/batch={batch_id}").select("bucket").distinct()
-        staged = spark.read.schema(
-            "user_pseudo_id string, event_timestamp bigint, sid bigint, bucket int, batch int"
-        ).parquet(f"{base}/staged")
-        mine = staged.join(F.broadcast(touched), "bucket")  # at most SESSION_BUCKETS rows
-        sessions = sessionize_by_inactivity(mine, gap_micros=gap_micros, session_id_col="sid")
-        sessions = sessions.withColumn("bucket", F.pmod(F.xxhash64("user_pseudo_id"), F.lit(SESSION_BUCKETS)).cast("int"))
-        (
-            sessions.hint("rebalance", "bucket")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{base}/sessions")
+        mine = spark.read.schema(STAGED_SCHEMA).parquet(f"{base}/staged/batch={batch_id}")
+        cookies = mine.select("user_pseudo_id", "bucket").distinct()
+        touched = cookies.select("bucket").distinct()
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{base}/staged")
+        history = staged.join(F.broadcast(touched), "bucket").join(cookies, ["user_pseudo_id", "bucket"], "left_semi")
+        rebuilt = sessionize_by_inactivity(history, gap_micros=gap_micros, session_id_col="sid").withColumn("bucket", bucket)
+        previous = _current_versions(spark, base, before=batch_id).join(F.broadcast(touched), "bucket")
+        kept = _read_sessions(spark, base, previous).join(cookies, ["user_pseudo_id", "bucket"], "left_anti").drop("batch")
+        out = rebuilt.unionByName(kept.select(*rebuilt.columns))
+        out.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/sessions/batch={batch_id}")
+        touched.select("bucket", F.lit(batch_id).cast("int").alias("batch")).coalesce(1).write.mode("append").parquet(
+            f"{base}/versions"
         )
 
     q = _start(stream.writeStream.foreachBatch(write), f"{base}/_checkpoints/sessions", available_now, processing_time)
@@ -228,11 +253,8 @@ def run_inactivity_sessions(
 
 
 def read_inactivity_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Sessions maintained by :func:`run_inactivity_sessions`."""
-    df = spark.read.schema(
-        "user_pseudo_id string, session_start timestamp, session_end timestamp, events bigint, tagged_ids bigint, bucket int"
-    ).parquet(f"{base}/sessions")
-    return df.drop("bucket")
+    """Sessions maintained by :func:`run_inactivity_sessions` (each bucket's current version)."""
+    return _read_sessions(spark, base, _current_versions(spark, base)).drop("batch", "bucket")
 
 
 __all__ = [
