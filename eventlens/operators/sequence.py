@@ -19,8 +19,19 @@ def _bucket(ts: str, bucket_micros: int):
     return F.floor(F.col(ts) / F.lit(bucket_micros))
 
 
+def time_bucket(ts: str, bucket_micros: int = DEFAULT_BUCKET_MICROS):
+    """The time bucket ``consecutive_pairs`` windows by, for callers that partition on it beforehand."""
+    return _bucket(ts, bucket_micros)
+
+
 def consecutive_pairs(
-    df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str, bucket_micros: int = DEFAULT_BUCKET_MICROS
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    tiebreak: str,
+    value: str,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Each row's ``value`` paired with the next row's, per key, ordered by (ts, tiebreak).
 
@@ -30,9 +41,14 @@ def consecutive_pairs(
     markers only (partitioned by key) with pair rows left in their buckets,
     links each bucket's last row to the next bucket's first row. The input is
     read once, in a single pipeline.
+
+    ``bucket`` names a column of ``df`` that already holds ``time_bucket(ts,
+    bucket_micros)``; an input partitioned by ``keys`` and that column then
+    reaches the first window without another exchange.
     """
     cols = list(dict.fromkeys([*keys, ts, tiebreak, value]))
-    b = df.select(*cols, _bucket(ts, bucket_micros).alias("_bucket"))
+    bucket_col = F.col(bucket) if bucket is not None else _bucket(ts, bucket_micros)
+    b = df.select(*cols, bucket_col.alias("_bucket"))
     w = Window.partitionBy(*keys, "_bucket").orderBy(ts, tiebreak)
     nxt = F.lead(F.struct(F.col(value).alias("v"))).over(w)
     is_first = F.lag(F.lit(1)).over(w).isNull()

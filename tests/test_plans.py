@@ -58,3 +58,10 @@ def test_no_unpartitioned_window_over_events(spark, sf01, static_plans):
     for name in ("session_summary", "page_transitions", "sessionize_by_inactivity", "platform_device_breakdown"):
         plan = _plan(getattr(jobs, name)(spark, sf01))
         assert "SinglePartition" not in plan, name
+
+
+def test_page_transitions_removes_duplicates_and_orders_in_one_exchange(spark, sf01, static_plans):
+    lines = _plan(jobs.page_transitions(spark, sf01)).splitlines()
+    first_window = max(i for i, line in enumerate(lines) if "Window [" in line)
+    below = [line for line in lines[first_window:] if "Exchange" in line]
+    assert len(below) == 1 and "hashpartitioning(user_pseudo_id" in below[0], below
