@@ -15,22 +15,38 @@ their counts: one prefix sum over all chunks of a batch gives every text's total
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import gc
 import json
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STATES = 150_000  # compiled states kept by a worker; beyond that, compilation starts anew
-MAX_CHUNKS = 500_000  # chunk counts kept by a worker
+MAX_STATES = 300_000  # compiled states kept by a worker; beyond that, compilation starts anew
+MAX_CHUNKS = 1_000_000  # chunk counts kept by a worker
 MAX_CHUNK_CHARS = 64  # longer chunks are counted but not kept
 
 _RESET = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _IRREGULAR = -(1 << 50)
+CUTS = ""  # key of a state's own cuts among its transitions
+
+
+@contextlib.contextmanager
+def _without_collection() -> Iterator[None]:
+    """Keep Python from searching the many states for garbage again and again."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
 
 
 def _merge(symbols: str, ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -70,13 +86,16 @@ class MergeTransducer:
         self.restart()
 
     def restart(self) -> None:
-        """Forget the compiled states, but not which tokens may follow each other."""
-        start = (("", "", 0),)
-        self.states = [start]
-        self.number = {start: 0}
-        self.transitions: dict[tuple[int, str], tuple[int, int]] = {}
-        if len(self._follows) > 4 * MAX_STATES:
+        """Forget the compiled states."""
+        self.states: dict[tuple, dict] = {}
+        self.start = self._state((("", "", 0),))
+        if len(self._follows) > 2 * MAX_STATES:
             self._follows.clear()
+        gc.collect()  # states refer to each other
+
+    def _state(self, cuts: tuple[tuple[str, str, int], ...]) -> dict:
+        """The state of these cuts: a table from symbols to the next state and the tokens gained."""
+        return self.states.setdefault(cuts, {CUTS: cuts})
 
     def _may_follow(self, before: str, token: str) -> bool:
         if not before:
@@ -86,24 +105,21 @@ class MergeTransducer:
             known = self._follows[before, token] = _merge(before + token, self.ranks) == [before, token]
         return known
 
-    def _compile(self, state: int, symbol: str) -> tuple[int, int]:
-        """Make the transition that reads ``symbol``: the next state, and the tokens gained."""
-        cuts = [(since + symbol, before, fewer) for since, before, fewer in self.states[state]]
+    def _compile(self, state: dict, symbol: str) -> tuple[dict, int]:
+        """Make the transition that reads ``symbol``."""
+        cuts = [(since + symbol, before, fewer) for since, before, fewer in state[CUTS]]
         token, gained = next((t, n + 1) for t, before, n in cuts if t in self.tokens and self._may_follow(before, t))
-        reached = (*((t, b, n - gained) for t, b, n in cuts if t in self.growing), ("", token, 0))
-        target = self.number.setdefault(reached, len(self.states))
-        if target == len(self.states):
-            self.states.append(reached)
-        self.transitions[state, symbol] = target, gained
-        return target, gained
+        growing = [(t, before, n - gained) for t, before, n in cuts if t in self.growing]
+        state[symbol] = self._state((*growing, ("", token, 0))), gained
+        return state[symbol]
 
     def count(self, piece: str) -> int:
         """Number of tokens of a piece."""
         if len(self.states) > MAX_STATES:
             self.restart()
-        state = total = 0
+        state, total = self.start, 0
         for symbol in piece:
-            state, gained = self.transitions.get((state, symbol)) or self._compile(state, symbol)
+            state, gained = state.get(symbol) or self._compile(state, symbol)
             total += gained
         return total
 
@@ -125,6 +141,8 @@ class TokenCounter(dict):
         pairs = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.transducer = MergeTransducer(set(model["vocab"]) - set(special), {p: i for i, p in enumerate(pairs)})
         self.cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.symbols = {ord(c): self.cut(c)[0][0] for c in map(chr, range(0x250)) if _LETTERS.fullmatch(c)}
+        self.space = self.cut(" ")[0][0]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
 
     def chunk(self, chunk: str) -> int:
@@ -137,6 +155,8 @@ class TokenCounter(dict):
             n = _IRREGULAR  # the spaces around it aren't single, so the machine isn't in its start state there
         elif word[-1] in ",." and _LETTERS.fullmatch(word, 0, len(word) - 1):
             n = self[word[:-1]] + 1
+        elif _LETTERS.fullmatch(word):
+            n = self.transducer.count(self.space + word.translate(self.symbols))  # one piece, as letters aren't cut
         else:
             n = self.chunk(" " + word)
         if len(word) <= MAX_CHUNK_CHARS:
@@ -178,7 +198,8 @@ def n_tokens(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(tokenizer_path).count(texts.tolist()))
+        with _without_collection():
+            return pd.Series(_counter(tokenizer_path).count(texts.tolist()))
 
     return count(F.coalesce(text, F.lit("")))
 
