@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import packing
+from eventlens.llm import packing, quality_model
+from eventlens.llm import secrets as formats
 from eventlens.llm import token_counts as counts
 from eventlens.llm import token_files as files
 from eventlens.llm.common import corpus_table, new_folder, stored
@@ -39,3 +40,31 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     found = files.read_token_files(spark, folder)
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return found.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, all spans, and a digest of the pattern spans."""
+    documents = corpus_table(spark, root, "documents").select("doc_id", "text")
+    learnt = formats.learn_formats(documents)
+    found = documents.select("doc_id", formats.secrets(F.col("text"), learnt).alias("s"))
+
+    def n(kind: str) -> Column:
+        return F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("s", lambda s: s["kind"] != formats.LEARNT)
+    digest = F.sha2(joined(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", n("assign"), n("access"), n("hex"), digest, joined(F.col("s")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones that a hash of ``doc_id`` doesn't hold out."""
+    documents = corpus_table(spark, root, "documents")
+    measured = stored(documents.select("doc_id", quality_model.features(F.col("text")).alias("features")), "text-measures")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = corpus_table(spark, root, "labels").where(~held_out).select("doc_id", "quality").distinct()
+    model = quality_model.fit_on(measured.join(labels, "doc_id"), "quality")
+    scored = measured.select("doc_id", held_out.alias("held_out"), quality_model.score(F.col("features"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
