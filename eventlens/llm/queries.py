@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm import near_duplicates as duplicates
 from eventlens.llm import packing, quality_model
 from eventlens.llm import secrets as formats
 from eventlens.llm import token_counts as counts
@@ -68,3 +69,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.fit_on(measured.join(labels, "doc_id"), "quality")
     scored = measured.select("doc_id", held_out.alias("held_out"), quality_model.score(F.col("features"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near duplicates of every document, and the one document of each group that stays."""
+    found = duplicates.near_duplicates(corpus_table(spark, root, "documents"))
+    return found.withColumn("kept", duplicates.is_kept(F.col("component_id"), F.col("doc_id")))
