@@ -5,10 +5,11 @@ share none are not compared. All of them, folded into a bitmap by parity (an odd
 sketch), tell how alike two sets are from the number of bits that differ, which
 is precise for likely pairs. Pairs that pass both are confirmed on the texts.
 
-Equal sets count as one node. Each node is first compared with the lowest node
-of its buckets, which joins most groups of copies at once. Then nodes of a
-bucket that are still in different groups are compared with each other, hot
-buckets in blocks, so that no link between groups is lost.
+Equal sets count as one node. In the first rounds, only the likeliest pair of
+each node is confirmed; that joins most groups of copies, whatever their size.
+The last round confirms every likely pair that is still in different groups, so
+no link between groups is lost, and no pairs within one are made for nothing.
+Hot buckets are compared in blocks.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from eventlens.llm.components import components
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band with probability (1 - 0.75**4)**32 < 1e-5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+SAMPLES = 512  # all are in the sketch; bands have the first ones
+SKETCH_BITS = 2048
+MARGIN = 0.09  # likely pairs may seem less alike by so much, almost five standard deviations
+NEAREST_ROUNDS = 2
 BLOCK_ROWS = 4096  # rows of a bucket that are compared with each other in one task
 
 _rng = np.random.default_rng(20)
@@ -69,14 +72,14 @@ def samples(shingle_set: np.ndarray) -> np.ndarray:
 
 def odd_sketch(minhash: np.ndarray) -> bytes:
     """Bitmap in which each sample has flipped one bit."""
-    place = (minhash * np.uint32(0x85EBCA6B) + np.arange(SAMPLES, dtype=np.uint32) * np.uint32(0xC2B2AE35)) >> np.uint32(23)
+    place = (minhash * np.uint32(0x85EBCA6B) + np.arange(SAMPLES, dtype=np.uint32) * np.uint32(0xC2B2AE35)) >> np.uint32(21)
     return np.packbits(np.bincount(place, minlength=SKETCH_BITS) & 1).tobytes()
 
 
 def band_keys(minhash: np.ndarray) -> list[int]:
     """One key for each band, different between bands."""
     return [
-        xxhash.xxh3_64_intdigest(minhash[k : k + ROWS].tobytes(), seed=k) - (1 << 63) for k in range(0, SAMPLES, ROWS)
+        xxhash.xxh3_64_intdigest(minhash[k : k + ROWS].tobytes(), seed=k) - (1 << 63) for k in range(0, BANDS * ROWS, ROWS)
     ]
 
 
@@ -119,11 +122,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return sides.where(alike("text_a", "text_b")).select("a", "b")
 
 
-def _likely_pairs(members: DataFrame, percent: int, low: float) -> DataFrame:
-    """Pairs of one bucket that are in different groups, by sizes and sketches alone."""
+def _likely_pairs(members: DataFrame, percent: int, low: float, nearest: bool) -> DataFrame:
+    """Pairs ``a``, ``b`` that share a bucket but no group, and are alike by their sizes and sketches.
+
+    With ``nearest``, only the pair of each node whose sketches differ least.
+    """
     limit = differing_bits(low)
 
-    def pairs_of(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    def nearest_of(node: np.ndarray, other: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
+        node, other, bits = np.concatenate((node, other)), np.concatenate((other, node)), np.tile(bits, 2)
+        order = np.lexsort((other, bits, node))
+        first = order[np.diff(node[order], prepend=-1) != 0]
+        return node[first], other[first], bits[first]
+
+    def pairs_of(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
         sketch = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
         n, label, side, node = (group[c].to_numpy() for c in ("n_shingles", "label", "side", "id"))
         both = group["low"].iat[0] == group["high"].iat[0]
@@ -137,9 +149,11 @@ def _likely_pairs(members: DataFrame, percent: int, low: float) -> DataFrame:
                 near &= node[a] < node[right]
             x, y = np.nonzero(near)
             x, y = a[x, 0], right[y]
-            close = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1) <= limit
-            found.append((node[x[close]], node[y[close]]))
-        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 2
+            bits = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1).astype(np.int64)
+            close = bits <= limit
+            pairs = node[x[close]], node[y[close]], bits[close]
+            found.append(nearest_of(*pairs) if nearest else pairs)
+        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -156,8 +170,8 @@ def _likely_pairs(members: DataFrame, percent: int, low: float) -> DataFrame:
     def emit(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
         found = [pairs_of(rows.iloc[i:j]) for i, j in zip(starts, starts[1:]) if j - i > 1]
         if found:
-            a, b = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "bits"])
 
     blocks = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS).cast("int"))
     sided = blocks.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -165,7 +179,10 @@ def _likely_pairs(members: DataFrame, percent: int, low: float) -> DataFrame:
     dealt = dealt.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
     columns = ["key", "low", "high", "side", "id", "label", "n_shingles", "sketch"]
     grouped = dealt.select(*columns).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return grouped.mapInArrow(compare, "a long, b long").distinct()
+    pairs = grouped.mapInArrow(compare, "a long, b long, bits long")
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -182,7 +199,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     nodes = stored(unique.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
     bands = nodes.select("id", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("id").alias("lowest"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(bands.join(shared, "key"), "shared-buckets")
 
     # texts of the nodes that share a bucket
@@ -191,15 +208,18 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("text_of")) & (F.col("text_hash") == F.col("hash"))
     texts = stored(source.join(holders, same).select("id", "text").dropDuplicates(["id"]), "candidate-texts")
 
-    first = members.where("lowest < id").groupBy("id").agg(F.min("lowest").alias("a")).select("a", F.col("id").alias("b"))
-    links = stored(_confirmed(first, texts, percent), "links")
-    groups = components(links)
-
-    labelled = members.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y").select("key")
-    open_members = labelled.join(split, "key").join(nodes.select("id", "n_shingles", "sketch"), "id")
-    likely = _likely_pairs(open_members, percent, low=percent / 100 - 0.25)
-    groups = components(links.union(_confirmed(stored(likely, "likely-pairs"), texts, percent)))
+    sketched = stored(members.join(nodes.select("id", "n_shingles", "sketch"), "id"), "bucket-sketches")
+    links = groups = None
+    for nearest in (*[True] * NEAREST_ROUNDS, False):
+        labelled = sketched.withColumn("label", F.col("id"))
+        if groups:
+            labelled = sketched.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
+            split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
+            labelled = labelled.join(split.select("key"), "key")
+        likely = stored(_likely_pairs(labelled, percent, percent / 100 - MARGIN, nearest), "likely-pairs")
+        found = _confirmed(likely, texts, percent)
+        links = stored(links.union(found) if links else found, "links")
+        groups = components(links)
 
     # the smallest doc_id of each group, and from there of each set
     smallest = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
