@@ -186,7 +186,7 @@ def _likely_pairs(members: DataFrame, percent: int, low: float, nearest: bool) -
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``documents``.
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of each row of ``documents``.
 
     Two documents are linked if their sets share at least ``percent`` per cent
     of the shingles that either has; ``component_id`` is the smallest ``doc_id``
@@ -228,10 +228,27 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     of_node = grouped.join(of_group, "label").select("node", "component_id")
     of_node = smallest.join(of_node, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
     return signed.join(of_node, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 
+def without_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """The documents that stay: the one with the smallest ``doc_id`` of each group of near duplicates.
+
+    Repeated rows stay once. Of documents without ``doc_id``, those stay that
+    are alike to none with one.
+    """
+    kept = near_duplicates(documents, percent).where(is_kept(F.col("component_id"), F.col("doc_id")))
+    kept = kept.select(F.col("doc_id").alias("kept id"), F.col("text_hash").alias("kept hash"))
+    # text_hash stands for the text: null ids and repeated ones don't tell rows apart
+    hashed = documents.withColumn("text hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept id")) & (F.col("text hash") == F.col("kept hash"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text hash"]).drop("text hash")
+
+
 def is_kept(component_id: Column, doc_id: Column) -> Column:
     """Whether a document is the one that stays of its component."""
     return component_id.eqNullSafe(doc_id)

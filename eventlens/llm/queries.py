@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm import licences as notices
 from eventlens.llm import near_duplicates as duplicates
-from eventlens.llm import packing, quality_model
+from eventlens.llm import mixing, packing, quality_model
+from eventlens.llm import rule_ledger as rules
 from eventlens.llm import secrets as formats
 from eventlens.llm import token_counts as counts
 from eventlens.llm import token_files as files
@@ -60,18 +62,53 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", n("assign"), n("access"), n("hex"), digest, joined(F.col("s")).alias("spans"))
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: a quarter of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def text_measures(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``features`` of every document, stored."""
+    return stored(documents.select("doc_id", quality_model.features(F.col("text")).alias("features")), "text-measures")
+
+
+def learnt_quality(measured: DataFrame, root: str) -> quality_model.AdditiveModel:
+    """Quality model from the labelled documents that aren't held out."""
+    labels = corpus_table(measured.sparkSession, root, "labels").where(~is_held_out(F.col("doc_id")))
+    return quality_model.fit_on(measured.join(labels.select("doc_id", "quality").distinct(), "doc_id"), "quality")
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document, learnt from the labelled ones that a hash of ``doc_id`` doesn't hold out."""
-    documents = corpus_table(spark, root, "documents")
-    measured = stored(documents.select("doc_id", quality_model.features(F.col("text")).alias("features")), "text-measures")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = corpus_table(spark, root, "labels").where(~held_out).select("doc_id", "quality").distinct()
-    model = quality_model.fit_on(measured.join(labels, "doc_id"), "quality")
-    scored = measured.select("doc_id", held_out.alias("held_out"), quality_model.score(F.col("features"), model).alias("score"))
+    """Quality of every document, learnt from labelled ones."""
+    measured = text_measures(corpus_table(spark, root, "documents"))
+    score = quality_model.score(F.col("features"), learnt_quality(measured, root)).alias("score")
+    scored = measured.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of near duplicates of every document, and the one document of each group that stays."""
-    found = duplicates.near_duplicates(corpus_table(spark, root, "documents"))
+    found = duplicates.near_duplicates(corpus_table(spark, root, "documents")).drop("text_hash")
     return found.withColumn("kept", duplicates.is_kept(F.col("component_id"), F.col("doc_id")))
+
+
+def mixed_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling rate of every document for tempered shares of sources, languages and topics, and whether it is taken."""
+    documents = corpus_table(spark, root, "documents").withColumn("topic", mixing.topic(F.col("text")))
+    rated = mixing.with_rates(documents, ["source", "lang", "topic"], F.length("text"))
+    return rated.select("doc_id", "source", "lang", "topic", "sampling_rate", mixing.is_sampled().alias("sampled"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document: how many, their families and where they stand."""
+    documents = corpus_table(spark, root, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", notices.licences(F.col("text"), notices.fit_notices(documents)).alias("notices"))
+    families = F.array_sort(F.array_distinct(F.col("notices.family"))).alias("families")
+    return found.select("doc_id", F.size("notices").alias("n_notices"), families, "notices")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document, the rules it fails as bits, and whether it stays under the newest policy."""
+    documents = corpus_table(spark, root, "documents").select("doc_id", "text")
+    rows = rules.ledger(documents).withColumns({"base_failed": ~rules.passes("base"), "kept": rules.passes("v2")})
+    return rows.select("doc_id", *rules.MEASURES, "base_failed", "kept", "failed")

@@ -49,7 +49,7 @@ def test_components_equal_brute_force(spark, monkeypatch, block_rows):
     rng.shuffle(rows)
     rows += [rows[5], (None, texts[-1]), (3, texts[-1]), (None, "nothing like it here at all")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, label string").repartition(4)
-    got = sorted((tuple(r) for r in nd.near_duplicates(docs).collect()), key=str)
+    got = sorted((tuple(r) for r in nd.near_duplicates(docs).drop("text_hash").collect()), key=str)
     assert got == brute_force(rows)
 
 
@@ -71,5 +71,12 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 201)} | {500: 400, 400: 400}
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(5, text), (3, text + " "), (3, text + " "), (9, "other words"), (None, text), (None, "no id"), (7, None), (8, "")]
+    kept = nd.without_copies(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string"))
+    assert sorted(map(tuple, kept.drop("lang").collect()), key=str) == sorted([rows[1], rows[3], *rows[5:]], key=str)
+
+
 def test_no_documents(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
