@@ -28,9 +28,9 @@ from eventlens.llm.components import components
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band with probability (1 - 0.75**4)**32 < 1e-5
-SAMPLES = 512  # all are in the sketch; bands have the first ones
-SKETCH_BITS = 2048
-MARGIN = 0.09  # likely pairs may seem less alike by so much, almost five standard deviations
+SAMPLES = 1024  # all are in the sketch; bands have the first ones
+SKETCH_BITS = 4096
+MARGIN = 0.065  # likely pairs may seem less alike by so much, almost five standard deviations
 NEAREST_ROUNDS = 2
 BLOCK_ROWS = 4096  # rows of a bucket that are compared with each other in one task
 
@@ -66,13 +66,13 @@ def shingles(text: str) -> np.ndarray:
 def samples(shingle_set: np.ndarray) -> np.ndarray:
     """MinHash samples of a set that isn't empty."""
     keys = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    parts = [(keys[i : i + 1024, None] * _FACTORS + _OFFSETS).min(axis=0) for i in range(0, len(keys), 1024)]
+    parts = [(keys[i : i + 256, None] * _FACTORS + _OFFSETS).min(axis=0) for i in range(0, len(keys), 256)]
     return np.min(parts, axis=0)
 
 
 def odd_sketch(minhash: np.ndarray) -> bytes:
     """Bitmap in which each sample has flipped one bit."""
-    place = (minhash * np.uint32(0x85EBCA6B) + np.arange(SAMPLES, dtype=np.uint32) * np.uint32(0xC2B2AE35)) >> np.uint32(21)
+    place = (minhash * np.uint32(0x85EBCA6B) + np.arange(SAMPLES, dtype=np.uint32) * np.uint32(0xC2B2AE35)) >> np.uint32(20)
     return np.packbits(np.bincount(place, minlength=SKETCH_BITS) & 1).tobytes()
 
 

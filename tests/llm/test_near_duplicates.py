@@ -62,7 +62,7 @@ def test_sketch_tells_the_similarity():
             pair = [np.concatenate((common, rng.integers(0, 1 << 63, own // 2, np.uint64))) for _ in range(2)]
             a, b = (np.frombuffer(nd.odd_sketch(nd.samples(x)), np.uint64) for x in pair)
             bits.append(int(np.bitwise_count(a ^ b).sum()))
-        assert abs(np.mean(bits) - nd.differing_bits(share)) < 10
+        assert abs(np.mean(bits) - nd.differing_bits(share)) < 16
 
 
 def test_components_of_a_long_chain(spark):
