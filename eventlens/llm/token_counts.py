@@ -27,8 +27,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STATES = 300_000  # compiled states kept by a worker; beyond that, compilation starts anew
-MAX_CHUNKS = 1_000_000  # chunk counts kept by a worker
+MAX_STATES = 200_000  # compiled states kept by a worker; beyond that, compilation starts anew
+MAX_CHUNKS = 400_000  # chunk counts kept by a worker
 MAX_CHUNK_CHARS = 64  # longer chunks are counted but not kept
 
 _RESET = re.compile(r"(?<=\S) (?=\S)")
