@@ -8,8 +8,6 @@ be passed as keyword arguments.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,20 +25,8 @@ from eventlens.streaming import source as stream_source
 START, END = config.DEFAULT_START, config.DEFAULT_END
 
 
-def _code_version() -> str:
-    """Digest of this library's source: stored state is only reused by the code that wrote it."""
-    import hashlib
-    import pathlib
-
-    digest = hashlib.sha1()
-    pkg = pathlib.Path(__file__).resolve().parent
-    for path in sorted(pkg.rglob("*.py")):
-        digest.update(path.relative_to(pkg).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-CODE_VERSION = _code_version()
+# Format of the stored state; raise it when a job's tables change in a way that old state can't be read.
+STATE_VERSION = 2
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -139,12 +125,29 @@ def _daily(spark, root, start=START, end=END):
     return reports.sessions_daily(events(spark, root), start, end)
 
 
-def _content(spark, root):
-    return reports.content_performance(events(spark, root))
+def _content(spark, root, start, end):
+    return reports.content_performance(events(spark, root), start, end)
+
+
+def _traffic(spark, root, start, end):
+    return reports.traffic_source(events(spark, root), start, end)
 
 
-def _traffic(spark, root):
-    return reports.traffic_source(events(spark, root))
+def last_days(events: DataFrame, days: int = 30) -> tuple[str, str]:
+    """First and last shard of the ``days`` calendar days up to the newest delivered shard."""
+    last = F.to_date(F.max("shard"), "yyyyMMdd")
+    first = F.date_sub(last, days - 1)
+    return tuple(events.agg(F.date_format(first, "yyyyMMdd"), F.date_format(last, "yyyyMMdd")).first())
+
+
+def funnel_steps(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Sessions per funnel stage in stage order, for the funnel bar chart."""
+    return dashboard.funnel_steps(event_funnel(spark, root, start, end))
+
+
+def funnel_detail(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """Stage table of the funnel page, in stage order."""
+    return dashboard.funnel_detail(event_funnel(spark, root, start, end))
 
 
 def overview_scorecards(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
@@ -157,19 +160,19 @@ def sessions_trend(spark: SparkSession, root: str, as_of=None, days: int = 90) -
     return dashboard.sessions_trend(_daily(spark, root, None, None), as_of, days)
 
 
-def content_table(spark: SparkSession, root: str, categories=None, page: int = 0, size: int = 20) -> DataFrame:
+def content_table(spark: SparkSession, root: str, categories=None, page: int = 0, size: int = 20, start: str = START, end: str = END) -> DataFrame:
     """One page of the content table."""
-    return dashboard.content_table(_content(spark, root), categories, page, size)
+    return dashboard.content_table(_content(spark, root, start, end), categories, page, size)
 
 
-def category_engagement(spark: SparkSession, root: str, categories=None) -> DataFrame:
+def category_engagement(spark: SparkSession, root: str, categories=None, start: str = START, end: str = END) -> DataFrame:
     """Engaged sessions per content category of the content report."""
-    return dashboard.category_engagement(_content(spark, root), categories)
+    return dashboard.category_engagement(_content(spark, root, start, end), categories)
 
 
-def content_scatter(spark: SparkSession, root: str) -> DataFrame:
+def content_scatter(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Scatter points of the content report."""
-    return dashboard.content_scatter(_content(spark, root))
+    return dashboard.content_scatter(_content(spark, root, start, end))
 
 
 def completion_scorecard(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
@@ -177,14 +180,14 @@ def completion_scorecard(spark: SparkSession, root: str, start: str = START, end
     return dashboard.completion_scorecard(_daily(spark, root, start, end))
 
 
-def channel_share(spark: SparkSession, root: str) -> DataFrame:
+def channel_share(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Sessions and share per channel group of the traffic report."""
-    return dashboard.channel_share(_traffic(spark, root))
+    return dashboard.channel_share(_traffic(spark, root, start, end))
 
 
-def traffic_table_heat(spark: SparkSession, root: str) -> DataFrame:
+def traffic_table_heat(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Traffic report with min-max heat values."""
-    return dashboard.traffic_table_heat(_traffic(spark, root))
+    return dashboard.traffic_table_heat(_traffic(spark, root, start, end))
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
@@ -364,8 +367,8 @@ def _state_dir(spark: SparkSession, job: str, root: str) -> str:
     """Folder for one job's stored state over one input folder, under the shared folder."""
     import hashlib
 
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/eventlens/{CODE_VERSION}/{job}/{key}"
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/eventlens/v{STATE_VERSION}/{job}/{key}"
 
 
 def land_event_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -398,12 +401,10 @@ def refresh_after_redelivery(spark: SparkSession, root: str, start: str = START,
     landed = landing.landed_path(f"{base}/events")
     report.refresh(landing.read_landed(spark, landed), start, end)
     redelivered = read_table(spark, root, "redelivered_events")
-    before = incremental.shard_dates(landing.read_landed(spark, landed), redelivered).cache()
-    before.count()
+    before = incremental.shard_dates(landing.read_landed(spark, landed), redelivered).checkpoint()  # of the shards as they were
     applied = landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
     after = incremental.shard_dates(landing.read_landed(spark, landed), applied)
     report.refresh_dates(landing.read_landed(spark, landed), before.unionByName(after), start, end)
-    before.unpersist()
     return report.read()
 
 
@@ -421,20 +422,17 @@ def publish_reports(spark: SparkSession, root: str, start: str = START, end: str
     return publish.register_views(spark, base)
 
 
-def incremental_sessions_daily(spark: SparkSession, root: str, per_batch: int = 31) -> DataFrame:
-    """Daily report kept current as shards arrive, resuming after the last completed shard.
-
-    Shards waiting when the job starts are folded in ``per_batch`` at a time.
-    """
+def incremental_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report kept current as shards arrive, one at a time, resuming after the last completed shard."""
     job = incremental.IncrementalDailyReport(spark, _state_dir(spark, "incremental_sessions_daily", root))
-    job.run(events(spark, root), per_batch=per_batch)
+    job.run(events(spark, root))
     return job.read()
 
 
-def upsert_page_catalog(spark: SparkSession, root: str, per_batch: int = 31) -> DataFrame:
-    """Page dimension merged shard by shard (shards waiting at start ``per_batch`` at a time)."""
+def upsert_page_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Page dimension merged shard by shard."""
     catalog = incremental.PageCatalog(spark, _state_dir(spark, "upsert_page_catalog", root))
-    catalog.run(events(spark, root), per_batch=per_batch)
+    catalog.run(events(spark, root))
     return catalog.read()
 
 
@@ -448,8 +446,10 @@ def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
     base = _state_dir(spark, "quarantine_invalid_events", root)
     checked = quality.with_reasons(events(spark, root))
     status = F.when(F.size("reasons") == 0, "validated").otherwise("quarantine")
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{base}/checked")
-    failed = spark.read.parquet(f"{base}/checked/status=quarantine")
+    checked = checked.withColumn("status", status)
+    replace = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replace.partitionBy("status").parquet(f"{base}/checked")
+    failed = spark.read.schema(checked.schema).parquet(f"{base}/checked").where("status = 'quarantine'")
     return failed.select("shard", "event_date", "event_name", "event_timestamp", "user_pseudo_id", "reasons")
 
 

@@ -46,6 +46,9 @@ def session_stage_flags(events: DataFrame, start=config.DEFAULT_START, end=confi
     )
 
 
+MAX_FILTERED_NAMES = 1000
+
+
 def reached_stages(
     events: DataFrame, stages: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END, known_rows: int | None = None
 ) -> DataFrame:
@@ -55,7 +58,10 @@ def reached_stages(
     a row-count check, or directly when ``known_rows`` gives its size.
     """
     stage_events = broadcast_if_small(stages.select("funnel_name", "stage_order", "event_name").distinct(), known_rows=known_rows)
+    names = [r["event_name"] for r in stages.select("event_name").distinct().limit(MAX_FILTERED_NAMES + 1).collect()]
     ev = shard_range(events, start, end).where(has_params())
+    if len(names) <= MAX_FILTERED_NAMES:  # then the scan skips other events; the join alone can't tell it to
+        ev = ev.where(F.col("event_name").isin(names))
     ev = with_session_fields(ev).select("event_name", "user_pseudo_id", "sid")
     return ev.join(stage_events, "event_name").select("funnel_name", "stage_order", "user_pseudo_id", "sid").distinct()
 

@@ -119,10 +119,10 @@ def funnel_steps(funnel: DataFrame) -> DataFrame:
 
 
 def funnel_detail(funnel: DataFrame) -> DataFrame:
-    """Stage table: sessions, users, drop-off and conversion."""
-    return funnel.select(
-        "stage_order", "funnel_stage", "sessions", "users", "drop_off_from_prev_pct", "cumulative_conversion_pct"
-    ).orderBy("stage_order")
+    """Stage table: sessions, users, drop-off and conversion, in stage order."""
+    return funnel.orderBy("stage_order").select(
+        "funnel_stage", "sessions", "users", "drop_off_from_prev_pct", "cumulative_conversion_pct"
+    )
 
 
 def channel_share(traffic: DataFrame) -> DataFrame:

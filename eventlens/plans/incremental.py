@@ -9,12 +9,15 @@ the log.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions import event_param, event_time, page_path
 from eventlens.plans.reports import session_metrics_by_period
+from eventlens.session import table_exists
 from eventlens.sources.events import shard_range
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("shard", T.StringType()), T.StructField("finished_at", T.TimestampType())])
@@ -47,17 +50,9 @@ DAILY_REPORT_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def completed_shards(spark: SparkSession, progress_path: str) -> set[str]:
     """Shards recorded as completed in a progress log."""
-    if not _exists(spark, progress_path):
+    if not table_exists(spark, progress_path):
         return set()
     return {r["shard"] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).select("shard").distinct().collect()}
 
@@ -160,6 +155,8 @@ class IncrementalDailyReport:
 
     def read(self) -> DataFrame:
         """The stored report, one row per date."""
+        if not table_exists(self.spark, self.report):
+            return self.spark.createDataFrame([], T.StructType([DAILY_REPORT_SCHEMA["date"], *DAILY_REPORT_SCHEMA.fields[:-1]]))
         df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(self.report)
         return df.select("date", *[f.name for f in DAILY_REPORT_SCHEMA.fields if f.name != "date"]).orderBy("date")
 
@@ -204,54 +201,36 @@ def merge_page_rows(rows: DataFrame) -> DataFrame:
 
 
 class PageCatalog:
-    """A page dimension merged one shard at a time into versioned snapshots under ``base``.
+    """A page dimension merged one shard at a time under ``base``.
 
-    Each merge writes a complete new snapshot named by the shard, then logs
-    the shard; the current catalog is the snapshot of the last logged shard.
-    Re-merging a logged shard is skipped, and a merge interrupted before its
-    log entry is redone from the previous snapshot, so views are never
-    counted twice.
+    Each shard's page rows are stored by shard, and the catalog is derived from
+    all of them. Merging a shard again replaces its rows, so views are never
+    counted twice, whichever shard it is.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
-        self.base = base
+        self.pages = f"{base}/pages"
         self.progress = f"{base}/progress"
 
-    def _snapshot(self, shard: str) -> str:
-        return f"{self.base}/snapshot={shard}"
-
-    def current_shard(self) -> str | None:
-        done = completed_shards(self.spark, self.progress)
-        return max(done) if done else None
-
     def merge_shards(self, events: DataFrame, shards: list[str]) -> None:
-        """Insert new pages and update existing ones from the page views of consecutive shards."""
-        first, last = min(shards), max(shards)
-        day = page_rows(shard_range(events, first, last))
-        prev = self.current_shard()
-        if prev is not None:
-            day = merge_page_rows(self.spark.read.schema(CATALOG_SCHEMA).parquet(self._snapshot(prev)).unionByName(day))
-        day.write.mode("overwrite").parquet(self._snapshot(last))
-        record_shards(self.spark, self.progress, shards)
-
-    def run(
-        self, events: DataFrame, shards: list[str] | None = None, stop_after: int | None = None, per_batch: int = 1
-    ) -> int:
-        """Merge, in ascending order, every shard after the last merged one, ``per_batch`` at a time."""
-        todo = pending_shards(self.spark, self.progress, events, shards)
-        if stop_after is not None:
-            todo = todo[:stop_after]
-        for i in range(0, len(todo), per_batch):
-            self.merge_shards(events, todo[i : i + per_batch])
+        """Insert new pages and update existing ones from the page views of each shard."""
+        for shard in shards:
+            rows = page_rows(shard_range(events, shard, shard)).write.option("partitionOverwriteMode", "static")
+            rows.mode("overwrite").parquet(f"{self.pages}/shard={shard}")
+            record_shards(self.spark, self.progress, [shard])
+
+    def run(self, events: DataFrame, shards: list[str] | None = None, stop_after: int | None = None) -> int:
+        """Merge, in ascending order, every shard after the last merged one."""
+        todo = pending_shards(self.spark, self.progress, events, shards)[:stop_after]
+        self.merge_shards(events, todo)
         return len(todo)
 
     def read(self) -> DataFrame:
         """The current catalog: page_path, first_seen, last_seen, views, title."""
-        last = self.current_shard()
-        if last is None:
+        if not table_exists(self.spark, self.pages):
             return self.spark.createDataFrame([], "page_path string, first_seen timestamp, last_seen timestamp, views bigint, title string")
-        snap = self.spark.read.schema(CATALOG_SCHEMA).parquet(self._snapshot(last))
+        snap = merge_page_rows(self.spark.read.schema(CATALOG_SCHEMA).parquet(self.pages))
         return snap.select(
             "page_path",
             event_time("first_us").alias("first_seen"),
@@ -262,24 +241,22 @@ class PageCatalog:
 
 
 class StoredDailyReport:
-    """The daily session report stored as a table partitioned by date.
+    """The daily session report stored in versions; readers take the newest one.
 
-    ``refresh_dates`` recomputes only the given dates from all their rows and
-    overwrites just those date partitions; other dates keep their values.
+    ``refresh_dates`` recomputes only the given dates from all their rows;
+    other dates keep their values, and a date without rows leaves the report.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.log = f"{path}-versions"
 
     def _write(self, daily: DataFrame) -> None:
-        (
-            daily.hint("rebalance", "date")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy("date")
-            .parquet(self.path)
-        )
+        version = time.time_ns()
+        daily.write.parquet(f"{self.path}/version={version}")
+        written = self.spark.createDataFrame([(version,)], "version bigint")
+        written.coalesce(1).write.mode("append").parquet(self.log)
 
     def refresh(self, events: DataFrame, start, end) -> None:
         """Compute the report over the whole range and store it."""
@@ -288,15 +265,19 @@ class StoredDailyReport:
         self._write(sessions_daily(events, start, end))
 
     def refresh_dates(self, events: DataFrame, dates: DataFrame, start, end) -> None:
-        """Recompute the report for the dates in ``dates`` (column ``date``) and overwrite them."""
+        """Recompute the report for the dates in ``dates`` (column ``date``)."""
         from eventlens.plans.reports import sessions_daily
 
         # One row per calendar date: bounded by the number of days, not by rows.
-        wanted = F.broadcast(dates.select(F.date_format("date", "yyyyMMdd").alias("event_date")).distinct())
-        self._write(sessions_daily(events.join(wanted, "event_date", "left_semi"), start, end))
+        wanted = F.broadcast(dates.select("date").distinct())
+        names = wanted.select(F.date_format("date", "yyyyMMdd").alias("event_date"))
+        kept = self.read().join(wanted, "date", "left_anti")
+        fresh = sessions_daily(events.join(F.broadcast(names), "event_date", "left_semi"), start, end)
+        self._write(kept.unionByName(fresh))
 
     def read(self) -> DataFrame:
-        df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(self.path)
+        version = self.spark.read.parquet(self.log).agg(F.max("version")).first()[0]
+        df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(f"{self.path}/version={version}")
         return df.select("date", *[f.name for f in DAILY_REPORT_SCHEMA.fields if f.name != "date"]).orderBy("date")
 
 

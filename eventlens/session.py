@@ -7,6 +7,7 @@ which on a cluster is shared storage all executors can reach.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -23,16 +24,16 @@ DEFAULT_CONF = {
 MB = 1024 * 1024
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 * MB, max_partitions: int = 50_000) -> dict:
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * MB) -> dict:
     """Settings sized for an input of ``input_bytes`` (compressed Parquet) on a cluster.
 
     Scan splits and shuffle partitions target ``partition_bytes`` each, so a
     task's data fits in executor memory with room to spill; adaptive
     execution starts from that many shuffle partitions and coalesces small
     ones, and splits skewed join partitions that grow past five times the
-    median. For 100 TB this gives the cap of 50,000 initial partitions.
+    median. 100 TB give about 400,000 initial partitions.
     """
-    partitions = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(1, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -76,3 +77,14 @@ def shared_dir(spark: SparkSession) -> str:
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path.rstrip("/") + "/rdd-checkpoints")
     return path.rstrip("/")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written to a path; any other trouble with reading it is raised."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.common import broadcast_if_small
 from eventlens.operators.quality import valid_yyyymmdd
 from eventlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from eventlens.session import table_exists
 
 QUARANTINE_CHECKS = ("invalid_event_date", "invalid_shard", "no_timestamp")
 
@@ -105,7 +106,9 @@ def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed table, with ``shard`` read back as the declared string column."""
+    """A landed table, with ``shard`` read back as the declared string column; empty if no row was good."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], EVENT_SCHEMA).select(*EVENT_COLUMNS)
     return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
 
 
@@ -141,22 +144,15 @@ def apply_shard_redeliveries(spark: SparkSession, landed: str, versions_path: st
     """
     latest = latest_redeliveries(redelivered)
     incoming = latest.groupBy("shard").agg(F.max("exported_at").alias("exported_at"))
-    if _exists(spark, versions_path):
+    if table_exists(spark, versions_path):
         applied = current_versions(spark, versions_path).withColumnRenamed("exported_at", "_cur")
         incoming = incoming.join(applied, "shard", "left").where(
             F.col("_cur").isNull() | (F.col("exported_at") > F.col("_cur"))
         ).select("shard", "exported_at")
-    newer = broadcast_if_small(incoming).cache()
+    newer = broadcast_if_small(incoming.checkpoint())  # the log changes below
     if newer.count() > 0:
         rows = latest.join(newer, ["shard", "exported_at"]).select(*EVENT_COLUMNS)
         _write_by_shard(rows, landed)
         _log_versions(newer, versions_path)
     return newer
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False

@@ -8,23 +8,23 @@ it when asked, and each ``read_*`` function gives the maintained result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import config
-from eventlens.functions import event_time, has_params
+from eventlens.functions import event_date, event_time, has_params
 from eventlens.operators.common import with_session_fields
 from eventlens.operators.funnel import funnel_report, stage_table
 from eventlens.operators.sessionize import sessionize_by_inactivity
 from eventlens.plans.reports import session_metrics_by_period
 from eventlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from eventlens.session import table_exists
 from eventlens.sources.landing import LANDED, with_landing_status
 
-# Rows may arrive this long after rows of later dates and still count.
-LATENESS = "4 days"
-
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -71,53 +71,42 @@ def read_landed_stream(spark: SparkSession, base: str, status: str = LANDED) ->
     return table.select(*EVENT_COLUMNS) if status == LANDED else table.drop("status")
 
 
-def _stage_by_batch(path: str):
-    """A ``foreachBatch`` sink writing each batch to ``path/batch_id=N``, replacing it on replay."""
+def _stage_sums(path: str, summed: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` sink writing each batch's own sums to ``path/batch_id=N``, replacing them on replay.
+
+    Sums of batches add up in any order, so rows may arrive as late as they like.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        target = summed(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        target.parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
-def _latest_per_key(staged: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode output staged by batch: each key's row from its newest batch."""
-    values = [c for c in staged.columns if c not in keys and c != "batch_id"]
-    newest = staged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run_sessions_daily(
     stream: DataFrame, base: str, available_now: bool = True, processing_time: str | None = None, wait: bool = True
 ) -> list[StreamingQuery]:
-    """Maintain (date, session id, user) session-day groups with a stateful streaming aggregation.
+    """Stage, per batch, the sums of each (date, session id, user) session-day group."""
+
+    def groups(df: DataFrame) -> DataFrame:
+        ev = with_session_fields(df).where(F.col("sid").isNotNull())
+        return ev.groupBy(event_date("event_date").alias("date"), F.col("sid").alias("session_id"), "user_pseudo_id").agg(
+            F.sum("ms").alias("session_eng_ms"),
+            F.count_if(F.col("event_name") == config.MODULE_COMPLETE).alias("cme_completions"),
+            F.count_if(F.col("event_name") == config.MODULE_START).alias("cme_starts"),
+            F.count_if(F.col("event_name") == config.PDF_DOWNLOAD).alias("pdf_downloads"),
+        )
 
-    The event date is the watermarked column, so a group's state is kept
-    until rows more than ``LATENESS`` (plus a day) newer have been seen and
-    then dropped. Update-mode output is staged per batch.
-    """
-    ev = with_session_fields(stream).where(F.col("sid").isNotNull())
-    ev = ev.withColumn("day", F.to_timestamp("event_date", "yyyyMMdd")).withWatermark("day", "5 days")
-    groups = ev.groupBy("day", F.col("sid").alias("session_id"), "user_pseudo_id").agg(
-        F.sum("ms").alias("session_eng_ms"),
-        F.count_if(F.col("event_name") == config.MODULE_COMPLETE).alias("cme_completions"),
-        F.count_if(F.col("event_name") == config.MODULE_START).alias("cme_starts"),
-        F.count_if(F.col("event_name") == config.PDF_DOWNLOAD).alias("pdf_downloads"),
-    )
-    q = _start(
-        groups.writeStream.outputMode("update").foreachBatch(_stage_by_batch(f"{base}/groups")),
-        f"{base}/_checkpoints/groups",
-        available_now,
-        processing_time,
-    )
-    return _finish([q], wait)
+    sink = stream.writeStream.foreachBatch(_stage_sums(f"{base}/groups", groups))
+    return _finish([_start(sink, f"{base}/_checkpoints/groups", available_now, processing_time)], wait)
 
 
 def read_sessions_daily(spark: SparkSession, base: str) -> DataFrame:
-    """The daily session report from the maintained session-day groups."""
-    staged = spark.read.parquet(f"{base}/groups")
-    groups = _latest_per_key(staged, ["day", "session_id", "user_pseudo_id"]).withColumn("date", F.to_date("day"))
-    return session_metrics_by_period(groups.drop("day"), "date").orderBy("date")
+    """The daily session report from the sums of all batches."""
+    keys, sums = ["date", "session_id", "user_pseudo_id"], ["session_eng_ms", "cme_completions", "cme_starts", "pdf_downloads"]
+    groups = spark.read.parquet(f"{base}/groups").groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
+    return session_metrics_by_period(groups, "date").orderBy("date")
 
 
 def run_event_funnel(
@@ -140,9 +129,9 @@ def run_event_funnel(
 def read_event_funnel(spark: SparkSession, base: str) -> DataFrame:
     """The three-stage CME funnel over everything staged so far."""
     stages = stage_table(spark)
-    try:
+    if table_exists(spark, f"{base}/reached"):
         staged = spark.read.parquet(f"{base}/reached").drop("batch_id")
-    except Exception:
+    else:
         staged = spark.createDataFrame([], "stage_order int, user_pseudo_id string, sid bigint")
     reached = staged.distinct().withColumn("funnel_name", F.lit("cme"))
     return funnel_report(reached, stages).drop("funnel_name").orderBy("stage_order")
@@ -151,25 +140,20 @@ def read_event_funnel(spark: SparkSession, base: str) -> DataFrame:
 def run_hourly_event_counts(
     stream: DataFrame, base: str, available_now: bool = True, processing_time: str | None = None, wait: bool = True
 ) -> list[StreamingQuery]:
-    """Maintain per (UTC hour, event name, cookie) row counts with an event-time watermark."""
-    ev = stream.withColumn("t", event_time("event_timestamp")).withWatermark("t", f"{LATENESS} 1 hour")
-    counts = ev.groupBy(F.window("t", "1 hour").alias("w"), "event_name", "user_pseudo_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    counts = counts.select(F.col("w.start").alias("window_start"), "event_name", "user_pseudo_id", "n")
-    q = _start(
-        counts.writeStream.outputMode("update").foreachBatch(_stage_by_batch(f"{base}/counts")),
-        f"{base}/_checkpoints/counts",
-        available_now,
-        processing_time,
-    )
-    return _finish([q], wait)
+    """Stage, per batch, the row counts of each (UTC hour, event name, cookie)."""
+
+    def counts(df: DataFrame) -> DataFrame:
+        hour = F.window(event_time("event_timestamp"), "1 hour")["start"].alias("window_start")
+        return df.groupBy(hour, "event_name", "user_pseudo_id").agg(F.count(F.lit(1)).alias("n"))
+
+    sink = stream.writeStream.foreachBatch(_stage_sums(f"{base}/counts", counts))
+    return _finish([_start(sink, f"{base}/_checkpoints/counts", available_now, processing_time)], wait)
 
 
 def read_hourly_event_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Events and distinct cookies per (hour, event name)."""
-    latest = _latest_per_key(spark.read.parquet(f"{base}/counts"), ["window_start", "event_name", "user_pseudo_id"])
-    return latest.groupBy("window_start", "event_name").agg(
+    """Events and distinct cookies per (hour, event name), from the counts of all batches."""
+    counted = spark.read.parquet(f"{base}/counts").groupBy("window_start", "event_name", "user_pseudo_id").agg(F.sum("n").alias("n"))
+    return counted.groupBy("window_start", "event_name").agg(
         F.sum("n").cast("long").alias("events"), F.count("user_pseudo_id").alias("users")
     )
 
@@ -186,11 +170,9 @@ VERSIONS_SCHEMA = "bucket int, batch int"
 
 def _current_versions(spark: SparkSession, base: str, before: int | None = None) -> DataFrame:
     """Per cookie bucket, the batch whose session version is current (optionally: the latest before ``before``)."""
-    try:
-        log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{base}/versions")
-        log.schema
-    except Exception:
+    if not table_exists(spark, f"{base}/versions"):
         return spark.createDataFrame([], VERSIONS_SCHEMA)
+    log = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{base}/versions")
     if before is not None:
         log = log.where(F.col("batch") < before)
     return log.groupBy("bucket").agg(F.max("batch").alias("batch"))
@@ -198,11 +180,9 @@ def _current_versions(spark: SparkSession, base: str, before: int | None = None)
 
 def _read_sessions(spark: SparkSession, base: str, versions: DataFrame) -> DataFrame:
     """Sessions of the given (bucket, batch) versions."""
-    try:
-        table = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{base}/sessions")
-        table.schema
-    except Exception:
+    if not table_exists(spark, f"{base}/sessions"):
         return spark.createDataFrame([], SESSIONS_SCHEMA)
+    table = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{base}/sessions")
     # one row per bucket: at most SESSION_BUCKETS rows
     return table.join(F.broadcast(versions), ["bucket", "batch"])
 

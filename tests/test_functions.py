@@ -120,5 +120,5 @@ def test_scale_conf_sizes_partitions():
     small = scale_conf(10 * 1024 * 1024)
     assert small["spark.sql.shuffle.partitions"] == "1"
     big = scale_conf(100 * 1024**4)
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     assert int(big["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 * 1024

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens import jobs
 from eventlens.plans import incremental, reports
+from eventlens.sources import landing
 from tests.helpers import spark_rows
 
 
@@ -36,9 +37,10 @@ def test_page_catalog_resume_and_remerge(spark, sf01):
     work = tempfile.mkdtemp(prefix="cat-", dir="/tmp")
     cat = incremental.PageCatalog(spark, work)
     cat.run(ev, stop_after=4)
-    cat.run(ev, per_batch=5)
+    cat.run(ev)
     before = _sorted(cat.read())
     assert cat.run(ev) == 0
+    cat.merge_shards(ev, ["20201120", "20201031"])  # the last one, and one in the middle
     assert _sorted(cat.read()) == before
     one_pass = incremental.PageCatalog(spark, tempfile.mkdtemp(prefix="cat1-", dir="/tmp"))
     shards = sorted(r[0] for r in ev.select("shard").distinct().collect())
@@ -48,6 +50,32 @@ def test_page_catalog_resume_and_remerge(spark, sf01):
     assert sum(r["views"] for r in cat.read().collect()) <= views
 
 
+def test_refreshed_date_without_rows_leaves_the_report(spark, sf01):
+    ev = _events(spark, sf01)
+    report = incremental.StoredDailyReport(spark, tempfile.mkdtemp(prefix="daily-", dir="/tmp") + "/report")
+    report.refresh(ev, None, None)
+    left = ev.where("event_date <> '20201105'")
+    dates = spark.sql("SELECT date'2020-11-05' AS date UNION ALL SELECT date'2020-11-06'")
+    report.refresh_dates(left, dates, None, None)
+    assert _sorted(report.read()) == _sorted(reports.sessions_daily(left, None, None))
+
+
+def test_no_events_give_empty_tables(spark, sf01):
+    none = jobs.events(spark, sf01).where("false")
+    work = tempfile.mkdtemp(prefix="none-", dir="/tmp")
+    daily, pages = incremental.IncrementalDailyReport(spark, f"{work}/a"), incremental.PageCatalog(spark, f"{work}/b")
+    assert daily.run(none) == pages.run(none) == 0
+    assert daily.read().count() == pages.read().count() == 0
+    landing.land_event_shards(none, f"{work}/c")
+    assert landing.read_landed(spark, landing.landed_path(f"{work}/c")).count() == 0
+
+
+def test_state_folder_follows_the_path_as_given(spark, monkeypatch):
+    before = jobs._state_dir(spark, "job", "s3a://bucket/export/")
+    monkeypatch.chdir("/tmp")
+    assert jobs._state_dir(spark, "job", "s3a://bucket/export") == before
+
+
 def test_publish_replaces_and_registers_views(spark, sf01):
     out = jobs.publish_reports(spark, sf01)
     rows = dict((r["report"], r["rows"]) for r in out.collect())

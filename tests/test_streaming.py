@@ -29,17 +29,17 @@ def _run(runs, spark, src, base):
         run(read_event_stream(spark, src, max_files_per_trigger=1, recursive=True), base)
 
 
-def test_watermarked_streams_count_late_rows_across_restarts(spark, sf01):
-    # Shards arrive in order; each carries rows dated up to three days before it.
+def test_summed_streams_any_arrival_order_across_restarts(spark, sf01):
+    # The latest shards arrive first, the earliest ones after a restart.
     ev = jobs.events(spark, sf01)
     src = tempfile.mkdtemp(prefix="arrive-", dir="/tmp")
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     runs = (pipelines.run_sessions_daily, pipelines.run_hourly_event_counts)
-    _deliver(ev, src, 0)
-    _deliver(ev, src, 1)
-    _run(runs, spark, src, base)
-    _deliver(ev, src, 2)
     _deliver(ev, src, 3)
+    _deliver(ev, src, 2)
+    _run(runs, spark, src, base)
+    _deliver(ev, src, 1)
+    _deliver(ev, src, 0)
     _run(runs, spark, src, base)
     _run(runs, spark, src, base)
     assert _sorted(pipelines.read_sessions_daily(spark, base)) == _sorted(reports.sessions_daily(ev, None, None))
