@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions import event_param, event_time, page_path
+from eventlens.functions import event_date, event_param, event_time, page_path
 from eventlens.plans.reports import session_metrics_by_period
 from eventlens.session import table_exists
 from eventlens.sources.events import shard_range
@@ -74,7 +74,6 @@ def pending_shards(spark: SparkSession, progress_path: str, events: DataFrame, s
 def session_day_rollup_with_shard(events: DataFrame) -> DataFrame:
     """Session-day partials per delivering shard (the grain stored for incremental refresh)."""
     from eventlens.operators.common import with_session_fields
-    from eventlens.functions import event_date
     from eventlens import config
 
     ev = with_session_fields(events).where(F.col("sid").isNotNull())
@@ -118,9 +117,13 @@ class IncrementalDailyReport:
             .partitionBy("date", "shard")
             .parquet(self.partials)
         )
-        partials = self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.partials)
-        touched = partials.where(F.col("shard").between(first, last)).select("date").distinct()
-        stored = partials.join(F.broadcast(touched), "date")  # one row per calendar date touched
+        # only the folders of the few dates that these shards have rows of are listed and read
+        touched = part.select("date").distinct().collect()
+        if not touched:
+            record_shards(self.spark, self.progress, shards)
+            return
+        folders = [f"{self.partials}/date={r['date'] or '__HIVE_DEFAULT_PARTITION__'}" for r in touched]
+        stored = self.spark.read.schema(PARTIALS_SCHEMA).option("basePath", self.partials).parquet(*folders)
         groups = stored.groupBy("date", "session_id", "user_pseudo_id").agg(
             F.sum("session_eng_ms").alias("session_eng_ms"),
             F.sum("cme_completions").alias("cme_completions"),
@@ -283,7 +286,6 @@ class StoredDailyReport:
 
 def shard_dates(events: DataFrame, shards: DataFrame) -> DataFrame:
     """Distinct event dates (as dates) of the rows in the given shards."""
-    from eventlens.functions import event_date
 
     # One row per shard (a delivered day): bounded by the number of days.
     return events.join(F.broadcast(shards.select("shard").distinct()), "shard", "left_semi").select(
