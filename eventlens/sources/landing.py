@@ -10,6 +10,7 @@ large shard over several writers and merge small ones.
 from __future__ import annotations
 
 import time
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,16 +65,30 @@ def with_landing_status(events: DataFrame) -> DataFrame:
     return checked.withColumn("status", status)
 
 
+def _outdated_partitions(checked: DataFrame, table: str) -> list[str]:
+    """Folders of a landing table whose shard is delivered again, but now without any row of that status."""
+    spark = checked.sparkSession
+    if not table_exists(spark, table):
+        return []
+    delivered = checked.groupBy(F.col("shard").alias("delivered")).agg(F.collect_set("status").alias("statuses"))
+    folder = F.regexp_extract("_metadata.file_path", "(status=[^/]*/shard=[^/]*)/[^/]*$", 1).alias("folder")
+    stored = spark.read.schema("status string, shard string").parquet(table).select("status", "shard", folder).distinct()
+    outdated = stored.join(delivered, F.col("shard").eqNullSafe(F.col("delivered")))
+    outdated = outdated.where(~F.array_contains("statuses", F.col("status")))
+    return [f"{table}/{unquote(r['folder'])}" for r in outdated.select("folder").collect()]
+
+
 def land_event_shards(events: DataFrame, table: str, versions_path: str | None = None) -> None:
     """Land an export in one pass: good rows under ``status=landed``, bad rows with reasons under ``status=quarantine``.
 
     Both sides are partitioned by shard and written by the same job, so the
     export is read once. Every good row is kept once per occurrence, all
-    columns unchanged; a rerun replaces the (status, shard) partitions it
-    writes. With ``versions_path``, the landed shards are logged as first
+    columns unchanged. Landing a shard again replaces all its rows, quarantined
+    ones too, and leaves other shards as they are. With ``versions_path``, the landed shards are logged as first
     deliveries, so later re-exports of them apply again.
     """
     checked = with_landing_status(events)
+    outdated = _outdated_partitions(checked, table)
     (
         checked.hint("rebalance", "status", "shard")
         .write.option("partitionOverwriteMode", "dynamic")
@@ -81,6 +96,9 @@ def land_event_shards(events: DataFrame, table: str, versions_path: str | None =
         .partitionBy("status", "shard")
         .parquet(table)
     )
+    nothing = checked.drop("status", "shard").limit(0)
+    for folder in outdated:
+        nothing.write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
     if versions_path is not None:
         landed = read_landed(events.sparkSession, landed_path(table))
         shards = landed.select("shard").distinct().withColumn("exported_at", F.lit(None).cast("timestamp"))

@@ -36,6 +36,20 @@ def test_land_quarantines_bad_rows_and_rerun_replaces(spark):
     assert reasons == [("invalid_event_date",), ("invalid_shard",), ("no_timestamp",)]
 
 
+def test_landing_a_repaired_shard_clears_its_quarantine(spark):
+    # Made-up rows: one shard is repaired, one turns bad, one isn't delivered again.
+    good = {shard: _row(shard, shard, 1604210400000000) for shard in ("20201101", "20201102", "20201103")}
+    bad = {shard: _row(shard, shard, None) for shard in good}
+    table = tempfile.mkdtemp(prefix="repair-", dir="/tmp") + "/table"
+    landing.land_event_shards(spark.createDataFrame([bad["20201101"], good["20201102"], bad["20201103"]], EVENT_SCHEMA), table)
+    for _ in range(2):
+        landing.land_event_shards(spark.createDataFrame([good["20201101"], bad["20201102"]], EVENT_SCHEMA), table)
+        landed = landing.read_landed(spark, landing.landed_path(table))
+        quarantined = spark.read.schema(EVENT_SCHEMA).parquet(landing.quarantine_path(table))
+        assert [r["shard"] for r in landed.collect()] == ["20201101"]
+        assert sorted(r["shard"] for r in quarantined.collect()) == ["20201102", "20201103"]
+
+
 def _red(shard, exported, ts, n=1):
     base = _row(shard, shard, ts)
     return [base + (exported,) for _ in range(n)]
