@@ -92,64 +92,78 @@ def session_features(
 ) -> DataFrame:
     """Per (user, session id): behaviour in the session's first minutes, context, and whether it completed.
 
-    Completion events are never features. The session start is joined back
-    to the session's rows (an equi-join on the session key), so no session's
-    rows are gathered into one task.
+    Only clock minutes before the one of the first completion count, so no
+    feature sees the outcome. ``completed_early`` marks sessions that completed
+    within the first minutes. Events are summed by minute before they are
+    shuffled, so a session is as many rows as it has minutes.
     """
     ev = with_page_path(with_session_fields(shard_range(events, start, end))).where(
         F.col("user_pseudo_id").isNotNull() & F.col("sid").isNotNull()
     )
     keys = ["user_pseudo_id", "sid"]
-    sessions = ev.groupBy(*keys).agg(
-        F.min("event_timestamp").alias("t0"),
-        F.bool_or(F.col("event_name") == config.MODULE_COMPLETE).cast("int").alias("label"),
-        # Context of the session's first row; the struct order breaks ties on time deterministically.
-        F.min(
-            F.struct(
-                "event_timestamp",
-                "platform",
-                F.col("device.category").alias("device_category"),
-                channel_group(F.col("traffic_source.source"), F.col("traffic_source.medium")).alias("channel_group"),
-            )
-        ).alias("ctx"),
-        F.max((event_param("ga_session_number") == 1).cast("int")).alias("is_new"),
-        F.max(F.col("user_id").isNotNull().cast("int")).alias("signed_in"),
-    )
-    early = ev.join(sessions.select(*keys, "t0"), keys).where(
-        (F.col("event_timestamp") <= F.col("t0") + F.lit(early_minutes * 60_000_000))
-        & (F.col("event_name") != config.MODULE_COMPLETE)
-    )
+    context = {
+        "platform": F.col("platform"),
+        "device_category": F.col("device.category"),
+        "channel_group": channel_group(F.col("traffic_source.source"), F.col("traffic_source.medium")),
+    }
 
     def n(name):
         return F.count_if(F.col("event_name") == name)
 
-    feats = early.groupBy(*keys).agg(
+    minutes = ev.groupBy(
+        *keys,
+        F.floor(F.col("event_timestamp") / 60_000_000).alias("minute"),
+        *[c.alias(name) for name, c in context.items()],
+    ).agg(
+        F.min("event_timestamp").alias("t0"),
+        n(config.MODULE_COMPLETE).alias("completions"),
         F.count(F.lit(1)).alias("early_events"),
         n(config.PAGE_VIEW).alias("early_page_views"),
         n(config.SCROLL).alias("early_scrolls"),
         n(config.MODULE_START).alias("early_module_starts"),
         n(config.PDF_DOWNLOAD).alias("early_pdf_downloads"),
         F.count_if((F.col("event_name") == config.PAGE_VIEW) & F.col("page_path").contains("/cme/")).alias("early_cme_views"),
-        (F.coalesce(F.sum("ms"), F.lit(0)) / 1000.0).alias("early_engagement_sec"),
+        (F.sum("ms") / 1000.0).alias("early_engagement_sec"),
+        F.max((event_param("ga_session_number") == 1).cast("int")).alias("is_new"),
+        F.max(F.col("user_id").isNotNull().cast("int")).alias("signed_in"),
+    )
+    session = Window.partitionBy(*keys)
+    minutes = minutes.withColumns(
+        {
+            "cut": F.min("minute").over(session) + early_minutes,
+            "completed": F.min(F.when(F.col("completions") > 0, F.col("minute"))).over(session),
+        }
+    )
+    early = F.col("minute") < F.least("cut", "completed")  # least skips NULL
+
+    def of_early(name, how=F.sum):
+        return F.coalesce(how(F.when(early, F.col(name))), F.lit(0)).cast("double").alias(name)
+
+    flags = ("is_new", "signed_in")
+    sessions = minutes.groupBy(*keys).agg(
+        # Context of the session's first row; the struct order breaks ties on time deterministically.
+        F.min(F.struct("t0", *context)).alias("first"),
+        *[of_early(c, F.max if c in flags else F.sum) for c in NUMERIC if c != "start_hour"],
+        F.max(F.col("completed").isNotNull().cast("int")).alias("label"),
+        F.coalesce(F.max(F.col("completed") < F.col("cut")), F.lit(False)).alias("completed_early"),
     )
-    out = sessions.join(feats, keys, "left").select(
+    return sessions.select(
         "user_pseudo_id",
         F.col("sid").alias("session_id"),
-        F.coalesce(F.col("ctx.platform"), F.lit("unknown")).alias("platform"),
-        F.coalesce(F.col("ctx.device_category"), F.lit("unknown")).alias("device_category"),
-        F.col("ctx.channel_group").alias("channel_group"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC if c not in ("is_new", "signed_in", "start_hour")],
-        F.col("is_new").cast("double").alias("is_new"),
-        F.col("signed_in").cast("double").alias("signed_in"),
-        local_hour("t0").cast("double").alias("start_hour"),
+        F.coalesce("first.platform", F.lit("unknown")).alias("platform"),
+        F.coalesce("first.device_category", F.lit("unknown")).alias("device_category"),
+        "first.channel_group",
+        *[c for c in NUMERIC if c != "start_hour"],
+        local_hour("first.t0").cast("double").alias("start_hour"),
         "label",
+        "completed_early",
     )
-    return out
 
 
 def _split(df: DataFrame, holdout_pct: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("user_pseudo_id", "session_id"), F.lit(100))
-    return df.withColumn("split", F.when(bucket < holdout_pct, "holdout").otherwise("train"))
+    bucket = F.pmod(F.xxhash64("user_pseudo_id"), F.lit(100))
+    side = F.when(bucket < holdout_pct, "holdout").otherwise("train")
+    return df.withColumn("split", F.when(F.col("completed_early"), "completed").otherwise(side))
 
 
 def completion_propensity(
@@ -158,8 +172,10 @@ def completion_propensity(
     """Score every user session by its probability of completing a CME module.
 
     A logistic regression on early-session behaviour and context is fitted on
-    a hash-chosen training share of sessions; every session is scored, with
+    the sessions of a hash-chosen share of users; every session is scored, with
     its split, so held-out accuracy can be measured on the ``holdout`` rows.
+    Sessions that completed before the early minutes were over have nothing
+    left to predict: their split is ``completed``, and they train nothing.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression

@@ -32,6 +32,27 @@ def test_propensity_beats_chance_on_held_out_sessions(spark, sf01):
     assert auc > 0.75
 
 
+def test_propensity_features_see_nothing_after_the_cut(spark):
+    # Made-up sessions: one completes after 30 minutes, one after 3.
+    def event(user, minute, name="page_view", signed_in=None):
+        view = _view(user, "https://h/cme/a", 1604210400000000 + minute * 60_000_000)
+        return (view[0], name, *view[2:4], signed_in, *view[5:])
+
+    early = [event("late", 0), event("late", 9, "scroll"), event("soon", 0), event("soon", 2, "add_to_cart")]
+    done = [event("late", 30, "purchase"), event("soon", 3, "purchase")]
+    after = [event("late", 10, "add_to_cart", "hcp-1"), event("late", 31), event("soon", 4, "scroll", "hcp-2")]
+
+    def features(rows):
+        found = modeling.session_features(spark.createDataFrame(rows, EVENT_SCHEMA))
+        return {r["user_pseudo_id"]: r.asDict() for r in found.collect()}
+
+    got = features(early + done)
+    assert features(early + done + after) == got
+    assert [got["c-late"][c] for c in ("early_events", "early_scrolls", "label", "completed_early")] == [2, 1, 1, False]
+    assert [got["c-soon"][c] for c in ("early_events", "early_module_starts", "label", "completed_early")] == [2, 1, 1, True]
+    assert features(early)["c-late"]["label"] == 0
+
+
 def _view(uid, page, ts):
     params = [
         {"key": "ga_session_id", "value": {"string_value": None, "int_value": 1, "float_value": None, "double_value": None}},
