@@ -319,8 +319,9 @@ def suspected_bots(spark: SparkSession, root: str, start: str = START, end: str
 def sessions_daily_without_bots(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Daily session report with suspected automated cookies removed."""
     ev = events(spark, root)
-    cleaned = bots.without_cookies(ev, bots.suspected_bots(ev, start, end))
-    return reports.sessions_daily(cleaned, start, end)
+    # cookies are removed from the session sums, which are far fewer rows than events
+    groups = bots.without_cookies(rollups.session_day_rollup(ev, start, end), bots.suspected_bots(ev, start, end))
+    return reports.session_metrics_by_period(groups, "date").orderBy("date")
 
 
 def dedupe_events(spark: SparkSession, root: str) -> DataFrame:

@@ -29,11 +29,11 @@ def suspected_bots(
     return per.where((F.col("page_views") >= min_page_views) & (F.col("eng_ms_per_view") < max_eng_ms_per_view))
 
 
-def without_cookies(events: DataFrame, cookies: DataFrame) -> DataFrame:
-    """Events minus the rows of the given cookies; rows without a cookie stay.
+def without_cookies(rows: DataFrame, cookies: DataFrame) -> DataFrame:
+    """Events, or sums of them by cookie, minus the rows of the given cookies; rows without a cookie stay.
 
     An anti join: the flagged set is left to the planner, which broadcasts it
     when adaptive execution measures it small.
     """
     flagged = cookies.select("user_pseudo_id").distinct()
-    return events.join(flagged, "user_pseudo_id", "left_anti").select(*events.columns)
+    return rows.join(flagged, "user_pseudo_id", "left_anti").select(*rows.columns)
