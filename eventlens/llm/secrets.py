@@ -3,9 +3,11 @@
 The values of credentials found by pattern train one probabilistic automaton
 for each kind, and other long tokens train one for ordinary text: a prefix tree
 of the values, whose states are merged where their continuations are
-statistically alike. A token that no pattern matches is a secret too if some
-credential format explains it far better than ordinary text does, by more than
-for any ordinary token that was held back from training.
+statistically alike. Ordinary tokens stand apart from all pattern matches and
+are no credential's value elsewhere. A token that no pattern matches is a secret
+too if some credential format explains it far better than ordinary text does, by
+a margin that few of the ordinary tokens held back from training reach. Some of
+those may be keys that no pattern finds, so the margin isn't above them all.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ ASSIGN = rf"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({V
 KINDS = {"assign": (ASSIGN, 2, 6), "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
 LEARNT = "format"  # kind of the spans that only the automata find
 CANDIDATE_CHARS = 16  # shorter tokens say too little about their format
+FALSE_POSITIVES = 0.01  # share of distinct ordinary tokens that may pass for secrets
 
 _PATTERNS = {kind: re.compile(p, re.ASCII | re.IGNORECASE * (kind == "assign")) for kind, (p, _, _) in KINDS.items()}
 _CANDIDATE = re.compile(f"{VALUE}{{{CANDIDATE_CHARS},}}", re.ASCII)
@@ -136,25 +139,35 @@ class Formats:
     """Automata of credential formats and of ordinary tokens, and how far their log likelihoods must differ."""
 
     credentials: list[Automaton]
-    ordinary: Automaton
+    ordinary: list[Automaton]
     margin: float
 
     def excess(self, value: str) -> float:
         """How much better the best credential format explains a value than ordinary text does."""
-        return max((a.log_likelihood(value) for a in self.credentials), default=-math.inf) - self.ordinary.log_likelihood(value)
+        best, plain = (max((a.log_likelihood(value) for a in x), default=-math.inf) for x in (self.credentials, self.ordinary))
+        return best - plain
 
 
 def fit_formats(credentials: dict[str, list[str]], ordinary: list[str], least_margin: float = 8.0) -> Formats:
     """Learn formats from values by kind; every fourth ordinary token is held back to set the margin.
 
-    Ordinary tokens count in capitals too, as any text can be in capitals.
+    At most FALSE_POSITIVES of those held back exceed the margin, so none of fewer
+    than a hundred. Ordinary tokens count in capitals too, as any text can be in
+    capitals. Numbers have an automaton of their own, or they would look like codes.
     """
-    ordinary = [w for v in ordinary for w in dict.fromkeys((v, v.upper()))]
+    def with_capitals(tokens: list[str]) -> list[str]:
+        return [w for v in tokens for w in dict.fromkeys((v, v.upper()))]
+
     automata = [Automaton(values) for _, values in sorted(credentials.items()) if values]
-    known = Automaton([v for i, v in enumerate(ordinary) if i % 4])
+    if not automata:
+        return Formats([], [Automaton([])], math.inf)
+    training = with_capitals([v for i, v in enumerate(ordinary) if i % 4])
+    numbers = [v for v in training if v.isdigit()]
+    known = [Automaton([v for v in training if not v.isdigit()]), *([Automaton(numbers)] if numbers else [])]
     formats = Formats(automata, known, 0.0)
-    margin = max([least_margin, *(formats.excess(v) + 1 for v in ordinary[::4])]) if automata else math.inf
-    return Formats(automata, known, margin)
+    held_back = sorted(map(formats.excess, with_capitals(ordinary[::4])), reverse=True)
+    reached = held_back[int(FALSE_POSITIVES * len(held_back))] if held_back else -math.inf
+    return Formats(automata, known, max(least_margin, reached))
 
 
 def learn_formats(documents: DataFrame, max_values: int = 1000) -> Formats:
@@ -162,9 +175,10 @@ def learn_formats(documents: DataFrame, max_values: int = 1000) -> Formats:
 
     Those whose values have the lowest hash are taken, so a rerun takes the
     same ones. Equal values count once. Without credentials, nothing is learnt.
+    Ordinary tokens touch no pattern match, and no credential has their value.
     """
-    def values(kind: str, pattern: str, group: int, wanted: Callable[[Column], Column]) -> Column:
-        found = F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda v: wanted(v))
+    def values(kind: str, text: Column, pattern: str, group: int, wanted: Callable[[Column], Column]) -> Column:
+        found = F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda v: wanted(v))
         return F.transform(found, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("value")))
 
     def at_least(least: int) -> Callable[[Column], Column]:
@@ -172,16 +186,22 @@ def learn_formats(documents: DataFrame, max_values: int = 1000) -> Formats:
 
     by_pattern = {kind: ("(?i)" * (kind == "assign") + p, group, at_least(n)) for kind, (p, group, n) in KINDS.items()}
     credential = rf"(?i:{ASSIGN})|AKIA[A-Z0-9]{{16}}|(?=[0-9]*[a-f])[0-9a-f]{{16}}"
-    tokens = f"{VALUE}{{{CANDIDATE_CHARS},}}", 0, lambda v: ~v.rlike(credential)
-    every = [values(kind, *how) for kind, how in {**by_pattern, "ordinary": tokens}.items()]
+    # a match becomes a mark that tokens may contain, so that what touches it is told apart
+    marked = F.regexp_replace("text", rf"(?i:{ASSIGN})|AKIA[A-Z0-9]{{16,}}|[0-9a-f]{{24,}}", "\0")
+    tokens = rf"[\x00{VALUE[1:]}{{{CANDIDATE_CHARS},}}", 0, lambda v: ~v.contains("\0") & ~v.rlike(credential)
+    every = [values(kind, F.col("text"), *how) for kind, how in by_pattern.items()] + [values("ordinary", marked, *tokens)]
     labelled = documents.select(F.explode(F.concat(*every)).alias("v")).select("v.*").distinct()
     labelled = stored(labelled.withColumn("hash", F.xxhash64("value")), "credential-values")
 
-    def sample(kind: str, n: int) -> list[str]:
-        rows = labelled.where(F.col("kind") == kind).orderBy("hash", "value").limit(n).collect()
-        return [r["value"] for r in rows]
+    def sample(rows: DataFrame, n: int) -> list[str]:
+        return [r["value"] for r in rows.orderBy("hash", "value").limit(n).collect()]
 
-    return fit_formats({k: sample(k, max_values) for k in KINDS}, sample("ordinary", 4 * max_values))
+    bare = F.btrim("value", F.lit(".=_-")).alias("bare")  # a full stop after a value isn't part of it
+    is_ordinary = F.col("kind") == "ordinary"
+    known = labelled.where(~is_ordinary).select(bare).distinct()
+    ordinary = labelled.where(is_ordinary).withColumn("bare", bare).join(known, "bare", "left_anti")
+    credentials = {k: sample(labelled.where(F.col("kind") == k), max_values) for k in KINDS}
+    return fit_formats(credentials, sample(ordinary, 4 * max_values))
 
 
 def all_spans(text: str, formats: Formats) -> list[Span]:

@@ -46,3 +46,18 @@ def test_documents_with_and_without_secrets(spark):
         assert r["clean"] is None if r["text"] is None else HEX not in r["clean"] and "password" not in r["clean"]
     assert got[-1]["clean"] == "é🙂 [secret] and [secret]"
     assert docs.limit(0).select(secrets.secrets(F.col("text"), secrets.learn_formats(docs.limit(0)))).count() == 0
+
+
+def test_bare_keys_of_a_quoted_format_are_found(spark):
+    rng = random.Random(5)
+    make = lambda: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789") for _ in range(32))
+    word = lambda: "".join(rng.choice(["ther", "ing", "ation", "ed", "en"]) for _ in range(7))
+    quoted = [f'{word()} {rng.choice(["password: ", "api_key="])}"{make()}" {word()}' for _ in range(300)]
+    known = quoted[0].split('"')[1]
+    bare = [make() for _ in range(5)]
+    texts = quoted + [f"{word()} {word()} {4 * 10**15 + rng.randrange(10**15)}" for _ in range(600)]
+    texts += [f"{word()} and {key} too" for key in [*bare, known]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.withColumn("s", secrets.secrets(F.col("text"), secrets.learn_formats(docs))).orderBy("doc_id").collect()
+    spans = [[r["text"][s["start"] : s["end"]] for s in r["s"] if s["kind"] == secrets.LEARNT] for r in found]
+    assert spans == [[]] * 900 + [[key] for key in [*bare, known]]
