@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from eventlens.llm.licences import fit_notices, licences
+from eventlens.llm.licences import fit_notices, least_probability, licences
 
 
 def test_notices_are_found_and_named(spark):
@@ -19,3 +19,39 @@ def test_notices_are_found_and_named(spark):
     assert [[(n["paragraph"], n["family"]) for n in r["x"]] for r in found] == [want for _, want in cases]
     empty = docs.limit(0)
     assert empty.select(licences(F.col("text"), fit_notices(empty))).count() == 0
+
+
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_wrapped_texts_and_names_without_versions(spark):
+    cases = [
+        ("Released under the GNU General Public License.", [(0, "gpl")]),
+        ("Licensed under the Apache License.\nReleased under the Mozilla Public License.", [(0, "apache"), (1, "mpl")]),
+        (f"{GPL_HEADER}\n\nMIT License\n\n{MIT_GRANT}", [(0, "gpl"), (5, "mit"), (7, "mit")]),
+        (f"Text.\n\n\n{BSD_GRANT}", [(3, "bsd")]),
+        ("The whole of this work has been released under the GNU\nGeneral Public License.\nMIT License", [(0, "gpl"), (2, "mit")]),
+        ("MIT License\nApache License\nGPL-3.0 license", [(0, "mit"), (1, "apache"), (2, "gpl")]),
+        ("Released under the Sleepycat Public License.", [(0, "unknown")]),
+    ]
+    plain = [(i, "The story goes on under the bridge of the town.") for i in range(100, 200)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)] + plain, "doc_id long, text string")
+    model = fit_notices(docs)
+    found = docs.where("doc_id < 100").orderBy("doc_id").select(licences(F.col("text"), model).alias("x")).collect()
+    assert [[(n["paragraph"], n["family"]) for n in r["x"]] for r in found] == [want for _, want in cases]
+
+
+def test_least_probability_parts_right_from_wrong():
+    assert 0.6 < least_probability([(0.3, False), (0.6, False), (0.9, True), (0.95, True)]) < 0.9
+    assert least_probability([(0.5, False), (0.2, True), (0.3, True), (0.9, True)]) < 0.2
