@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band with probability (1 - 0.75**4)**32 < 1e-5
 SAMPLES = 1024  # all are in the sketch; bands have the first ones
 SKETCH_BITS = 4096
-MARGIN = 0.065  # likely pairs may seem less alike by so much, almost five standard deviations
+MARGIN = 0.065  # likely pairs may seem less alike by so much, about 4.3 standard deviations at 0.75
 NEAREST_ROUNDS = 2
 BLOCK_ROWS = 4096  # rows of a bucket that are compared with each other in one task
 
