@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import licences as notices
 from eventlens.llm import near_duplicates as duplicates
-from eventlens.llm import mixing, packing, quality_model
+from eventlens.llm import mixing, packing, quality_model, source_divergence
 from eventlens.llm import rule_ledger as rules
 from eventlens.llm import secrets as formats
 from eventlens.llm import token_counts as counts
@@ -112,3 +112,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     documents = corpus_table(spark, root, "documents").select("doc_id", "text")
     rows = rules.ledger(documents).withColumns({"base_failed": ~rules.passes("base"), "kept": rules.passes("v2")})
     return rows.select("doc_id", *rules.MEASURES, "base_failed", "kept", "failed")
+
+
+def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every source to the others of its language, and the ten terms that set it apart most."""
+    return source_divergence.divergence(corpus_table(spark, root, "documents"))
