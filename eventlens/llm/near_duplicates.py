@@ -3,18 +3,13 @@
 MinHash samples of each set do two jobs. Rows of them are band keys: sets that
 share none are not compared. All of them, folded into a bitmap by parity (an odd
 sketch), tell how alike two sets are from the number of bits that differ, which
-is precise for likely pairs. Pairs that pass both are confirmed on the texts.
-
-Equal sets count as one node. In the first rounds, only the likeliest pair of
-each node is confirmed; that joins most groups of copies, whatever their size.
-The last round confirms every likely pair that is still in different groups, so
-no link between groups is lost, and no pairs within one are made for nothing.
-Hot buckets are compared in blocks.
+is precise for likely pairs. Pairs that pass both are confirmed on the whole
+sets, where that still joins two groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,22 +17,20 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.llm.common import stored
-from eventlens.llm.components import components
+from eventlens.llm.set_links import document_groups
+from eventlens.llm.word_shingles import shingle_sets
 
-SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4  # a pair of similarity 0.75 shares no band with probability (1 - 0.75**4)**32 < 1e-5
 SAMPLES = 1024  # all are in the sketch; bands have the first ones
 SKETCH_BITS = 4096
-MARGIN = 0.065  # likely pairs may seem less alike by so much, about 4.3 standard deviations at 0.75
-NEAREST_ROUNDS = 2
-BLOCK_ROWS = 4096  # rows of a bucket that are compared with each other in one task
+MARGIN = 0.075  # likely pairs may seem less alike by so much, almost five standard deviations at 0.75
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(0, 1 << 31, SAMPLES, dtype=np.uint32) * 2 + 1
 _OFFSETS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
-_WORD_FACTORS = _rng.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * 2 + 1
 
 
 def differing_bits(similarity: float) -> float:
@@ -45,24 +38,6 @@ def differing_bits(similarity: float) -> float:
     return SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - similarity) / SKETCH_BITS))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of a text: runs of five words, or all its words if there are fewer.
-
-    Words are what stands between ASCII white space, with A-Z in lower case.
-    """
-    words = text.encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    n = len(words) - width + 1
-    mixed = np.full(n, width, np.uint64)
-    for k in range(width):
-        mixed += hashes[k : k + n] * _WORD_FACTORS[k]
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed * np.uint64(0x9E3779B97F4A7C15))
-
-
 def samples(shingle_set: np.ndarray) -> np.ndarray:
     """MinHash samples of a set that isn't empty."""
     keys = (shingle_set >> np.uint64(32)).astype(np.uint32)
@@ -84,105 +59,40 @@ def band_keys(minhash: np.ndarray) -> list[int]:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (digest of the set), ``bands`` and ``sketch`` of each text."""
-    schema = "n long, node binary, bands array<bigint>, sketch binary"
-
-    @F.pandas_udf(schema)
-    def sign(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = shingles(text)
-            if len(found):
-                minhash = samples(found)
-                node = xxhash.xxh3_128_digest(found.tobytes())
-                rows.append((len(found), node, band_keys(minhash), odd_sketch(minhash)))
-            else:
-                rows.append((0, None, None, None))
-        return pd.DataFrame(rows, columns=["n", "node", "bands", "sketch"])
-
-    signed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sign(F.coalesce("text", F.lit(""))).alias("s"))
-    return signed.select("doc_id", "text_hash", F.col("s.n").alias("n_shingles"), "s.node", "s.bands", "s.sketch")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are alike."""
-
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        result, last, known = [], None, np.zeros(0, np.uint64)
-        for x, y in zip(left, right):
-            if x != last:
-                last, known = x, shingles(x)
-            other = shingles(y)
-            common = len(np.intersect1d(known, other, assume_unique=True))
-            result.append(100 * common >= percent * (len(known) + len(other) - common))
-        return pd.Series(result, dtype=bool)
-
-    sides = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-    return sides.where(alike("text_a", "text_b")).select("a", "b")
-
-
-def _likely_pairs(members: DataFrame, percent: int, low: float, nearest: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` that share a bucket but no group, and are alike by their sizes and sketches.
-
-    With ``nearest``, only the pair of each node whose sketches differ least.
-    """
-    limit = differing_bits(low)
-
-    def nearest_of(node: np.ndarray, other: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
-        node, other, bits = np.concatenate((node, other)), np.concatenate((other, node)), np.tile(bits, 2)
-        order = np.lexsort((other, bits, node))
-        first = order[np.diff(node[order], prepend=-1) != 0]
-        return node[first], other[first], bits[first]
-
-    def pairs_of(group: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        sketch = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
-        n, label, side, node = (group[c].to_numpy() for c in ("n_shingles", "label", "side", "id"))
-        both = group["low"].iat[0] == group["high"].iat[0]
-        left = np.arange(len(group)) if both else np.flatnonzero(side == group["low"].iat[0])
-        right = left if both else np.flatnonzero(side != group["low"].iat[0])
-        found = []
-        for i in range(0, len(left), 256):
-            a = left[i : i + 256, None]
-            near = (label[a] != label[right]) & (100 * np.minimum(n[a], n[right]) >= percent * np.maximum(n[a], n[right]))
-            if both:
-                near &= node[a] < node[right]
-            x, y = np.nonzero(near)
-            x, y = a[x, 0], right[y]
-            bits = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1).astype(np.int64)
-            close = bits <= limit
-            pairs = node[x[close]], node[y[close]], bits[close]
-            found.append(nearest_of(*pairs) if nearest else pairs)
-        return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        keys = ["key", "low", "high"]
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (digest of the set), ``keys`` (of its bands) and ``sketch`` of each text."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pandas()
-            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-            change = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy().nonzero()[0]
-            rest = rows.iloc[change[-1] :] if len(change) else rows
-            yield from emit(rows, change)
-        if rest is not None and len(rest):
-            yield from emit(rest, np.array([0, len(rest)]))
-
-    def emit(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = [pairs_of(rows.iloc[i:j]) for i, j in zip(starts, starts[1:]) if j - i > 1]
-        if found:
-            columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "bits"])
-
-    blocks = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK_ROWS).cast("int"))
-    sided = blocks.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    dealt = sided.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    columns = ["key", "low", "high", "side", "id", "label", "n_shingles", "sketch"]
-    grouped = dealt.select(*columns).repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    pairs = grouped.mapInArrow(compare, "a long, b long, bits long")
-    if nearest:
-        pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            rows = []
+            for found in shingle_sets(batch.column("text")):
+                minhash = samples(found) if len(found) else None
+                own = (xxhash.xxh3_128_digest(found.tobytes()), band_keys(minhash), odd_sketch(minhash)) if len(found) else (None,) * 3
+                rows.append((len(found), *own))
+            columns = zip((pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()), zip(*rows))
+            signed = [pa.array(values, kind) for kind, values in columns]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *signed], schema.names)
+
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    added = T._parse_datatype_string("n_shingles long, node binary, keys array<bigint>, sketch binary")
+    schema = T.StructType([*texts.drop("text").schema, *added])
+    return texts.mapInArrow(sign, schema)
+
+
+def _alike_sketches(percent: int) -> Callable:
+    """Passes on pairs whose sketches differ in few bits, those with the fewest first."""
+    limit = differing_bits(percent / 100 - MARGIN)
+
+    def of_block(block: pd.DataFrame, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+        sketch = np.frombuffer(b"".join(block["sketch"]), np.uint64).reshape(len(block), -1)
+
+        def likely(one: int, others: np.ndarray) -> np.ndarray:
+            bits = np.bitwise_count(sketch[one] ^ sketch[others]).sum(axis=1, dtype=np.int64)
+            order = np.argsort(bits, kind="stable")
+            return others[order[: np.searchsorted(bits[order], limit, side="right")]]
+
+        return likely
+
+    return of_block
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -194,45 +104,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     rows stay. Rows without ``doc_id`` are linked too, but give a component its
     id only where no other row does: then it is null.
     """
-    signed = stored(signatures(documents), "signatures")
-    unique = signed.where("node is not null").dropDuplicates(["node"])
-    nodes = stored(unique.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-
-    bands = nodes.select("id", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = stored(bands.join(shared, "key"), "shared-buckets")
-
-    # texts of the nodes that share a bucket
-    holders = nodes.join(members.select("id").distinct(), "id").select("id", "doc_id", "text_hash")
-    source = documents.select(F.col("doc_id").alias("text_of"), "text", F.xxhash64("text").alias("hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("text_of")) & (F.col("text_hash") == F.col("hash"))
-    texts = stored(source.join(holders, same).select("id", "text").dropDuplicates(["id"]), "candidate-texts")
-
-    sketched = stored(members.join(nodes.select("id", "n_shingles", "sketch"), "id"), "bucket-sketches")
-    links = groups = None
-    for nearest in (*[True] * NEAREST_ROUNDS, False):
-        labelled = sketched.withColumn("label", F.col("id"))
-        if groups:
-            labelled = sketched.join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
-            split = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-            labelled = labelled.join(split.select("key"), "key")
-        likely = stored(_likely_pairs(labelled, percent, percent / 100 - MARGIN, nearest), "likely-pairs")
-        found = _confirmed(likely, texts, percent)
-        links = stored(links.union(found) if links else found, "links")
-        groups = components(links)
-
-    # the smallest doc_id of each group, and from there of each set
-    smallest = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    grouped = nodes.select("node", "id").join(groups, "id").join(smallest, "node")
-    of_group = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    of_node = grouped.join(of_group, "label").select("node", "component_id")
-    of_node = smallest.join(of_node, "node", "left").select("node", F.coalesce("component_id", "first").alias("component_id"))
-    return signed.join(of_node, "node", "left").select(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    )
+    return document_groups(documents, stored(signatures(documents), "signatures"), percent, _alike_sketches(percent))
 
 
 def without_copies(documents: DataFrame, percent: int = 75) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import licences as notices
 from eventlens.llm import near_duplicates as duplicates
-from eventlens.llm import mixing, packing, quality_model, source_divergence
+from eventlens.llm import jaccard_join, mixing, packing, quality_model, source_divergence
 from eventlens.llm import rule_ledger as rules
 from eventlens.llm import secrets as formats
 from eventlens.llm import token_counts as counts
@@ -117,3 +117,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     """Distance of every source to the others of its language, and the ten terms that set it apart most."""
     return source_divergence.divergence(corpus_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document by exact similarity of word shingles, 80 per cent or more."""
+    return jaccard_join.similar_documents(corpus_table(spark, root, "documents"))
