@@ -1,10 +1,11 @@
 """Exact similarity join of documents on their sets of word shingles, by prefixes under several orders.
 
 If two sets share enough elements, then their first elements under any order of
-all elements have one in common; the first fifth or so, for four fifths. Buckets
-come from an order that has frequent shingles last, so that passages which many
-documents share rarely make a bucket. Sets that meet in one must also share a
-first element under other orders before they are compared as a whole.
+all elements have some in common: a twentieth, among the first quarter or so, for
+four fifths. Buckets come from an order that has frequent shingles last, so that
+passages which many documents share rarely make a bucket. A set that meets others
+in too few of its buckets is alike to none. Sets that do meet must also share
+enough first elements under other orders before they are compared as a whole.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from eventlens.llm.word_shingles import shingle_sets
 
 COUNTERS = 1 << 19  # shingles are counted together by the upper bits of their hashes
 COUNTER_SHIFT = np.uint64(64 - 19)
+SIZE_PER_SHARED = 20  # fewer make longer prefixes, of which alike sets share more
 ORDERS = np.array([0xE7037ED1A0B428DB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)  # that of products with an odd number
 
 
@@ -46,8 +48,13 @@ def frequencies(documents: DataFrame) -> np.ndarray:
 
 
 def prefix_length(size: int, percent: int) -> int:
-    """Of how many first elements a set shares one with every set that is alike."""
-    return size + (-percent * size) // 100 + 1
+    """Of how many first elements a set shares some with every set that is alike."""
+    return size + (-percent * size) // 100 + least_shared(size)
+
+
+def least_shared(size: int) -> int:
+    """How many first elements two sets share that are alike, if the smaller one has this size."""
+    return size // SIZE_PER_SHARED + 1
 
 
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
@@ -73,16 +80,18 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_prefixes(percent: int) -> Callable:
-    """Passes on pairs that share a first element under each of the further orders."""
+    """Passes on pairs that share enough first elements under each of the further orders."""
 
     def of_block(block: pd.DataFrame, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
         lengths = [prefix_length(len(s), percent) for s in sets]
+        least = np.array([least_shared(len(s)) for s in sets])
         first = [[np.sort(np.partition(s * order, n - 1)[:n]) for s, n in zip(sets, lengths)] for order in ORDERS[1:]]
 
         def likely(one: int, others: np.ndarray) -> np.ndarray:
             for prefixes in first:
                 if len(others):
-                    others = others[common_sizes(prefixes[one], [prefixes[j] for j in others]) > 0]
+                    common = common_sizes(prefixes[one], [prefixes[j] for j in others])
+                    others = others[common >= np.minimum(least[one], least[others])]
             return others
 
         return likely
@@ -100,4 +109,6 @@ def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     too, but give a component its id only where no other row does: then it is null.
     """
     signed = stored(signatures(documents, percent), "rarest-shingles")
-    return document_groups(documents, signed, percent, _shared_prefixes(percent)).drop("text_hash")
+    smallest_alike = F.ceil(percent * F.col("n_shingles") / 100)
+    least = F.floor(smallest_alike / SIZE_PER_SHARED) + 1
+    return document_groups(documents, signed, percent, _shared_prefixes(percent), least).drop("text_hash")

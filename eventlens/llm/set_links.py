@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from eventlens.llm.word_shingles import shingle_sets
 
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2 << 20  # shingles of a block, on average
+LISTED_MEMBERS = 512  # of larger buckets, all members are compared, also if they have met before
 CHECKED = 32  # sets that are compared with another one at once
 
 #: Makes, for a block of sets, a function that takes one of them and candidates, and returns the likely ones, best first.
@@ -67,6 +68,20 @@ def joining_links(block: pd.DataFrame, percent: int, likely: Filter) -> tuple[np
     return ids[pairs[:, 0]], ids[pairs[:, 1]]
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[list[pd.DataFrame]]:
+    """Groups of two rows or more from batches that are sorted by the keys, some at a time."""
+    rest = None
+    for batch in batches:
+        rows = batch.to_pandas()
+        rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+        change = np.flatnonzero((rows[keys] != rows[keys].shift()).any(axis=1))
+        rest = rows.iloc[change[-1] :]
+        if whole := [rows.iloc[i:j] for i, j in zip(change, change[1:]) if j - i > 1]:
+            yield whole
+    if rest is not None and len(rest) > 1:
+        yield [rest]
+
+
 def links(members: DataFrame, labels: DataFrame, payload: DataFrame, percent: int, likely: Filter) -> DataFrame:
     """Links ``a``, ``b`` that join all alike sets which share a bucket but not a label.
 
@@ -76,27 +91,13 @@ def links(members: DataFrame, labels: DataFrame, payload: DataFrame, percent: in
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest, keys = None, ["key", "low", "high"]
-        for batch in batches:
-            rows = batch.to_pandas()
-            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
-            change = np.flatnonzero((rows[keys] != rows[keys].shift()).any(axis=1))
-            rest = rows.iloc[change[-1] :]
-            yield from emit(rows, change)
-        if rest is not None:
-            yield from emit(rest, np.array([0, len(rest)]))
-
-    def emit(rows: pd.DataFrame, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = [joining_links(rows.iloc[i:j], percent, likely) for i, j in zip(starts, starts[1:]) if j - i > 1]
-        if found:
+        for blocks in _groups(batches, ["key", "low", "high"]):
+            found = [joining_links(block, percent, likely) for block in blocks]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
 
     labelled = members.join(labels, "id")
-    # buckets with the same members give the same links, so one of them is enough
-    same = [F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("xor")]
     size = [F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("size")]
-    buckets = labelled.groupBy("key").agg(*size, *same, F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    buckets = buckets.groupBy("members", "size", "sum", "xor").agg(F.min("key").alias("key"))
+    buckets = labelled.groupBy("key").agg(*size, F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
 
     dealt = labelled.drop("n_shingles").join(buckets.select("key", blocks.alias("blocks")), "key")
@@ -107,17 +108,70 @@ def links(members: DataFrame, labels: DataFrame, payload: DataFrame, percent: in
     return grouped.mapInArrow(compare, "a long, b long")
 
 
-def linked(members: DataFrame, nodes: DataFrame, payload: DataFrame, percent: int, likely: Filter) -> DataFrame:
+def meeting(labelled: DataFrame, least: Column | int) -> DataFrame:
+    """``id`` and ``key`` of the sets that meet other labels, out of all sets in buckets.
+
+    Alike sets meet in at least ``least`` buckets. They still meet in one when
+    each leaves all but one of so many: those of its largest keys.
+    """
+    mixed = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
+    met = labelled.join(mixed.select("key"), "key").select("id", "key", "n_shingles")
+    of_set = Window.partitionBy("id")
+    ranked = met.withColumns({"met": F.count(F.lit(1)).over(of_set), "rank": F.row_number().over(of_set.orderBy("key"))})
+    return stored(ranked.where(F.col("rank") <= F.col("met") - least + 1).select("id", "key"), "shared-buckets")
+
+
+def first_meetings(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of only those buckets in which two sets of different labels meet first.
+
+    Alike sets meet in many buckets, but have to be compared only once.
+    """
+    labelled = members.join(labels, "id")
+    # of buckets with the same members, one is enough
+    same = [F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("xor")]
+    buckets = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("members"), *same, F.min("label").alias("x"), F.max("label").alias("y"))
+    buckets = buckets.where("x < y").groupBy("members", "sum", "xor").agg(F.min("key").alias("key"))
+    met = stored(labelled.join(buckets.select("key", "members"), "key").select("id", "key", "label", "members"), "shared-buckets")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _groups(batches, ["key"]):
+            chosen = [group[["id", "key"]][_meets_first(group)] for group in groups]
+            yield pa.RecordBatch.from_pandas(pd.concat(chosen), preserve_index=False)
+
+    keys = met.groupBy("id").agg(F.collect_set("key").alias("keys"))  # as many as the set has first elements, at most
+    small = met.where(F.col("members") <= LISTED_MEMBERS).join(keys, "id")
+    small = small.select("id", "key", "label", F.filter("keys", lambda k: k < F.col("key")).alias("earlier"))
+    chosen = small.repartition("key").sortWithinPartitions("key").mapInArrow(choose, "id long, key long")
+    return stored(chosen.union(met.where(F.col("members") > LISTED_MEMBERS).select("id", "key")), "first-meetings")
+
+
+def _meets_first(bucket: pd.DataFrame) -> np.ndarray:
+    """Which sets of a bucket meet one of another label that they met in no earlier bucket."""
+    label = bucket["label"].to_numpy()
+    new = label[:, None] != label
+    earlier = list(bucket["earlier"])
+    key = np.concatenate(earlier)
+    holder = np.repeat(np.arange(len(earlier)), [len(e) for e in earlier])[np.argsort(key, kind="stable")]
+    for together in np.split(holder, np.flatnonzero(np.diff(np.sort(key))) + 1):
+        if len(together) > 1:
+            new[np.ix_(together, together)] = False
+    return new.any(axis=1)
+
+
+def linked(members: DataFrame, nodes: DataFrame, payload: DataFrame, percent: int, likely: Filter, least: Column | int) -> DataFrame:
     """``id`` and ``label`` of the sets that have links: the smallest id that links of ``percent`` per cent reach.
 
     At first, each set is in one of its buckets only: that joins most groups of
     copies, whatever their size, and moves each set once. Then all buckets
     follow that still hold different groups. ``nodes`` has the ``n_shingles``
-    of each id.
+    of each id; for ``least``, see :func:`document_groups`.
     """
-    found, groups = None, nodes.select("id", "n_shingles", F.col("id").alias("label"))
+    found, groups = None, nodes.withColumn("label", F.col("id"))
     for chosen in (F.min("key"), F.max("key"), None):
-        part = members if chosen is None else members.groupBy("id").agg(chosen.alias("key"))
+        if chosen is not None:
+            part = members.groupBy("id").agg(chosen.alias("key"))
+        else:
+            part = first_meetings(meeting(members.join(groups, "id"), least), groups)
         new = links(part, groups, payload, percent, likely)
         found = stored(found.union(new) if found else new, "links")
         labels = components(found)
@@ -125,19 +179,21 @@ def linked(members: DataFrame, nodes: DataFrame, payload: DataFrame, percent: in
     return labels
 
 
-def document_groups(documents: DataFrame, signed: DataFrame, percent: int, likely: Filter) -> DataFrame:
+def document_groups(
+    documents: DataFrame, signed: DataFrame, percent: int, likely: Filter, least: Column | int = 1
+) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id`` of each document, given its buckets.
 
     ``signed`` has ``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (digest of
     the set; null if it is empty), ``keys`` (its buckets) and what ``likely``
-    needs. Equal sets are one node. ``component_id`` is the smallest ``doc_id``
-    that links reach, and a document's own if its set is empty.
+    needs. Alike sets meet in at least ``least`` buckets, which may depend on
+    ``n_shingles``. Equal sets are one node. ``component_id`` is the smallest
+    ``doc_id`` that links reach, and a document's own if its set is empty.
     """
     unique = signed.where("node is not null").dropDuplicates(["node"])
     nodes = stored(unique.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
-    keys = nodes.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = stored(keys.join(shared.select("key"), "key"), "shared-buckets")
+    sizes = nodes.select("id", "n_shingles")
+    members = meeting(nodes.select("id", "n_shingles", F.col("id").alias("label"), F.explode("keys").alias("key")), least)
 
     # the sets of the nodes that share a bucket, from the text of one document each
     holders = nodes.drop("node", "keys", "n_shingles").join(members.select("id").distinct(), "id")
@@ -152,7 +208,7 @@ def document_groups(documents: DataFrame, signed: DataFrame, percent: int, likel
 
     schema = T.StructType([f for f in held.schema if f.name != "text"] + [T.StructField("set", T.BinaryType())])
     payload = stored(held.mapInArrow(with_sets, schema).dropDuplicates(["id"]), "candidate-sets")
-    labels = linked(members, nodes.select("id", "n_shingles"), payload, percent, likely)
+    labels = linked(members, sizes, payload, percent, likely, least)
 
     # the smallest doc_id of each group, and from there of each set
     smallest = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))

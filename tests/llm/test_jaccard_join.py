@@ -8,6 +8,7 @@ from tests.llm.edited_texts import edited_texts, groups_by_brute_force
 @pytest.mark.parametrize("block, percent", [(2048, 80), (7, 80), (2048, 60)])
 def test_components_equal_brute_force(spark, monkeypatch, block, percent):
     monkeypatch.setattr(set_links, "BLOCK_SETS", block)
+    monkeypatch.setattr(set_links, "LISTED_MEMBERS", 3 * block)
     rows = edited_texts(block + percent)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, label string").repartition(4)
     got = sorted(map(tuple, similar_documents(docs, percent).collect()), key=str)
