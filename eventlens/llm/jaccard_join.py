@@ -1,8 +1,8 @@
 """Exact similarity join of documents on their sets of word shingles, by prefixes under several orders.
 
 If two sets share enough elements, then their first elements under any order of
-all elements have some in common: a twentieth, among the first quarter or so, for
-four fifths. Buckets come from an order that has frequent shingles last, so that
+all elements have some in common: a few in a hundred, among the first quarter or so,
+for four fifths. Buckets come from an order that has frequent shingles last, so that
 passages which many documents share rarely make a bucket. A set that meets others
 in too few of its buckets is alike to none. Sets that do meet must also share
 enough first elements under other orders before they are compared as a whole.
@@ -24,9 +24,9 @@ from eventlens.llm.common import stored
 from eventlens.llm.set_links import common_sizes, document_groups
 from eventlens.llm.word_shingles import shingle_sets
 
-COUNTERS = 1 << 19  # shingles are counted together by the upper bits of their hashes
-COUNTER_SHIFT = np.uint64(64 - 19)
-SIZE_PER_SHARED = 20  # fewer make longer prefixes, of which alike sets share more
+COUNTERS = 1 << 18  # shingles are counted together by the upper bits of their hashes
+COUNTER_SHIFT = np.uint64(64 - 18)
+SIZE_PER_SHARED = 32  # fewer make longer prefixes, of which alike sets share more
 ORDERS = np.array([0xE7037ED1A0B428DB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)  # that of products with an odd number
 
 
@@ -59,7 +59,7 @@ def least_shared(size: int) -> int:
 
 def signatures(documents: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``node`` (digest of the set) and ``keys`` (its rarest shingles) of each text."""
-    rank = np.minimum(2 * np.log2(frequencies(documents) + 1), 63).astype(np.uint64) << np.uint64(58)
+    rank = np.minimum(2 * np.log2(frequencies(documents) + 1), 63).astype(np.uint8)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +67,8 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
             for found in shingle_sets(batch.column("text")):
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                ordered = rank[(found >> COUNTER_SHIFT).astype(np.int64)] | found * ORDERS[0] >> np.uint64(6)
+                frequent = rank[(found >> COUNTER_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(58)
+                ordered = frequent | found * ORDERS[0] >> np.uint64(6)
                 n = prefix_length(len(found), percent) if len(found) else 0
                 keys.append(np.partition(ordered, n - 1)[:n].view(np.int64) if n else ordered.view(np.int64))
             signed = pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))

@@ -17,11 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.llm.common import stored
 from eventlens.llm.components import components
 from eventlens.llm.word_shingles import shingle_sets
+from eventlens.operators.common import broadcast_if_small
 
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 2 << 20  # shingles of a block, on average
@@ -167,11 +167,11 @@ def linked(members: DataFrame, nodes: DataFrame, payload: DataFrame, percent: in
     of each id; for ``least``, see :func:`document_groups`.
     """
     found, groups = None, nodes.withColumn("label", F.col("id"))
-    for chosen in (F.min("key"), F.max("key"), None):
-        if chosen is not None:
-            part = members.groupBy("id").agg(chosen.alias("key"))
-        else:
+    for every_bucket in (False, True):
+        if every_bucket:
             part = first_meetings(meeting(members.join(groups, "id"), least), groups)
+        else:
+            part = members.groupBy("id").agg(F.min("key").alias("key"))
         new = links(part, groups, payload, percent, likely)
         found = stored(found.union(new) if found else new, "links")
         labels = components(found)
@@ -197,17 +197,18 @@ def document_groups(
 
     # the sets of the nodes that share a bucket, from the text of one document each
     holders = nodes.drop("node", "keys", "n_shingles").join(members.select("id").distinct(), "id")
+    sources = stored(holders.select("id", "doc_id", "text_hash"), "candidate-ids")
     texts = documents.select(F.col("doc_id").alias("text_of"), "text", F.xxhash64("text").alias("hash"))
     same = F.col("doc_id").eqNullSafe(F.col("text_of")) & (F.col("text_hash") == F.col("hash"))
-    held = texts.join(holders, same).drop("doc_id", "text_hash", "text_of", "hash")
+    held = texts.join(broadcast_if_small(sources), same).select("id", "text")
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-            yield batch.drop_columns("text").append_column("set", sets)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "set"])
 
-    schema = T.StructType([f for f in held.schema if f.name != "text"] + [T.StructField("set", T.BinaryType())])
-    payload = stored(held.mapInArrow(with_sets, schema).dropDuplicates(["id"]), "candidate-sets")
+    sets = held.mapInArrow(with_sets, "id long, set binary").dropDuplicates(["id"])
+    payload = stored(sets.join(holders.drop("doc_id", "text_hash"), "id"), "candidate-sets")
     labels = linked(members, sizes, payload, percent, likely, least)
 
     # the smallest doc_id of each group, and from there of each set

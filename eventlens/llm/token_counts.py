@@ -15,12 +15,9 @@ their counts: one prefix sum over all chunks of a batch gives every text's total
 
 from __future__ import annotations
 
-import contextlib
 import functools
-import gc
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,20 +30,8 @@ MAX_CHUNK_CHARS = 64  # longer chunks are counted but not kept
 
 _RESET = re.compile(r"(?<=\S) (?=\S)")
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_IRREGULAR = -(1 << 50)
-CUTS = ""  # key of a state's own cuts among its transitions
-
-
-@contextlib.contextmanager
-def _without_collection() -> Iterator[None]:
-    """Keep Python from searching the many states for garbage again and again."""
-    was_on = gc.isenabled()
-    gc.disable()
-    try:
-        yield
-    finally:
-        if was_on:
-            gc.enable()
+_IRREGULAR = -1  # instead of a count
+NO_GAIN = 1 << 15  # stands for no token gained, as a longer token can also replace several
 
 
 def _merge(symbols: str, ranks: dict[tuple[str, str], int]) -> list[str]:
@@ -87,15 +72,20 @@ class MergeTransducer:
 
     def restart(self) -> None:
         """Forget the compiled states."""
-        self.states: dict[tuple, dict] = {}
-        self.start = self._state((("", "", 0),))
-        if len(self._follows) > 2 * MAX_STATES:
+        self.states: dict[str, int] = {}  # number of each state, by its cuts
+        self.cuts: list[str] = []
+        self.moves: dict[int, int] = {}  # by state and symbol: the next state and the tokens gained, packed into a number
+        self._state([("", "", 0)])
+        if len(self._follows) > MAX_STATES:
             self._follows.clear()
-        gc.collect()  # states refer to each other
 
-    def _state(self, cuts: tuple[tuple[str, str, int], ...]) -> dict:
-        """The state of these cuts: a table from symbols to the next state and the tokens gained."""
-        return self.states.setdefault(cuts, {CUTS: cuts})
+    def _state(self, cuts: list[tuple[str, str, int]]) -> int:
+        """Number of the state of these cuts. They are kept as text, which takes a fraction of the memory."""
+        written = "\n".join(f"{since} {before} {fewer}" for since, before, fewer in cuts)
+        number = self.states.setdefault(written, len(self.cuts))
+        if number == len(self.cuts):
+            self.cuts.append(written)
+        return number
 
     def _may_follow(self, before: str, token: str) -> bool:
         if not before:
@@ -105,23 +95,24 @@ class MergeTransducer:
             known = self._follows[before, token] = _merge(before + token, self.ranks) == [before, token]
         return known
 
-    def _compile(self, state: dict, symbol: str) -> tuple[dict, int]:
+    def _compile(self, state: int, symbol: str) -> int:
         """Make the transition that reads ``symbol``."""
-        cuts = [(since + symbol, before, fewer) for since, before, fewer in state[CUTS]]
+        cuts = [(since + symbol, before, int(n)) for since, before, n in (c.split(" ") for c in self.cuts[state].split("\n"))]
         token, gained = next((t, n + 1) for t, before, n in cuts if t in self.tokens and self._may_follow(before, t))
         growing = [(t, before, n - gained) for t, before, n in cuts if t in self.growing]
-        state[symbol] = self._state((*growing, ("", token, 0))), gained
-        return state[symbol]
+        move = self.moves[state << 10 | ord(symbol)] = self._state([*growing, ("", token, 0)]) << 16 | gained + NO_GAIN
+        return move
 
     def count(self, piece: str) -> int:
         """Number of tokens of a piece."""
-        if len(self.states) > MAX_STATES:
+        if len(self.cuts) > MAX_STATES:
             self.restart()
-        state, total = self.start, 0
+        state, total, known = 0, 0, self.moves.get
         for symbol in piece:
-            state, gained = state.get(symbol) or self._compile(state, symbol)
-            total += gained
-        return total
+            move = known(state << 10 | ord(symbol)) or self._compile(state, symbol)
+            state = move >> 16
+            total += move & 0xFFFF
+        return total - NO_GAIN * len(piece)
 
 
 class TokenCounter(dict):
@@ -177,9 +168,10 @@ class TokenCounter(dict):
             counts.append(self.chunk(first) if first and first == first.strip() else _IRREGULAR)
             counts.extend(map(self.__getitem__, rest))
             ends.append(len(counts))
-        before = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
-        totals = np.diff(before[ends])
-        for i in np.flatnonzero(totals < 0):
+        found = np.array(counts, np.int64)
+        irregular = found == _IRREGULAR
+        totals, n_irregular = (np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[ends]) for x in (found, irregular))
+        for i in np.flatnonzero(n_irregular):
             totals[i] = self._irregular(texts[i])
         return totals
 
@@ -198,8 +190,7 @@ def n_tokens(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        with _without_collection():
-            return pd.Series(_counter(tokenizer_path).count(texts.tolist()))
+        return pd.Series(_counter(tokenizer_path).count(texts.tolist()))
 
     return count(F.coalesce(text, F.lit("")))
 

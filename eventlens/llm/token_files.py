@@ -26,7 +26,7 @@ FRAME_IDS = 1 << 20  # a frame ends with the document that reaches so many ids
 MAX_WORDS = 500_000  # encoded words kept by a worker
 MAX_WORD_CHARS = 64
 
-_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įıĲ-ɏ]+")  # without İ, whose lower case ends with a combining dot
 
 FRAMES = "start long, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, payload binary"
 FRAME_TYPES = {

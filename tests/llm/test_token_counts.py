@@ -32,6 +32,13 @@ def test_counts_equal_the_library(counter, library):
     assert counter.count([]).tolist() == []
 
 
+@pytest.mark.parametrize("n", [8193, 16_384, 30_000])
+def test_many_irregular_gaps(counter, library, n):
+    source = "def f(x):\n" + "    if x:  # indented\n        return  x\n" * (n // 4)
+    texts = ["a  b" * n, "plain words", source]
+    assert counter.count(texts).tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.sampled_from("aehtns TE'sl,.\n\t 12é $<|>"), max_size=60) | st.text(max_size=30))
 def test_counts_equal_the_library_on_random_texts(counter, library, text):

@@ -58,6 +58,15 @@ def test_files_give_back_the_ids_of_the_library(spark):
     assert [(r["doc_id"], r["start"], zlib.crc32(r["ids"])) for r in got] == want
 
 
+def test_every_letter_before_a_mark_equals_the_library():
+    encoder, library = token_files.WordEncoder(PATH), Tokenizer.from_file(PATH)
+    words = [w for c in map(chr, range(0x21, 0x250)) for w in (f"{c},", f"{c}.", f"KE{c},", f"a{c}b.")]
+    words += ["T.C. KİMLİK BELGESİ, ANKARA"]
+    for word in words:
+        ids = np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        assert encoder.text(word) == ids, word
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = new_folder(spark, "test-token-files")
