@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import mixing, near_duplicates, packing, quality_model, queries, secrets, token_counts
-from eventlens.llm.common import corpus_table, stored
+from eventlens.llm.common import columns, corpus_table, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str)
     learnt = secrets.learn_formats(docs)
     found = docs.withColumn("secret spans", secrets.secrets(F.col("text"), learnt))
     masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("secret spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(columns(docs))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     rated = mixing.with_rates(
         docs.withColumn("text topic", mixing.topic(F.col("text"))), ["source", "lang", "text topic"], F.length("text")
     )
-    return rated.where(mixing.is_sampled()).select(docs.columns)
+    return rated.where(mixing.is_sampled()).select(columns(docs))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.session import shared_dir
 
@@ -29,3 +30,8 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     table.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
+
+
+def columns(table: DataFrame) -> list[Column]:
+    """The columns of a table by their names, which may hold dots and other marks."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in table.columns]

@@ -148,24 +148,37 @@ class Formats:
         return best - plain
 
 
+def _typical(values: list[str]) -> Callable[[str], bool]:
+    """Whether a token is as likely, symbol by symbol, in the format of these credentials as nearly all of them are."""
+    automaton, held_back = Automaton([v for i, v in enumerate(values) if i % 4] or values), values[::4]
+    likelihood = lambda token: automaton.log_likelihood(token) / len(token)
+    least = sorted(map(likelihood, held_back))[len(held_back) // 20]
+    return lambda token: likelihood(token) >= least - 0.05
+
+
 def fit_formats(credentials: dict[str, list[str]], ordinary: list[str], least_margin: float = 8.0) -> Formats:
     """Learn formats from values by kind; every fourth ordinary token is held back to set the margin.
 
-    At most FALSE_POSITIVES of those held back exceed the margin, so none of fewer
-    than a hundred. Ordinary tokens count in capitals too, as any text can be in
-    capitals. Numbers have an automaton of their own, or they would look like codes.
+    Tokens that are typical of a credential format may be leaked keys, however
+    many there are, so they count neither as ordinary nor for the margin. At most
+    FALSE_POSITIVES of the others held back exceed it, so none of fewer than a
+    hundred. Ordinary tokens count in capitals too, as any text can be in
+    capitals. Numbers are
+    always ordinary and have an automaton of their own, or they would look like codes.
     """
     def with_capitals(tokens: list[str]) -> list[str]:
         return [w for v in tokens for w in dict.fromkeys((v, v.upper()))]
 
-    automata = [Automaton(values) for _, values in sorted(credentials.items()) if values]
-    if not automata:
+    kinds = [values for _, values in sorted(credentials.items()) if values]
+    if not kinds:
         return Formats([], [Automaton([])], math.inf)
-    training = with_capitals([v for i, v in enumerate(ordinary) if i % 4])
+    automata, typical = [Automaton(values) for values in kinds], [_typical(values) for values in kinds]
+    plain = [token for token in ordinary if token.isdigit() or not any(is_typical(token) for is_typical in typical)]
+    training = with_capitals([v for i, v in enumerate(plain) if i % 4])
     numbers = [v for v in training if v.isdigit()]
     known = [Automaton([v for v in training if not v.isdigit()]), *([Automaton(numbers)] if numbers else [])]
     formats = Formats(automata, known, 0.0)
-    held_back = sorted(map(formats.excess, with_capitals(ordinary[::4])), reverse=True)
+    held_back = sorted(map(formats.excess, with_capitals(plain[::4])), reverse=True)
     reached = held_back[int(FALSE_POSITIVES * len(held_back))] if held_back else -math.inf
     return Formats(automata, known, max(least_margin, reached))
 

@@ -1,5 +1,7 @@
 import random
+import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import secrets
@@ -61,3 +63,15 @@ def test_bare_keys_of_a_quoted_format_are_found(spark):
     found = docs.withColumn("s", secrets.secrets(F.col("text"), secrets.learn_formats(docs))).orderBy("doc_id").collect()
     spans = [[r["text"][s["start"] : s["end"]] for s in r["s"] if s["kind"] == secrets.LEARNT] for r in found]
     assert spans == [[]] * 900 + [[key] for key in [*bare, known]]
+
+
+@pytest.mark.parametrize("n_bare", [4, 20, 100])
+def test_bare_keys_are_found_however_many_there_are(spark, n_bare):
+    rng = random.Random(n_bare)
+    key = lambda: "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(32))  # made up
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 22))) for _ in range(3000)]
+    texts = [f'Set password = "{key()}" now' for _ in range(300)] + [" ".join(rng.choices(words, k=60)) for _ in range(600)]
+    texts += [f"see {key()} there" for _ in range(n_bare)]
+    learnt = secrets.learn_formats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = [sum(kind == secrets.LEARNT for kind, _, _ in secrets.all_spans(t, learnt)) for t in texts]
+    assert sum(found[900:]) >= 0.9 * n_bare and sum(found[:900]) <= 3
