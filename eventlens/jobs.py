@@ -8,6 +8,8 @@ be passed as keyword arguments.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,9 +135,9 @@ def _traffic(spark, root, start, end):
     return reports.traffic_source(events(spark, root), start, end)
 
 
-def last_days(events: DataFrame, days: int = 30) -> tuple[str, str]:
-    """First and last shard of the ``days`` calendar days up to the newest delivered shard."""
-    last = F.to_date(F.max("shard"), "yyyyMMdd")
+def last_days(events: DataFrame, days: int = 30, as_of: str | None = None) -> tuple[str, str]:
+    """First and last shard of the ``days`` calendar days up to ``as_of``, by default the newest delivered shard."""
+    last = F.to_date(F.max("shard") if as_of is None else F.lit(as_of), "yyyyMMdd")
     first = F.date_sub(last, days - 1)
     return tuple(events.agg(F.date_format(first, "yyyyMMdd"), F.date_format(last, "yyyyMMdd")).first())
 
@@ -423,6 +425,29 @@ def publish_reports(spark: SparkSession, root: str, start: str = START, end: str
     return publish.register_views(spark, base)
 
 
+def refresh_dashboard(spark: SparkSession, root: str, as_of: str | None = None, days: int = 30) -> DataFrame:
+    """Refresh all dashboard datasets for one range of shards, by default the last 30 days, and return their values.
+
+    The events are read once for each of the four reports; the datasets are made
+    from the stored reports, each in a table of its own. They change over to the
+    new range together, when the run has written the last of them.
+    """
+    base, ev = _state_dir(spark, "refresh_dashboard", root), events(spark, root)
+    start, end = last_days(ev, days, as_of)
+    found = {
+        "daily": reports.sessions_daily(ev, start, end),
+        "content": reports.content_performance(ev, start, end),
+        "funnel": reports.event_funnel(ev, start, end),
+        "traffic": reports.traffic_source(ev, start, end),
+    }
+    written = publish.publish_tables(spark, found, f"{base}/reports").collect()
+    stored = {r["report"]: spark.read.parquet(r["path"]) for r in written}
+    publish.publish_tables(spark, dashboard.datasets(**stored), f"{base}/datasets")
+    current = publish.current_tables(spark, f"{base}/datasets").collect()
+    tables = [dashboard.metrics(r["report"], spark.read.parquet(r["path"])) for r in current]
+    return functools.reduce(DataFrame.union, tables)
+
+
 def incremental_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily report kept current as shards arrive, one at a time, resuming after the last completed shard."""
     job = incremental.IncrementalDailyReport(spark, _state_dir(spark, "incremental_sessions_daily", root))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions import pct, round_ratio
 
@@ -183,3 +184,35 @@ def daily_session_anomalies(daily: DataFrame, window_days: int = 28, min_days: i
         z.alias("z_score"),
         F.coalesce(F.abs(z) >= threshold, F.lit(False)).alias("is_anomaly"),
     ).orderBy("date")
+
+
+def datasets(daily: DataFrame, content: DataFrame, funnel: DataFrame, traffic: DataFrame) -> dict[str, DataFrame]:
+    """Every dataset of the four dashboard pages, from the reports of one date range."""
+    return {
+        "overview_scorecards": overview_scorecards(daily),
+        "sessions_trend": daily.select("date", "sessions", "engaged_sessions"),
+        "content_table": content_table(content, size=content.count()),
+        "category_engagement": category_engagement(content),
+        "content_scatter": content_scatter(content),
+        "completion_scorecard": completion_scorecard(daily),
+        "funnel_steps": funnel_steps(funnel),
+        "funnel_detail": funnel_detail(funnel),
+        "channel_share": channel_share(traffic),
+        "traffic_table_heat": traffic_table_heat(traffic),
+    }
+
+
+def metrics(name: str, dataset: DataFrame) -> DataFrame:
+    """A dataset as one row for each of its rows and numeric columns, so that datasets can stand in one table.
+
+    ``item`` says which row it is: its date, page, stage or source, or else its
+    category or channel; scorecards have none.
+    """
+    keys = ("date", "page_path", "funnel_stage", "source", "content_category", "channel_group")
+    item = next((F.col(k).cast("string") for k in keys if k in dataset.columns), F.lit(None).cast("string"))
+    medium = F.col("medium") if "medium" in dataset.columns else F.lit(None).cast("string")
+    numeric = [f.name for f in dataset.schema if isinstance(f.dataType, T.NumericType)]
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numeric)))
+    return dataset.select(F.lit(name).alias("dataset"), item.alias("item"), medium.alias("medium"), each.alias("m")).select(
+        "dataset", "item", "medium", "m.metric", "m.value"
+    )

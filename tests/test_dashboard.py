@@ -61,3 +61,33 @@ def test_heat_and_share_bounds(spark, sf01):
     assert abs(sum(r["share"] for r in shares) - 1.0) < 1e-9
     steps = dashboard.funnel_steps(reports.event_funnel(jobs.events(spark, sf01))).collect()
     assert [r["stage_order"] for r in steps] == [1, 2, 3]
+
+
+def test_refresh_covers_one_range_with_every_dataset(spark, sf01):
+    start, end = jobs.last_days(jobs.events(spark, sf01), 30, "20201215")
+    assert (start, end) == ("20201116", "20201215")
+    for as_of in ("20210110", "20201215"):  # the second run replaces the first
+        rows = jobs.refresh_dashboard(spark, sf01, as_of).collect()
+        got = {(r["dataset"], r["item"], r["medium"], r["metric"]): r["value"] for r in rows}
+        assert len(got) == len(rows)
+    assert len({k[0] for k in got}) == 10
+    daily = jobs.sessions_daily(spark, sf01, start, end).collect()
+    trend = {(k[1], k[3]): v for k, v in got.items() if k[0] == "sessions_trend"}
+    assert trend == {(str(r["date"]), c): r[c] for r in daily for c in ("sessions", "engaged_sessions")}
+    assert got["overview_scorecards", None, None, "total_sessions"] == sum(r["sessions"] for r in daily)
+    traffic = jobs.traffic_table_heat(spark, sf01, start, end).collect()
+    assert all(got["traffic_table_heat", r["source"], r["medium"], "sessions"] == r["sessions"] for r in traffic)
+    funnel = jobs.event_funnel(spark, sf01, start, end).collect()
+    assert [got["funnel_steps", r["funnel_stage"], None, "sessions"] for r in funnel] == [r["sessions"] for r in funnel]
+
+
+def test_refresh_without_events_keeps_scorecards_and_stages(spark, sf001):
+    got = {(r["dataset"], r["item"], r["metric"]): r["value"] for r in jobs.refresh_dashboard(spark, sf001, "19990101").collect()}
+    assert {k[0] for k in got} == {"overview_scorecards", "completion_scorecard", "funnel_steps", "funnel_detail"}
+    assert got["completion_scorecard", None, "completion_rate_pct"] is None
+
+
+def test_funnel_detail_shows_each_stage_in_order(spark):
+    columns = "funnel_stage string, stage_order int, users long, sessions long, drop_off_from_prev_pct double, cumulative_conversion_pct double"
+    funnel = spark.createDataFrame([("b", 2, 3, 4, 60.0, 40.0), ("a", 1, 7, 10, None, 100.0)], columns)
+    assert [tuple(r) for r in dashboard.funnel_detail(funnel).collect()] == [("a", 10, 7, None, 100.0), ("b", 4, 3, 60.0, 40.0)]
