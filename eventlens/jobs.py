@@ -28,7 +28,7 @@ START, END = config.DEFAULT_START, config.DEFAULT_END
 
 
 # Format of the stored state; raise it when a job's tables change in a way that old state can't be read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +383,7 @@ def land_event_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def _landed_with_redeliveries(spark: SparkSession, root: str, job: str) -> tuple[str, str]:
     base = _state_dir(spark, job, root)
-    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/shard_versions")
+    landing.land_new_shards(events(spark, root), f"{base}/events", f"{base}/shard_versions")
     landed = landing.landed_path(f"{base}/events")
     redelivered = read_table(spark, root, "redelivered_events")
     landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
@@ -397,17 +397,27 @@ def apply_shard_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_after_redelivery(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
-    """Daily report stored by date, with the dates touched by redelivered shards recomputed."""
-    base = _state_dir(spark, "refresh_after_redelivery", root)
-    report = incremental.StoredDailyReport(spark, f"{base}/report")
-    landing.land_event_shards(events(spark, root), f"{base}/events", f"{base}/shard_versions")
+    """Daily report stored by date, with only the dates recomputed that new or re-exported shards touch.
+
+    If a run stopped between changing the events and the report, the next one
+    recomputes the whole report.
+    """
+    base = _state_dir(spark, f"refresh_after_redelivery-{start}-{end}", root)
+    report, versions = incremental.StoredDailyReport(spark, f"{base}/report"), f"{base}/shard_versions"
     landed = landing.landed_path(f"{base}/events")
-    report.refresh(landing.read_landed(spark, landed), start, end)
     redelivered = read_table(spark, root, "redelivered_events")
-    before = incremental.shard_dates(landing.read_landed(spark, landed), redelivered).checkpoint()  # of the shards as they were
-    applied = landing.apply_shard_redeliveries(spark, landed, f"{base}/shard_versions", redelivered)
-    after = incremental.shard_dates(landing.read_landed(spark, landed), applied)
-    report.refresh_dates(landing.read_landed(spark, landed), before.unionByName(after), start, end)
+    is_current = report.version() > landing.last_change(spark, versions)
+
+    new = landing.land_new_shards(events(spark, root), f"{base}/events", versions)
+    newer = landing.newer_redeliveries(spark, versions, redelivered)
+    changed = new.select("shard").union(newer.select("shard"))
+    before = incremental.shard_dates(landing.read_landed(spark, landed), changed).checkpoint()  # of the shards as they were
+    landing.apply_shard_redeliveries(spark, landed, versions, redelivered)
+    if not is_current:
+        report.refresh(landing.read_landed(spark, landed), start, end)
+    elif changed.count() > 0:
+        after = incremental.shard_dates(landing.read_landed(spark, landed), changed)
+        report.refresh_dates(landing.read_landed(spark, landed), before.unionByName(after), start, end)
     return report.read()
 
 

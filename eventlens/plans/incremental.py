@@ -278,9 +278,14 @@ class StoredDailyReport:
         fresh = sessions_daily(events.join(F.broadcast(names), "event_date", "left_semi"), start, end)
         self._write(kept.unionByName(fresh))
 
+    def version(self) -> int:
+        """When the current report was written, in nanoseconds since the epoch; 0 if there is none."""
+        if not table_exists(self.spark, self.log):
+            return 0
+        return self.spark.read.parquet(self.log).agg(F.max("version")).first()[0]
+
     def read(self) -> DataFrame:
-        version = self.spark.read.parquet(self.log).agg(F.max("version")).first()[0]
-        df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(f"{self.path}/version={version}")
+        df = self.spark.read.schema(DAILY_REPORT_SCHEMA).parquet(f"{self.path}/version={self.version()}")
         return df.select("date", *[f.name for f in DAILY_REPORT_SCHEMA.fields if f.name != "date"]).orderBy("date")
 
 

@@ -105,6 +105,24 @@ def land_event_shards(events: DataFrame, table: str, versions_path: str | None =
         _log_versions(shards, versions_path)
 
 
+def land_new_shards(events: DataFrame, table: str, versions_path: str) -> DataFrame:
+    """Land only the shards that the version log lacks, and log them; returns these, one row each.
+
+    Shards that were landed before stay as they are, whether first delivered or
+    re-exported. A run that stops before it logs lands its shards again.
+    """
+    delivered = events.select("shard").distinct()
+    if table_exists(events.sparkSession, versions_path):
+        logged = current_versions(events.sparkSession, versions_path).select(F.col("shard").alias("logged"))
+        delivered = delivered.join(logged, F.col("shard").eqNullSafe(F.col("logged")), "left_anti")
+    new = broadcast_if_small(delivered.checkpoint())  # the log changes below
+    if new.count() > 0:
+        wanted = new.withColumnRenamed("shard", "wanted")
+        land_event_shards(events.join(wanted, F.col("shard").eqNullSafe(F.col("wanted")), "left_semi"), table)
+        _log_versions(new.withColumn("exported_at", F.lit(None).cast("timestamp")), versions_path)
+    return new
+
+
 VERSION_LOG_SCHEMA = "shard string, exported_at timestamp, logged_ns bigint"
 
 
@@ -123,6 +141,13 @@ def current_versions(spark: SparkSession, versions_path: str) -> DataFrame:
     return newest.select("shard", F.col("v.exported_at").alias("exported_at"))
 
 
+def last_change(spark: SparkSession, versions_path: str) -> int:
+    """When a shard was last logged, in nanoseconds since the epoch; 0 if none was."""
+    if not table_exists(spark, versions_path):
+        return 0
+    return spark.read.schema(VERSION_LOG_SCHEMA).parquet(versions_path).agg(F.max("logged_ns")).first()[0] or 0
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """A landed table, with ``shard`` read back as the declared string column; empty if no row was good."""
     if not table_exists(spark, path):
@@ -149,6 +174,17 @@ def merge_redeliveries(events: DataFrame, redelivered: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*EVENT_COLUMNS))
 
 
+def newer_redeliveries(spark: SparkSession, versions_path: str, redelivered: DataFrame) -> DataFrame:
+    """Shard and time of each latest re-export that is newer than the shard's logged content."""
+    incoming = redelivered.groupBy("shard").agg(F.max("exported_at").alias("exported_at"))
+    if table_exists(spark, versions_path):
+        applied = current_versions(spark, versions_path).withColumnRenamed("exported_at", "_cur")
+        incoming = incoming.join(applied, "shard", "left").where(
+            F.col("_cur").isNull() | (F.col("exported_at") > F.col("_cur"))
+        ).select("shard", "exported_at")
+    return broadcast_if_small(incoming.checkpoint())  # the log may change after this
+
+
 def apply_shard_redeliveries(spark: SparkSession, landed: str, versions_path: str, redelivered: DataFrame) -> DataFrame:
     """Overwrite, in the landed table, each redelivered shard whose re-export is newer than its content.
 
@@ -160,16 +196,9 @@ def apply_shard_redeliveries(spark: SparkSession, landed: str, versions_path: st
     between simply rewrites the same content next time. Other shards are
     not touched. Returns the (shard, exported_at) pairs applied.
     """
-    latest = latest_redeliveries(redelivered)
-    incoming = latest.groupBy("shard").agg(F.max("exported_at").alias("exported_at"))
-    if table_exists(spark, versions_path):
-        applied = current_versions(spark, versions_path).withColumnRenamed("exported_at", "_cur")
-        incoming = incoming.join(applied, "shard", "left").where(
-            F.col("_cur").isNull() | (F.col("exported_at") > F.col("_cur"))
-        ).select("shard", "exported_at")
-    newer = broadcast_if_small(incoming.checkpoint())  # the log changes below
+    newer = newer_redeliveries(spark, versions_path, redelivered)
     if newer.count() > 0:
-        rows = latest.join(newer, ["shard", "exported_at"]).select(*EVENT_COLUMNS)
+        rows = latest_redeliveries(redelivered).join(newer, ["shard", "exported_at"]).select(*EVENT_COLUMNS)
         _write_by_shard(rows, landed)
         _log_versions(newer, versions_path)
     return newer

@@ -1,5 +1,6 @@
 """Landing, quarantine, redeliveries and validation on small constructed inputs."""
 
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ def _red(shard, exported, ts, n=1):
     return [base + (exported,) for _ in range(n)]
 
 
+def test_only_new_shards_are_landed(spark):
+    rows = [_row(f"2020110{d}", f"2020110{d}", 1604210400000000 + d) for d in (1, 2, 3)]
+    work = tempfile.mkdtemp(prefix="land-", dir="/tmp")
+    files = lambda: {str(p): p.stat().st_mtime_ns for p in pathlib.Path(work, "table").rglob("part-*")}
+    land = lambda n: sorted(r["shard"] for r in landing.land_new_shards(spark.createDataFrame(rows[:n], EVENT_SCHEMA), f"{work}/table", f"{work}/v").collect())
+    assert land(2) == ["20201101", "20201102"]
+    before = files()
+    assert land(2) == [] and files() == before
+    assert land(3) == ["20201103"]
+    assert before.items() < files().items() and landing.read_landed(spark, landing.landed_path(f"{work}/table")).count() == 3
+
+
 def test_redeliveries_latest_wins_idempotent_and_order_free(spark):
     import datetime as dt
 
