@@ -74,6 +74,7 @@ FUNNEL_STAGES_SCHEMA = T.StructType(
 TABLE_SCHEMAS = {
     "web_events": EVENT_SCHEMA,
     "redelivered_events": REDELIVERY_SCHEMA,
+    "course_events": EVENT_SCHEMA,
     "content_taxonomy": TAXONOMY_SCHEMA,
     "event_name_map": EVENT_NAME_MAP_SCHEMA,
     "funnel_stages": FUNNEL_STAGES_SCHEMA,

@@ -48,7 +48,8 @@ def quarantine_path(table: str) -> str:
     return f"{table}/status={QUARANTINE}"
 
 
-def _write_by_shard(df: DataFrame, path: str) -> None:
+def write_by_shard(df: DataFrame, path: str) -> None:
+    """Overwrite the shards that ``df`` holds; the others stay as they are."""
     (
         df.hint("rebalance", "shard")
         .write.option("partitionOverwriteMode", "dynamic")
@@ -58,6 +59,13 @@ def _write_by_shard(df: DataFrame, path: str) -> None:
     )
 
 
+def empty_folders(like: DataFrame, folders: list[str]) -> None:
+    """Leave each partition folder without rows, with the columns of ``like``."""
+    nothing = like.sparkSession.createDataFrame([], like.schema)
+    for folder in folders:
+        nothing.write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+
+
 def with_landing_status(events: DataFrame) -> DataFrame:
     """Event columns plus ``reasons`` and ``status`` (landed or quarantine)."""
     checked = landing_reasons(events.select(*EVENT_COLUMNS))
@@ -96,13 +104,11 @@ def land_event_shards(events: DataFrame, table: str, versions_path: str | None =
         .partitionBy("status", "shard")
         .parquet(table)
     )
-    nothing = checked.drop("status", "shard").limit(0)
-    for folder in outdated:
-        nothing.write.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+    empty_folders(checked.drop("status", "shard"), outdated)
     if versions_path is not None:
         landed = read_landed(events.sparkSession, landed_path(table))
         shards = landed.select("shard").distinct().withColumn("exported_at", F.lit(None).cast("timestamp"))
-        _log_versions(shards, versions_path)
+        log_versions(shards, versions_path)
 
 
 def land_new_shards(events: DataFrame, table: str, versions_path: str) -> DataFrame:
@@ -119,14 +125,14 @@ def land_new_shards(events: DataFrame, table: str, versions_path: str) -> DataFr
     if new.count() > 0:
         wanted = new.withColumnRenamed("shard", "wanted")
         land_event_shards(events.join(wanted, F.col("shard").eqNullSafe(F.col("wanted")), "left_semi"), table)
-        _log_versions(new.withColumn("exported_at", F.lit(None).cast("timestamp")), versions_path)
+        log_versions(new.withColumn("exported_at", F.lit(None).cast("timestamp")), versions_path)
     return new
 
 
 VERSION_LOG_SCHEMA = "shard string, exported_at timestamp, logged_ns bigint"
 
 
-def _log_versions(shard_versions: DataFrame, versions_path: str) -> None:
+def log_versions(shard_versions: DataFrame, versions_path: str) -> None:
     """Append (shard, exported_at) entries; the newest entry of a shard is its current version."""
     stamp = F.lit(time.time_ns()).cast("long")
     shard_versions.select("shard", "exported_at", stamp.alias("logged_ns")).coalesce(1).write.mode("append").parquet(
@@ -199,7 +205,7 @@ def apply_shard_redeliveries(spark: SparkSession, landed: str, versions_path: st
     newer = newer_redeliveries(spark, versions_path, redelivered)
     if newer.count() > 0:
         rows = latest_redeliveries(redelivered).join(newer, ["shard", "exported_at"]).select(*EVENT_COLUMNS)
-        _write_by_shard(rows, landed)
-        _log_versions(newer, versions_path)
+        write_by_shard(rows, landed)
+        log_versions(newer, versions_path)
     return newer
 
