@@ -17,9 +17,9 @@ from eventlens import config
 from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups, sessionize
 from eventlens.operators.common import with_session_fields
 from eventlens.operators import funnel as funnel_ops
-from eventlens.plans import audience, content, dashboard, incremental, modeling, reports
+from eventlens.plans import audience, completion_credit, content, dashboard, incremental, modeling, reports, scroll_depth
 from eventlens.session import shared_dir
-from eventlens.sources import landing, publish
+from eventlens.sources import erasure, landing, publish
 from eventlens.sources.events import read_table, shard_range, table_path
 from eventlens.streaming import pipelines
 from eventlens.streaming import source as stream_source
@@ -303,6 +303,17 @@ def cme_module_completion(spark: SparkSession, root: str, start: str = START, en
     return content.cme_module_completion(events(spark, root), start, end)
 
 
+def completion_attribution(spark: SparkSession, root: str, start: str = START, end: str = END, days: int = 30) -> DataFrame:
+    """Completions credited to the channels of the visits in the days before them."""
+    return completion_credit.completion_attribution(events(spark, root), start, end, days)
+
+
+def scroll_depth_by_page(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """How far visitors scroll on each page of the site and the course player."""
+    both = events(spark, root).unionByName(read_table(spark, root, "course_events"))
+    return scroll_depth.scroll_depth_by_page(both, start, end)
+
+
 def top_pages_per_category(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 5) -> DataFrame:
     """Top pages by sessions within each category."""
     return content.top_pages_per_category(events(spark, root), start, end, k)
@@ -396,6 +407,20 @@ def apply_shard_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed(spark, landed)
 
 
+def erase_professionals(spark: SparkSession, root: str, user_ids: DataFrame) -> DataFrame:
+    """Store the three event tables without the given users and the cookies only they used; returns what stays.
+
+    ``user_ids`` has one column of ids. They stay erased: later runs and merges
+    of re-exports leave them out too.
+    """
+    names = ("web_events", "redelivered_events", "course_events")
+    stored = erasure.ErasableTables(spark, _state_dir(spark, "erase_professionals", root), names)
+    for name in names:
+        stored.merge(name, read_table(spark, root, name))
+    stored.erase(user_ids)
+    return erasure.all_events(stored)
+
+
 def refresh_after_redelivery(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Daily report stored by date, with only the dates recomputed that new or re-exported shards touch.
 

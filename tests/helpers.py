@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("web_events", "redelivered_events", "content_taxonomy", "event_name_map", "funnel_stages")
+TABLES = ("web_events", "redelivered_events", "course_events", "content_taxonomy", "event_name_map", "funnel_stages")
 
 
 def duck(sql: str, root: str) -> tuple[list[str], list[tuple]]:
