@@ -5,6 +5,7 @@ from each other and from other text. Only pairs with a weight matter, so a
 paragraph without any is ``none`` by the model's own intercepts. A prediction
 stands if it is probable enough and the paragraph has most of the word pairs of
 one of the family's names or passages; else the notice counts as ``unknown``.
+A notice that stands also gives the other families whose whole names it holds.
 How probable is enough follows from notices held back from training, and from
 notices of licences that belong to no family.
 """
@@ -27,11 +28,30 @@ NAMES = {
     "cc-by": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License", "CC BY 3.0"],
     "cc-by-nc": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 3.0"],
     "cc-by-sa": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 3.0"],
+    "cc0": ["CC0 1.0 Universal", "Creative Commons Zero 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
     "gpl": ["GNU General Public License", "GNU GPL", "GNU General Public License, version 3", "GNU General Public License, version 2", "GNU GPL v3", "GPL-3.0 license"],
+    "isc": ["ISC License", "ISC-style license", "The ISC License (ISC)"],
     "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-2.1 license"],
     "mit": ["MIT License", "MIT-style license", "The MIT License (MIT)"],
     "mpl": ["Mozilla Public License", "Mozilla Public License, version 2.0", "MPL-2.0 license", "Mozilla Public License 2.0"],
 }
+# identifiers and short forms, which need a word before them to mean a licence
+SHORT_NAMES = {
+    "apache": ["Apache-2.0", "Apache 2.0", "Apache"],
+    "bsd": ["BSD-3-Clause", "BSD-2-Clause", "BSD"],
+    "cc-by": ["CC-BY-4.0", "CC-BY-3.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0", "CC-BY-NC-3.0"],
+    "cc-by-sa": ["CC-BY-SA-4.0", "CC-BY-SA-3.0"],
+    "cc0": ["CC0-1.0", "CC0"],
+    "gpl": ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "GPLv2", "GPLv3", "GPL v2", "GPL v3", "GPL"],
+    "isc": ["ISC"],
+    "lgpl": ["LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPLv2.1", "LGPLv3", "LGPL v3", "LGPL"],
+    "mit": ["MIT"],
+    "mpl": ["MPL-2.0", "MPL 2.0", "MPL"],
+}
+SHORT_NOTICES = ["SPDX-License-Identifier: {}", "License: {}", "Licensed under {}.", "Licensed under the {}.", "Released under {}", "Dual-licensed under {}"]
+BEFORE_SHORT = ["identifier", "license", "under", "under the"]
+BEFORE_FURTHER = ["and", "or", "and the", "or the"]  # before the second licence of a sentence
 # passages by which the licence texts and their standard headers are known
 PASSAGES = {
     "apache": [
@@ -49,6 +69,10 @@ PASSAGES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU General Public License along with this program",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ],
     "lgpl": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
         "You should have received a copy of the GNU Lesser General Public License along with this library",
@@ -63,7 +87,7 @@ PASSAGES = {
 # licences of no family: these train the class of unknown licences, those held back only calibrate
 UNFAMILIAR = [
     "Eclipse Public License 2.0", "Boost Software License, Version 1.0", "zlib License", "GNU Free Documentation License",
-    "Open Software License 3.0", "European Union Public License", "ISC License", "Python Software Foundation License",
+    "Open Software License 3.0", "European Union Public License", "PostgreSQL License", "Python Software Foundation License",
 ]
 HELD_BACK = ["Artistic License 2.0", "Microsoft Public License", "GNU Affero General Public License, version 3", "CC BY-ND 4.0"]
 NOTICES = [
@@ -79,6 +103,7 @@ OTHERS = [
     "All rights reserved.", "The license plate was lost.", "A driving license is required by law.", "See the license agreement.",
     "Permission was granted by the committee.", "Licensed under the terms of our own agreement.", "This work is copyright of the authors.",
     "The general public was invited.", "A version of the story was released under the bridge.", "Distributed under the table.",
+    "Students of Harvard and MIT met the Apache.", "The license MIT and the state gave was old.",
 ]
 
 
@@ -104,7 +129,8 @@ class LicenceModel:
 
     intercepts: dict[str, float]
     weights: dict[str, dict[str, float]]
-    names: dict[str, list[list[str]]]  # word pairs of each name and passage
+    templates: list[tuple[str, list[str]]]  # family and word pairs of each name and passage
+    further: list[tuple[str, list[str]]]  # of the names that may follow another licence
     least_probability: float
 
 
@@ -122,16 +148,20 @@ def fit_notices(documents: DataFrame, sample_documents: int = 300) -> LicenceMod
     Every fourth notice is held back to calibrate how probable a family must be.
 
     The ordinary text is that of the ``sample_documents`` documents whose ids have
-    the lowest hash, without paragraphs that speak of licences.
+    the lowest hash, without paragraphs that speak of licences. Their ids are
+    chosen first, so no other text leaves its task.
     """
     spark = documents.sparkSession
     notices = [(notice.format(name), family) for family, names in NAMES.items() for name in names for notice in NOTICES]
     held_back = [n for i, n in enumerate(notices) if (i + i // len(NOTICES)) % 4 == 3]
     passages = [(passage, family) for family, own in PASSAGES.items() for passage in own]
     unfamiliar = [(notice.format(name), UNKNOWN) for name in UNFAMILIAR for notice in NOTICES]
-    training = [n for n in notices if n not in held_back] + unfamiliar + passages * 3 + [(t, NONE) for t in OTHERS * 3]
+    short = [(name, family) for family, names in SHORT_NAMES.items() for name in names]
+    tags = [(notice.format(name), family) for name, family in short for notice in SHORT_NOTICES]
+    training = [n for n in notices if n not in held_back] + unfamiliar + (passages + tags) * 3 + [(t, NONE) for t in OTHERS * 3]
     made = spark.createDataFrame(training, "text string, family string")
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    sample = documents.join(F.broadcast(chosen), "doc_id", "left_semi")
     ordinary = sample.select(F.explode(F.split("text", PARAGRAPH_END)).alias("text")).where("not text rlike '(?i)licen[cs]e|copyright'")
     rows = made.union(ordinary.limit(20 * sample_documents).withColumn("family", F.lit(NONE)))
     rows = rows.select(word_pairs(F.col("text")).alias("pairs"), "family")
@@ -140,15 +170,21 @@ def fit_notices(documents: DataFrame, sample_documents: int = 300) -> LicenceMod
     families = [NONE, UNKNOWN, *NAMES]
     place = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     training = known.transform(rows).select("features", place.cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.0005, elasticNetParam=1.0, family="multinomial", maxIter=60).fit(training.coalesce(1).cache())
+    model = LogisticRegression(regParam=0.0005, elasticNetParam=1.0, family="multinomial", maxIter=60)
+    training = training.coalesce(1).cache()
+    model = model.fit(training)
+    training.unpersist()
     matrix = model.coefficientMatrix.toArray()
     weights = {f: {known.vocabulary[k]: float(w) for k, w in enumerate(row) if w} for f, row in zip(families, matrix)}
-    templates = [(f, n) for f, names in NAMES.items() for n in names] + [(f, passage) for passage, f in passages]
-    pairs = spark.createDataFrame(templates, "f string, n string")
-    names: dict[str, list[list[str]]] = {}
-    for r in pairs.select("f", word_pairs(F.col("n")).alias("p")).collect():
-        names.setdefault(r["f"], []).append(r["p"])
-    fitted = LicenceModel(dict(zip(families, map(float, model.interceptVector))), weights, names, 0.0)
+    full = [(name, family) for family, names in NAMES.items() for name in names]
+    follow = lambda words: [(f"{word} {name}", family) for name, family in short for word in words]
+
+    def with_pairs(named: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
+        rows = spark.createDataFrame(named, "name string, family string")
+        return [tuple(r) for r in rows.select("family", word_pairs(F.col("name"))).collect()]
+
+    templates, further = with_pairs(full + passages + follow(BEFORE_SHORT)), with_pairs(full + follow(BEFORE_SHORT + BEFORE_FURTHER))
+    fitted = LicenceModel(dict(zip(families, map(float, model.interceptVector))), weights, templates, further, 0.0)
 
     others = [(notice.format(name), UNKNOWN) for name in HELD_BACK for notice in NOTICES]
     checked = spark.createDataFrame(held_back + others, "text string, family string").coalesce(1)
@@ -161,7 +197,8 @@ def licences(text: Column, model: LicenceModel) -> Column:
     """Array of ``paragraph`` (number of its first line, from 0), ``family`` and ``probability`` of the notices in each whole text.
 
     Null and empty texts have none. Notices of no known family, or that match
-    no name of it, are ``unknown``.
+    no name of it, are ``unknown``. A paragraph that names several licences has a
+    row for each, the likeliest first.
     """
     vocabulary = sorted({pair for own in model.weights.values() for pair in own} | set(GRANTS))
 
@@ -185,24 +222,31 @@ def licences(text: Column, model: LicenceModel) -> Column:
                 found["pairs"].alias("pairs"),
                 F.when(s["none"] >= rest, F.when(granted, UNKNOWN).otherwise(NONE)).otherwise(top["family"]).alias("family"),
                 (top["p"] / (s["none"] + rest)).alias("probability"),
+                F.transform(s["named"], lambda x: F.struct((x["p"] / (s["none"] + x["p"])).alias("p"), x["family"].alias("family"))).alias("alone"),
             )
 
         return F.transform(F.array(sums), best)[0]
 
+    def listed(templates: list[tuple[str, list[str]]]) -> Column:
+        """One literal; names and pairs hold letters, digits, spaces and hyphens only."""
+        texts = lambda pairs: ", ".join(f"'{pair}'" for pair in sorted(set(pairs)))
+        return F.expr("array(" + ", ".join(f"struct('{f}' AS family, array({texts(pairs)}) AS pairs)" for f, pairs in templates) + ")")
+
     def confirmed(x: Column) -> Column:
-        like = F.lit(False)
-        for family, names in model.names.items():
-            for name in names:
-                common = F.size(F.array_intersect(x["pairs"], F.array(*map(F.lit, name))))
-                like = like | (x["family"] == family) & (3 * common >= 2 * len(set(name)))
+        """The paragraph's notices: its likeliest family, if a template confirms it, and the others it names."""
+        common = lambda t: F.size(F.array_intersect(x["pairs"], t["pairs"]))
+        like = F.exists(listed(model.templates), lambda t: (t["family"] == x["family"]) & (3 * common(t) >= 2 * F.size(t["pairs"])))
         sure = like & (x["probability"] >= model.least_probability)
-        named = F.when(sure, x["family"]).otherwise(UNKNOWN)
-        return F.struct(x["paragraph"].alias("paragraph"), named.alias("family"), x["probability"].alias("probability"))
+        notice = lambda family, p: F.struct(x["paragraph"].alias("paragraph"), family.alias("family"), p.alias("probability"))
+        whole = F.filter(listed(model.further), lambda t: (t["family"] != x["family"]) & (common(t) == F.size(t["pairs"])))
+        others = F.filter(x["alone"], lambda a: F.array_contains(whole["family"], a["family"]))
+        both = F.concat(F.array(notice(x["family"], x["probability"])), F.transform(others, lambda a: notice(a["family"], a["p"])))
+        return F.when(sure, both).otherwise(F.array(notice(F.lit(UNKNOWN), x["probability"])))
 
     def found(paragraphs: Column) -> Column:
         numbered = F.transform(paragraphs, lambda p, i: F.struct(i.alias("paragraph"), word_pairs(p).alias("pairs")))
         with_weight = F.filter(numbered, lambda x: F.exists(x["pairs"], lambda pair: pair.isin(vocabulary)))
-        named = F.transform(F.filter(F.transform(with_weight, scored), lambda x: x["family"] != NONE), confirmed)
+        named = F.flatten(F.transform(F.filter(F.transform(with_weight, scored), lambda x: x["family"] != NONE), confirmed))
 
         def first_line(x: Column) -> Column:
             before = F.slice(paragraphs, 1, x["paragraph"])

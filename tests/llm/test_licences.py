@@ -52,6 +52,34 @@ def test_wrapped_texts_and_names_without_versions(spark):
     assert [[(n["paragraph"], n["family"]) for n in r["x"]] for r in found] == [want for _, want in cases]
 
 
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def test_tags_short_names_and_several_licences(spark):
+    cases = [
+        ("# SPDX-License-Identifier: MIT", [(0, "mit")]),
+        ("x\n// SPDX-License-Identifier: GPL-2.0-or-later", [(1, "gpl")]),
+        ("License: MIT", [(0, "mit")]),
+        ("Licensed under GPLv2.", [(0, "gpl")]),
+        ("This tool is licensed under the GPL v2 or later", [(0, "gpl")]),
+        ("License: BSD-3-Clause\nLicense: LGPL-2.1-only", [(0, "bsd"), (1, "lgpl")]),
+        (ISC_GRANT, [(0, "isc")]),
+        ("Released under CC0 1.0 Universal.", [(0, "cc0")]),
+        ("SPDX-License-Identifier: CC0-1.0", [(0, "cc0")]),
+        ("Dual-licensed under MIT and Apache-2.0", [(0, "apache"), (0, "mit")]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT License.", [(0, "apache"), (0, "mit")]),
+        ("She taught at Harvard and MIT. The license was lost at MIT.", []),
+        ("A helicopter, the Apache, flew over the ISC and MIT.", []),
+    ]
+    plain = [(i, "The story goes on under the bridge of the town.") for i in range(100, 200)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)] + plain, "doc_id long, text string")
+    model = fit_notices(docs)
+    found = docs.where("doc_id < 100").orderBy("doc_id").select("text", licences(F.col("text"), model).alias("x")).collect()
+    assert [(r["text"], sorted((n["paragraph"], n["family"]) for n in r["x"])) for r in found] == cases
+
+
 def test_least_probability_parts_right_from_wrong():
     assert 0.6 < least_probability([(0.3, False), (0.6, False), (0.9, True), (0.95, True)]) < 0.9
     assert least_probability([(0.5, False), (0.2, True), (0.3, True), (0.9, True)]) < 0.2
