@@ -17,7 +17,8 @@ from eventlens import config
 from eventlens.operators import approx, attribution, bots, flatten, identity, quality, rollups, sessionize
 from eventlens.operators.common import with_session_fields
 from eventlens.operators import funnel as funnel_ops
-from eventlens.plans import audience, completion_credit, content, dashboard, incremental, modeling, reports, scroll_depth
+from eventlens.plans import audience, completion_credit, content, dashboard, incremental, lessons, modeling
+from eventlens.plans import people, redelivery_audit, reports, scroll_depth
 from eventlens.session import shared_dir
 from eventlens.sources import erasure, landing, publish
 from eventlens.sources.events import read_table, shard_range, table_path
@@ -36,6 +37,11 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_events")
 
 
+def events_of_both_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The exports of the site and of its course player together."""
+    return events(spark, root).unionByName(read_table(spark, root, "course_events"))
+
+
 def sessions_daily(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Daily session report over shards in [start, end]."""
     return reports.sessions_daily(events(spark, root), start, end)
@@ -310,8 +316,32 @@ def completion_attribution(spark: SparkSession, root: str, start: str = START, e
 
 def scroll_depth_by_page(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """How far visitors scroll on each page of the site and the course player."""
-    both = events(spark, root).unionByName(read_table(spark, root, "course_events"))
-    return scroll_depth.scroll_depth_by_page(both, start, end)
+    return scroll_depth.scroll_depth_by_page(events_of_both_sites(spark, root), start, end)
+
+
+def module_progress(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """How far sessions get through the lessons of each CME module."""
+    return lessons.module_progress(events_of_both_sites(spark, root), start, end)
+
+
+def cme_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """Learning record of every signed-in professional, per CME module."""
+    return lessons.cme_transcripts(events_of_both_sites(spark, root))
+
+
+def person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per person across cookies, signed-in ids and both sites."""
+    return people.person_profiles(events_of_both_sites(spark, root))
+
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, sessions and completions that each re-export of a shard added or removed."""
+    return redelivery_audit.redelivery_changes(events(spark, root), read_table(spark, root, "redelivered_events"))
+
+
+def session_engaged_agreement(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
+    """How often the tag's own engaged flag agrees with the wider engaged rule, on both sites."""
+    return rollups.session_engaged_agreement(events_of_both_sites(spark, root), start, end)
 
 
 def top_pages_per_category(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 5) -> DataFrame:

@@ -59,6 +59,14 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_COLUMNS).distinct()
 
 
+def row_digest(columns: list[str] = EVENT_COLUMNS) -> Column:
+    """SHA-256 of a row's values, nested ones included, as ``digest``.
+
+    It tells rows apart in 32 bytes, so that finding duplicates doesn't shuffle the rows themselves.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
+
+
 def shard_quality_profile(events: DataFrame) -> DataFrame:
     """Per delivered shard: rows, distinct rows, late and early rows, lag and missing fields.
 

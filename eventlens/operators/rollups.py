@@ -9,11 +9,11 @@ each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens import config
-from eventlens.functions import event_date
+from eventlens.functions import event_date, event_param, pct
 from eventlens.functions.metrics import any_event, count_events
 from eventlens.operators.filters import filter_events, require_keys
 from eventlens.operators.common import with_page_path, with_session_fields
@@ -82,6 +82,10 @@ def session_engaged_flag(
     Engaged when engagement is over ten seconds, or there are two or more page
     views, or a module completion. The tag's own ``session_engaged`` is not read.
     """
+    return _engaged_sessions(events, start, end, engaged_ms)
+
+
+def _engaged_sessions(events: DataFrame, start: str, end: str, engaged_ms: int, *more: Column) -> DataFrame:
     ev = with_session_fields(shard_range(events, start, end)).where(
         F.col("sid").isNotNull() & F.col("user_pseudo_id").isNotNull()
     )
@@ -89,6 +93,7 @@ def session_engaged_flag(
         F.sum("ms").alias("total_eng_ms"),
         _count_name(config.PAGE_VIEW).alias("page_views"),
         _count_name(config.MODULE_COMPLETE).alias("completions"),
+        *more,
     )
     engaged = (
         F.coalesce(F.col("total_eng_ms") > engaged_ms, F.lit(False))
@@ -96,3 +101,22 @@ def session_engaged_flag(
         | (F.col("completions") >= 1)
     )
     return agg.withColumn("engaged", engaged.cast("int"))
+
+
+def session_engaged_agreement(
+    events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END, engaged_ms: int = config.ENGAGED_MS
+) -> DataFrame:
+    """Sessions by the tag's own ``session_engaged`` and by the wider engaged rule, and whether the two agree.
+
+    The tag is 0 or 1, as a number or as text; one 1 in a session suffices, and a
+    session without a tag counts as not engaged.
+    """
+    text = F.coalesce(event_param("session_engaged").cast("string"), event_param("session_engaged", "string"))
+    tagged = F.max(F.when(text == "1", 1).when(text == "0", 0)).alias("tagged")
+    sessions = _engaged_sessions(events, start, end, engaged_ms, tagged)
+    found = sessions.groupBy("tagged", "engaged").agg(F.count(F.lit(1)).alias("sessions"))  # at most six rows
+    return found.select(
+        "tagged", "engaged", "sessions",
+        pct(F.col("sessions"), F.sum("sessions").over(Window.partitionBy())).alias("share_pct"),
+        (F.coalesce("tagged", F.lit(0)) == F.col("engaged")).alias("agrees"),
+    )
