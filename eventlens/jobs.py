@@ -18,7 +18,7 @@ from eventlens.operators import approx, attribution, bots, flatten, identity, qu
 from eventlens.operators.common import with_session_fields
 from eventlens.operators import funnel as funnel_ops
 from eventlens.plans import audience, completion_credit, content, dashboard, incremental, lessons, modeling
-from eventlens.plans import people, redelivery_audit, reports, scroll_depth
+from eventlens.plans import people, redelivery_audit, reports, scroll_depth, segments
 from eventlens.session import shared_dir
 from eventlens.sources import erasure, landing, publish
 from eventlens.sources.events import read_table, shard_range, table_path
@@ -354,6 +354,11 @@ def content_category_daily(spark: SparkSession, root: str, start: str = START, e
     return content.content_category_daily(events(spark, root), start, end)
 
 
+def audience_segments(spark: SparkSession, root: str, start: str = START, end: str = END, k: int = 7) -> DataFrame:
+    """Users grouped into segments by the kinds of content they read."""
+    return segments.audience_segments(events(spark, root), start, end, k)
+
+
 def suspected_bots(spark: SparkSession, root: str, start: str = START, end: str = END) -> DataFrame:
     """Cookies that look automated."""
     return bots.suspected_bots(events(spark, root), start, end)

@@ -28,7 +28,7 @@ def identity_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest ``uid``) of every cookie and user id of a cookie-uid edge list.
 
     Returns ``(cookie, label)`` and ``(uid, label)`` DataFrames as a tuple.
@@ -37,15 +37,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, checkpoint_eve
     shared_dir(spark)
     edges = edges.checkpoint()
     uid_label = edges.select("uid").distinct().withColumn("label", F.col("uid"))
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         cookie_label = edges.join(uid_label, "uid").groupBy("cookie").agg(F.min("label").alias("label"))
         new_uid_label = edges.join(cookie_label, "cookie").groupBy("uid").agg(F.min("label").alias("label"))
         jump = new_uid_label.select(F.col("uid").alias("label"), F.col("label").alias("label2"))
         new_uid_label = new_uid_label.join(jump, "label", "left").select(
             "uid", F.least("label", F.coalesce("label2", "label")).alias("label")
-        )
-        if (i + 1) % checkpoint_every == 0:
-            new_uid_label = new_uid_label.checkpoint()
+        ).checkpoint()  # read by the comparison and by the next round
         changed = (
             new_uid_label.alias("n")
             .join(uid_label.alias("o"), "uid")

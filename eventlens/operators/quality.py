@@ -70,30 +70,32 @@ def row_digest(columns: list[str] = EVENT_COLUMNS) -> Column:
 def shard_quality_profile(events: DataFrame) -> DataFrame:
     """Per delivered shard: rows, distinct rows, late and early rows, lag and missing fields.
 
-    Exact duplicates are collapsed first (with their multiplicity), so the
-    per-shard aggregate runs over distinct rows.
+    Rows are counted by digest first, so that copies show without shuffling whole rows.
     """
-    ev = events.select(*EVENT_COLUMNS)
-    distinct = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     # A profile of delivered data must not fail on a malformed date: it just has no lag.
-    d = F.try_to_date("event_date", "yyyyMMdd")
-    s = F.try_to_date("shard", "yyyyMMdd")
-    lag = F.datediff(s, d)
-    n = F.col("_n")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast("long")
-
-    return distinct.groupBy("shard").agg(
-        F.sum(n).cast("long").alias("rows"),
+    lag = F.datediff(F.try_to_date("shard", "yyyyMMdd"), F.try_to_date("event_date", "yyyyMMdd"))
+    counts = {
+        "rows": F.lit(True),
+        "late_rows": F.col("event_date") < F.col("shard"),
+        "early_rows": F.col("event_date") > F.col("shard"),
+        "no_session_id_rows": ~has_param_value("ga_session_id", "int"),
+        "no_params_rows": ~has_params(),
+        "no_user_rows": F.col("user_pseudo_id").isNull(),
+    }
+    copies = events.groupBy("shard", row_digest()).agg(
+        *[F.count_if(cond).alias(name) for name, cond in counts.items()], F.max(F.when(lag > 0, lag)).alias("lag")
+    )
+    total = {name: F.sum(name).alias(name) for name in counts}
+    return copies.groupBy("shard").agg(
+        total["rows"],
         F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),
-        weighted(F.col("event_date") < F.col("shard")).alias("late_rows"),
-        weighted(F.col("event_date") > F.col("shard")).alias("early_rows"),
-        F.coalesce(F.max(F.when(lag > 0, lag)), F.lit(0)).cast("int").alias("max_lag_days"),
-        weighted(~has_param_value("ga_session_id", "int")).alias("no_session_id_rows"),
-        weighted(~has_params()).alias("no_params_rows"),
-        weighted(F.col("user_pseudo_id").isNull()).alias("no_user_rows"),
+        (F.sum("rows") - F.count(F.lit(1))).alias("duplicate_rows"),
+        total["late_rows"],
+        total["early_rows"],
+        F.coalesce(F.max("lag"), F.lit(0)).cast("int").alias("max_lag_days"),
+        total["no_session_id_rows"],
+        total["no_params_rows"],
+        total["no_user_rows"],
     )
 
 

@@ -168,16 +168,21 @@ def geo_engagement(
 
 def campaign_performance(events: DataFrame, start=config.DEFAULT_START, end=config.DEFAULT_END) -> DataFrame:
     """Module starts and completions, users and sessions by first-touch campaign, source and medium."""
-    ev = _in_range(events, start, end)
-    agg = ev.groupBy(
-        F.col("traffic_source.name").alias("campaign"),
-        F.col("traffic_source.source").alias("source"),
-        F.col("traffic_source.medium").alias("medium"),
-    ).agg(
+    campaign = ["campaign", "source", "medium"]
+    ev = _in_range(events, start, end).select(
+        F.col("traffic_source.name").alias("campaign"), "traffic_source.source", "traffic_source.medium",
+        "user_pseudo_id", "sid", "event_name",
+    )
+    # sessions first, so that only users are left to be told apart
+    sessions = ev.groupBy(*campaign, "user_pseudo_id", "sid").agg(
+        F.count_if(F.col("event_name") == config.MODULE_START).alias("starts"),
+        F.count_if(F.col("event_name") == config.MODULE_COMPLETE).alias("completions"),
+    )
+    agg = sessions.groupBy(*campaign).agg(
         F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_distinct("user_pseudo_id", "sid").alias("sessions"),
-        F.count_if(F.col("event_name") == config.MODULE_START).alias("cme_starts"),
-        F.count_if(F.col("event_name") == config.MODULE_COMPLETE).alias("cme_completions"),
+        F.count_if(_session_present()).alias("sessions"),
+        F.sum("starts").alias("cme_starts"),
+        F.sum("completions").alias("cme_completions"),
     )
     return agg.withColumn("cme_completion_rate_pct", pct(F.col("cme_completions"), F.col("cme_starts")))
 

@@ -182,15 +182,12 @@ def page_rows(events: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("ts"),
         event_param("page_title", "string").alias("title"),
     ).where(F.col("page_path").isNotNull())
-    return merge_page_rows(
-        ev.select(
-            "page_path",
-            F.col("ts").alias("first_us"),
-            F.col("ts").alias("last_us"),
-            F.lit(1).cast("long").alias("views"),
-            F.when(F.col("title").isNotNull(), F.struct(F.col("ts"), F.col("title"))).alias("title_pick"),
-        )
+    # by title with numbers only first, which takes no sorting of page views
+    titles = ev.groupBy("page_path", "title").agg(
+        F.min("ts").alias("first_us"), F.max("ts").alias("last_us"), F.count(F.lit(1)).alias("views")
     )
+    title = F.when(F.col("title").isNotNull(), F.struct(F.col("last_us").alias("ts"), "title"))
+    return merge_page_rows(titles.withColumn("title_pick", title))
 
 
 def merge_page_rows(rows: DataFrame) -> DataFrame:
