@@ -120,7 +120,7 @@ class TokenCounter(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -131,7 +131,7 @@ class TokenCounter(dict):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         pairs = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.transducer = MergeTransducer(set(model["vocab"]) - set(special), {p: i for i, p in enumerate(pairs)})
-        self.cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
+        self.cut = ByteLevel(add_prefix_space=False).pre_tokenize_str  # the file's own; its merges aren't needed twice
         self.symbols = {ord(c): self.cut(c)[0][0] for c in map(chr, range(0x250)) if _LETTERS.fullmatch(c)}
         self.space = self.cut(" ")[0][0]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
