@@ -52,30 +52,43 @@ def _mean_profile() -> list[Column]:
     return [F.avg(F.get("profile", F.lit(i))) for i in range(len(CATEGORIES))]
 
 
+def _moved(profiles: DataFrame, before: list[Centre], centres: list[Centre]) -> tuple[float, list[Centre]]:
+    """Put each user to the nearest of ``centres``: the new mean profiles, and the share of users that this brings nearer.
+
+    Users were in the segment of the nearest centre in ``before``. A segment that nobody is in keeps its centre.
+    """
+    distances = _distances(centres)
+    nearer = F.get(distances, _nearest(before)) > F.array_min(distances)
+    found = profiles.groupBy(_nearest(centres).alias("segment")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(nearer).alias("nearer"), *_mean_profile()
+    ).collect()
+    means = {r["segment"]: tuple(r)[3:] for r in found}
+    share = sum(r["nearer"] for r in found) / sum(r["users"] for r in found)
+    return share, [means.get(i, c) for i, c in enumerate(centres)]
+
+
 def audience_segments(
     events: DataFrame, start: str = config.DEFAULT_START, end: str = config.DEFAULT_END,
-    k: int = 7, min_views: int = 5, max_misplaced: float = 0.001, max_rounds: int = 200,
+    k: int = 7, min_views: int = 5, max_misplaced: float = 0.005, max_rounds: int = 200,
 ) -> DataFrame:
     """Each user's segment, and the distance of their profile to the segment's mean profile.
 
     Segments start as the users of each favourite category. Each round moves
     every user to the nearest mean and takes new means, which only brings users
     nearer to them, until at most ``max_misplaced`` of the users are nearer to
-    another segment's mean than to their own. Only the ``k`` means leave Spark.
+    another segment's mean than to their own. A round is one pass over the
+    users, and only the ``k`` means leave Spark.
     """
     profiles = reading_profiles(events, start, end, min_views).checkpoint()  # read in each round
     before = _first_centres(profiles, k)
     if not before:
         return profiles.select("user_pseudo_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    placed = profiles.withColumn("segment", _nearest(before))
+    _, centres = _moved(profiles, before, before)
     for _ in range(max_rounds):
-        means = {r[0]: tuple(r)[1:] for r in placed.groupBy("segment").agg(*_mean_profile()).collect()}
-        numbers = sorted(means)  # segments that nobody is in any more are gone
-        centres = [means[n] for n in numbers]
-        own = F.array_position(F.array(*map(F.lit, numbers)), F.col("segment")).cast("int") - 1
-        distance = F.get(_distances(centres), own)
-        misplaced = F.avg((distance > F.array_min(_distances(centres))).cast("int"))
-        if placed.agg(misplaced).first()[0] <= max_misplaced:
-            return placed.select("user_pseudo_id", own.alias("segment"), F.sqrt(distance).alias("distance"))
-        placed = profiles.withColumn("segment", _nearest(centres))
+        share, after = _moved(profiles, before, centres)
+        if share <= max_misplaced:
+            own = _nearest(before)
+            distance = F.sqrt(F.get(_distances(centres), own))
+            return profiles.select("user_pseudo_id", own.alias("segment"), distance.alias("distance"))
+        before, centres = centres, after
     raise RuntimeError(f"the segments still changed after {max_rounds} rounds")
