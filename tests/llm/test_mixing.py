@@ -42,3 +42,13 @@ def test_thousands_of_categories_are_raked_on_the_cluster(spark, monkeypatch):
     both = by_driver.select("doc_id", F.col("sampling_rate").alias("a")).join(by_cluster, "doc_id")
     n, apart = both.agg(F.count("a"), F.max(F.abs(F.col("a") - F.col("sampling_rate")))).first()
     assert n == 60_000 and apart < 0.01
+
+
+def test_rates_do_not_depend_on_where_cells_are_raked(spark, monkeypatch):
+    rows = [(i, "abcde"[i * i % 5], "xyz"[i * i * i % 7 % 3], 1 + i * i % 977) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long").coalesce(2)
+    rates = []
+    for cells in (mixing.MAX_CELLS, 1):
+        monkeypatch.setattr(mixing, "MAX_CELLS", cells)
+        rates.append(sorted(mixing.with_rates(docs, ["source", "lang"], F.col("n")).select("doc_id", "sampling_rate").collect()))
+    assert rates[0] == rates[1] and len({rate for _, rate in rates[0]}) > 5
