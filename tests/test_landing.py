@@ -3,8 +3,10 @@
 import pathlib
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from eventlens import jobs
 from eventlens.operators import quality
 from eventlens.schema import EVENT_SCHEMA
 from eventlens.sources import landing
@@ -143,3 +145,19 @@ def test_quality_profile_tolerates_malformed_dates(spark):
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     r = quality.shard_quality_profile(ev).first()
     assert (r["rows"], r["late_rows"], r["early_rows"], r["max_lag_days"]) == (3, 1, 1, 2)
+
+
+def test_validated_and_quarantined_rows_are_written_without_sorting(spark, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def parquet(self, *args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(self, *args, **options)
+
+    root = tempfile.mkdtemp(prefix="check-", dir="/tmp")
+    rows = [_row("20201101", "20201101", 1604232000000000), _row("20201101", "20201101", 1604232000000000, user=None)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(f"{root}/web_events.parquet")
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    assert [r["reasons"] for r in jobs.quarantine_invalid_events(spark, root).collect()] == [["no_user"]]
+    assert open_files and min(open_files) >= 2  # one for each outcome
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
