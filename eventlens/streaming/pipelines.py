@@ -22,7 +22,7 @@ from eventlens.operators.funnel import funnel_report, stage_table
 from eventlens.operators.sessionize import sessionize_by_inactivity
 from eventlens.plans.reports import session_metrics_by_period
 from eventlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from eventlens.session import table_exists
+from eventlens.session import open_file_per_partition, table_exists
 from eventlens.sources.landing import LANDED, with_landing_status
 
 
@@ -51,13 +51,9 @@ def run_landing(
     across restarts, and the source is read once for both outcomes.
     """
     checked = with_landing_status(stream)
-    q = _start(
-        checked.writeStream.format("parquet").partitionBy("status", "shard").option("path", f"{base}/table"),
-        f"{base}/_checkpoints/table",
-        available_now,
-        processing_time,
-    )
-    return _finish([q], wait)
+    sink = checked.writeStream.format("parquet").partitionBy("status", "shard").option("path", f"{base}/table")
+    with open_file_per_partition(stream.sparkSession):
+        return _finish([_start(sink, f"{base}/_checkpoints/table", available_now, processing_time)], wait)
 
 
 LANDED_STREAM_SCHEMA = T.StructType(

@@ -3,6 +3,7 @@
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import jobs
 from eventlens.operators import sessionize
@@ -74,3 +75,15 @@ def test_stream_source_keeps_shard_of_partitioned_folders(spark, sf001):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     pipelines.run_landing(read_event_stream(spark, f"{src}/export"), base)
     assert _sorted(pipelines.read_landed_stream(spark, base)) == _sorted(ev)
+
+
+def test_landing_stream_keeps_a_file_open_per_shard_instead_of_sorting(spark, sf001, monkeypatch):
+    open_files, wait = [], StreamingQuery.awaitTermination
+
+    def await_termination(self, *args):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return wait(self, *args)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", await_termination)
+    jobs.stream_land_events(spark, sf001)
+    assert open_files and min(open_files) > 100
