@@ -19,6 +19,7 @@ from eventlens.session import table_exists
 from eventlens.sources import landing
 
 _USER, _COOKIE = "user:", "cookie:"
+LISTED_MAX = 2_000_000  # people on a list that is sent to every task: short strings, some 200 MB
 
 
 def _person() -> Column:
@@ -110,20 +111,20 @@ class ErasableTables:
             new.write.mode("append").parquet(f"{self.base}/suppressed")
 
     def _allowed(self, events: DataFrame) -> DataFrame:
-        listed = broadcast_if_small(self.suppressed())
+        listed = broadcast_if_small(self.suppressed(), LISTED_MAX)
         return events.withColumn("person", _person()).join(listed, "person", "left_anti").drop("person")
 
     def _sweep(self) -> None:
         """Rewrite the shards that hold rows of people on the list."""
-        listed = broadcast_if_small(self.suppressed())
+        listed = broadcast_if_small(self.suppressed(), LISTED_MAX)
         for name in self.names:
             found = self.read(name).withColumn("person", _person()).join(listed, "person", "left_semi")
             shards = [r["shard"] for r in found.select("shard").distinct().collect()]  # names of days
             if shards:
                 concerned = self.read(name).where(F.col("shard").isin(shards))
-                self._replace(name, self._allowed(concerned), concerned.select("shard").distinct())
+                self._replace(name, self._allowed(concerned), concerned.select("shard").distinct(), clustered=True)
 
-    def _replace(self, name: str, rows: DataFrame, shards: DataFrame) -> None:
+    def _replace(self, name: str, rows: DataFrame, shards: DataFrame, clustered: bool = False) -> None:
         """Overwrite shards by ``rows``, which may come from the table itself; shards without rows become empty."""
         emptied = []
         if table_exists(self.spark, self._path(name)):
@@ -131,7 +132,7 @@ class ErasableTables:
             stored = self.spark.read.schema(REDELIVERY_SCHEMA).parquet(self._path(name)).select("shard", folder).distinct()
             gone = stored.join(shards, "shard", "left_semi").join(rows.select("shard").distinct(), "shard", "left_anti")
             emptied = [f"{self._path(name)}/{unquote(r['folder'])}" for r in gone.collect()]
-        landing.write_by_shard(rows, self._path(name))
+        landing.write_by_shard(rows, self._path(name), clustered)
         landing.empty_folders(rows.drop("shard"), emptied)
 
 

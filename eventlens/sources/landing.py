@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.common import broadcast_if_small
 from eventlens.operators.quality import valid_yyyymmdd
 from eventlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from eventlens.session import table_exists
+from eventlens.session import open_file_per_partition, table_exists
 
 QUARANTINE_CHECKS = ("invalid_event_date", "invalid_shard", "no_timestamp")
 
@@ -48,15 +48,15 @@ def quarantine_path(table: str) -> str:
     return f"{table}/status={QUARANTINE}"
 
 
-def write_by_shard(df: DataFrame, path: str) -> None:
-    """Overwrite the shards that ``df`` holds; the others stay as they are."""
-    (
-        df.hint("rebalance", "shard")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("shard")
-        .parquet(path)
-    )
+def write_by_shard(df: DataFrame, path: str, clustered: bool = False) -> None:
+    """Overwrite the shards that ``df`` holds; the others stay as they are.
+
+    Rows read from a table partitioned by shard are ``clustered`` already and need no shuffle.
+    """
+    rows = df if clustered else df.hint("rebalance", "shard")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("shard")
+    with open_file_per_partition(df.sparkSession):
+        writer.parquet(path)
 
 
 def empty_folders(like: DataFrame, folders: list[str]) -> None:

@@ -72,3 +72,15 @@ def test_nothing_stored_and_nobody_asked(spark):
     tables.merge("web_events", spark.createDataFrame([], EVENT_SCHEMA))
     tables.erase(_ids(spark))
     assert _left(tables) == [] and tables.suppressed().isEmpty()
+
+
+def test_erasing_shuffles_no_stored_rows(spark, monkeypatch):
+    # Made-up people.
+    tables = ErasableTables(spark, tempfile.mkdtemp(prefix="erase-", dir="/tmp"), NAMES)
+    rows = [_row(f"2020110{1 + n % 3}", n, f"c{n}", f"u{n % 4}") for n in range(12)]
+    tables.merge("web_events", spark.createDataFrame(rows, EVENT_SCHEMA))
+    frame, moved = type(spark.range(1)), []
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda self, name, *keys: moved.append(name) or hint(self, name, *keys))
+    tables.erase(_ids(spark, "u1"))
+    assert "rebalance" not in moved and _left(tables) == [n for n in range(12) if n % 4 != 1]
