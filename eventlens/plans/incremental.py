@@ -10,6 +10,7 @@ the log.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from eventlens.functions import event_date, event_param, event_time, page_path
 from eventlens.plans.reports import session_metrics_by_period
 from eventlens.session import table_exists
 from eventlens.sources.events import shard_range
+from eventlens.sources.landing import write_by_shard
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("shard", T.StringType()), T.StructField("finished_at", T.TimestampType())])
 
@@ -92,24 +94,33 @@ def delivered_shards(events: DataFrame) -> list[str]:
     return sorted(r["shard"] for r in events.select("shard").distinct().collect())
 
 
+def split_by_shard(rows: DataFrame, base: str) -> DataFrame:
+    """Store rows by shard in a new folder under ``base``, so that taking one shard reads no other.
+
+    An export's files may hold rows of any shard; without this, each shard would take a pass over all of them.
+    """
+    folder = f"{base}/by-shard/{uuid.uuid4().hex}"
+    write_by_shard(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class IncrementalDailyReport:
     """The daily session report maintained shard by shard under ``base``."""
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
+        self.spark, self.base = spark, base
         self.partials = f"{base}/partials"
         self.report = f"{base}/report"
         self.progress = f"{base}/progress"
 
-    def process_shards(self, events: DataFrame, shards: list[str]) -> None:
-        """Fold consecutive shards in: store their session-day partials, then recompute every date they touch.
+    def process_shards(self, rollup: DataFrame, shards: list[str]) -> None:
+        """Fold consecutive shards of a session-day ``rollup`` in: store their partials, then recompute every date they touch.
 
         Late rows carry earlier dates, so those dates are recomputed from the
         partials of all shards delivered so far. Partials are keyed by shard
         and overwritten, so redoing a shard after a stop changes nothing.
         """
-        first, last = min(shards), max(shards)
-        part = session_day_rollup_with_shard(shard_range(events, first, last))
+        part = shard_range(rollup, min(shards), max(shards))
         (
             part.hint("rebalance", "date", "shard")
             .write.option("partitionOverwriteMode", "dynamic")
@@ -152,8 +163,10 @@ class IncrementalDailyReport:
         todo = pending_shards(self.spark, self.progress, events, shards)
         if stop_after is not None:
             todo = todo[:stop_after]
+        if todo:
+            rollup = split_by_shard(session_day_rollup_with_shard(shard_range(events, todo[0], todo[-1])), self.base)
         for i in range(0, len(todo), per_batch):
-            self.process_shards(events, todo[i : i + per_batch])
+            self.process_shards(rollup, todo[i : i + per_batch])
         return len(todo)
 
     def read(self) -> DataFrame:
@@ -176,23 +189,24 @@ CATALOG_SCHEMA = T.StructType(
 
 
 def page_rows(events: DataFrame) -> DataFrame:
-    """Per page path of the page views: first and last time, views and the latest titled row."""
+    """Per shard and page path of the page views: first and last time, views and the latest titled row."""
     ev = events.where(F.col("event_name") == "page_view").select(
+        "shard",
         page_path(event_param("page_location", "string")).alias("page_path"),
         F.col("event_timestamp").alias("ts"),
         event_param("page_title", "string").alias("title"),
     ).where(F.col("page_path").isNotNull())
     # by title with numbers only first, which takes no sorting of page views
-    titles = ev.groupBy("page_path", "title").agg(
+    titles = ev.groupBy("shard", "page_path", "title").agg(
         F.min("ts").alias("first_us"), F.max("ts").alias("last_us"), F.count(F.lit(1)).alias("views")
     )
     title = F.when(F.col("title").isNotNull(), F.struct(F.col("last_us").alias("ts"), "title"))
-    return merge_page_rows(titles.withColumn("title_pick", title))
+    return merge_page_rows(titles.withColumn("title_pick", title), "shard", "page_path")
 
 
-def merge_page_rows(rows: DataFrame) -> DataFrame:
-    """Combine page rows by path: earliest first, latest last, summed views, latest title (greatest on ties)."""
-    return rows.groupBy("page_path").agg(
+def merge_page_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Combine page rows by their keys: earliest first, latest last, summed views, latest title (greatest on ties)."""
+    return rows.groupBy(*keys).agg(
         F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
         F.sum("views").cast("long").alias("views"),
@@ -209,14 +223,17 @@ class PageCatalog:
     """
 
     def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
+        self.spark, self.base = spark, base
         self.pages = f"{base}/pages"
         self.progress = f"{base}/progress"
 
     def merge_shards(self, events: DataFrame, shards: list[str]) -> None:
         """Insert new pages and update existing ones from the page views of each shard."""
+        if not shards:
+            return
+        pages = split_by_shard(page_rows(events.where(F.col("shard").isin(shards))), self.base)
         for shard in shards:
-            rows = page_rows(shard_range(events, shard, shard)).write.option("partitionOverwriteMode", "static")
+            rows = shard_range(pages, shard, shard).drop("shard").write.option("partitionOverwriteMode", "static")
             rows.mode("overwrite").parquet(f"{self.pages}/shard={shard}")
             record_shards(self.spark, self.progress, [shard])
 
@@ -230,7 +247,7 @@ class PageCatalog:
         """The current catalog: page_path, first_seen, last_seen, views, title."""
         if not table_exists(self.spark, self.pages):
             return self.spark.createDataFrame([], "page_path string, first_seen timestamp, last_seen timestamp, views bigint, title string")
-        snap = merge_page_rows(self.spark.read.schema(CATALOG_SCHEMA).parquet(self.pages))
+        snap = merge_page_rows(self.spark.read.schema(CATALOG_SCHEMA).parquet(self.pages), "page_path")
         return snap.select(
             "page_path",
             event_time("first_us").alias("first_seen"),

@@ -85,3 +85,14 @@ def test_publish_replaces_and_registers_views(spark, sf01):
     assert again == rows
     assert spark.table("v_sessions_daily").count() == rows["v_sessions_daily"]
     assert os.path.exists(sf01)
+
+
+def test_events_are_read_once_for_all_shards(spark, sf001, monkeypatch):
+    ev = jobs.events(spark, sf001).where("shard <= '20201103'")
+    passes, split = [], incremental.shard_range
+    monkeypatch.setattr(incremental, "shard_range", lambda rows, *ends: (rows is ev and passes.append(ends)) or split(rows, *ends))
+    job = incremental.IncrementalDailyReport(spark, tempfile.mkdtemp(prefix="once-", dir="/tmp"))
+    assert job.run(ev) > 2 and len(passes) == 1
+    assert _sorted(job.read()) == _sorted(reports.sessions_daily(ev, None, None))
+    catalog = incremental.PageCatalog(spark, tempfile.mkdtemp(prefix="once-", dir="/tmp"))
+    assert catalog.run(ev) > 2 and len(passes) == 1
