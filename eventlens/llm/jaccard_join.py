@@ -47,9 +47,9 @@ def frequencies(documents: DataFrame) -> np.ndarray:
     return total
 
 
-def prefix_length(size: int, percent: int) -> int:
-    """Of how many first elements a set shares some with every set that is alike."""
-    return size + (-percent * size) // 100 + least_shared(size)
+def prefix_length(size: int, percent: int, shared: int = 1) -> int:
+    """Of how many first elements a set shares at least ``shared`` with every set that is alike."""
+    return size + (-percent * size) // 100 + shared
 
 
 def least_shared(size: int) -> int:
@@ -69,7 +69,7 @@ def signatures(documents: DataFrame, percent: int) -> DataFrame:
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 frequent = rank[(found >> COUNTER_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(58)
                 ordered = frequent | found * ORDERS[0] >> np.uint64(6)
-                n = prefix_length(len(found), percent) if len(found) else 0
+                n = prefix_length(len(found), percent, least_shared(len(found))) if len(found) else 0
                 keys.append(np.partition(ordered, n - 1)[:n].view(np.int64) if n else ordered.view(np.int64))
             signed = pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *signed], schema.names)
@@ -84,7 +84,7 @@ def _shared_prefixes(percent: int) -> Callable:
     """Passes on pairs that share enough first elements under each of the further orders."""
 
     def of_block(block: pd.DataFrame, sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
-        lengths = [prefix_length(len(s), percent) for s in sets]
+        lengths = [prefix_length(len(s), percent, least_shared(len(s))) for s in sets]
         least = np.array([least_shared(len(s)) for s in sets])
         first = [[np.sort(np.partition(s * order, n - 1)[:n]) for s, n in zip(sets, lengths)] for order in ORDERS[1:]]
 
