@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +38,13 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
 def columns(table: DataFrame) -> list[Column]:
     """The columns of a table by their names, which may hold dots and other marks."""
     return [F.col("`" + c.replace("`", "``") + "`") for c in table.columns]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Texts cut at every space: the distinct words, the number of each word in turn, and where each text begins and ends.
+
+    An empty text has one empty word.
+    """
+    words = pc.split_pattern(texts, " ")
+    coded = words.flatten().dictionary_encode()
+    return coded.dictionary, coded.indices, np.cumsum(np.append(0, pc.list_value_length(words)))

@@ -11,22 +11,27 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import stored
+from eventlens.llm.common import split_words, stored
 
 MAX_CODE_BITS = 18  # a lookup table for decoding has 2**18 entries
 BLOCK = 256  # ids between two checkpoints
 FRAME_IDS = 1 << 20  # a frame ends with the document that reaches so many ids
-MAX_WORDS = 500_000  # encoded words kept by a worker
-MAX_WORD_CHARS = 64
+MAX_WORDS = 500_000  # a worker that has encoded more words forgets them
+MAX_WORD_CHARS = 64  # longer words are encoded but not kept
+TEXTS = 2048  # encoded together
+WORDS = 20_000  # new words encoded together
 
-_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įıĲ-ɏ]+")  # without İ, whose lower case ends with a combining dot
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įıĲ-ɏ]+"  # without İ, whose lower case ends with a combining dot
+_WORD = rf"^(?P<letters>{_LETTERS})(?P<marks>[!-/:-@\[-`{{-~]*)$"
+NOTHING = pa.scalar(b"", pa.large_binary())
 
 FRAMES = "start long, doc_ids array<bigint>, lengths array<bigint>, checkpoints array<bigint>, payload binary"
 FRAME_TYPES = {
@@ -42,35 +47,74 @@ class WordEncoder(dict):
     """Ids of words by the tokenizers library, as little-endian 32-bit integers.
 
     For tokenizers that drop white space and cut at it, so that a text's ids
-    are those of its words.
+    are those of its words. If the tokenizer also lower-cases words, cuts marks
+    off them and has tokens of its own for their ends, new words of plain
+    letters are encoded many at a time, in lower case.
     """
 
     def __init__(self, path: str):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         probe = "Ab, a\nb  12"
         if self.encode(probe) != b"".join(map(self.encode, probe.split())):
             raise ValueError(f"{path}: white space matters to this tokenizer")
+        self.by_letters = Tokenizer(self.tokenizer.model)  # without the steps that plain words don't need
+        cut = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_letters.pre_tokenizer = pre_tokenizers.Sequence(list(cut))
+        vocabulary, suffix = self.by_letters.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        probes = [c for c in map(chr, range(0x250)) if re.fullmatch(_LETTERS, c)] + ["Words", "ÉTÉ"]
+        found = self._letters([p.lower() for p in probes]) if suffix else []
+        self.plain = found == [self.encode(p) for p in probes] and self.encode("a.,") == self.encode("a") + self.encode(".,")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ",." and _LETTERS.fullmatch(word, 0, len(word) - 1):
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.encode(word)
-        if len(word) <= MAX_WORD_CHARS:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [self.encode(w) for w in words]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words of plain letters."""
+        found = []
+        for i in range(0, len(words), WORDS):
+            joined = self.by_letters.encode_batch_fast([" ".join(words[i : i + WORDS])], add_special_tokens=False)
+            ids = np.array(joined[0].ids, "<u4")
+            ends = [0, *(4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()]
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip(ends, ends[1:])]
+        return found
+
+    def _ids(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """Ids of each word, where ``encode`` finds those of new words. Null stays null."""
+        if len(self) > MAX_WORDS:
+            self.clear()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self]
+        self.update(zip(new, encode(new), strict=True))
+        ids = pa.array([self[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        for word in new:
+            if len(word) > MAX_WORD_CHARS:
+                del self[word]
         return ids
 
+    def texts(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts, cut at spaces and line ends only."""
+        words, numbers, ends = split_words(pc.replace_substring(texts, "\n", " "))
+        if self.plain:
+            letters, marks = pc.extract_regex(words, _WORD).flatten()  # null for other words
+            others = self._ids(pc.if_else(letters.is_valid(), None, words), self._each)
+            marked = self._ids(pc.utf8_lower(letters), self._letters), self._ids(marks, self._each), NOTHING
+            ids = pc.coalesce(pc.binary_join_element_wise(*marked), others)
+        else:
+            ids = self._ids(words, self._each)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.take(numbers)), NOTHING)
+
     def text(self, text: str) -> bytes:
-        """Ids of a whole text, cut at spaces and line ends only."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return self.texts(pa.array([text]))[0].as_py()
 
 
 @functools.lru_cache(maxsize=1)
@@ -84,16 +128,17 @@ def encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
     A ``part`` is a range of ``doc_id``; ``before`` counts the ids of its earlier
     documents. Null and empty texts have the end id alone.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end = pa.scalar(np.array([end_id], "<u4").tobytes(), pa.large_binary())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for batch in batches:
-            rows = [_encoder(tokenizer_path).text(t or "") + end for t in batch.column("text").to_pylist()]
-            sizes = np.array([len(r) // 4 for r in rows], np.int64)
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
+            texts = _encoder(tokenizer_path).texts(batch.column("text").fill_null(""))
+            rows = pc.binary_join_element_wise(texts, end, NOTHING)
+            sizes = pc.binary_length(rows).to_numpy() // 4
             before = total + np.cumsum(sizes) - sizes
             total += int(sizes.sum())
-            columns = [batch.column("part"), batch.column("doc_id"), pa.array(before), pa.array(rows, pa.binary())]
+            columns = [batch.column("part"), batch.column("doc_id"), pa.array(before), rows.cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "before", "ids"])
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))

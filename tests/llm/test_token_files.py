@@ -67,6 +67,23 @@ def test_every_letter_before_a_mark_equals_the_library():
         assert encoder.text(word) == ids, word
 
 
+def test_new_words_of_letters_are_encoded_together(monkeypatch):
+    encoder, library = token_files.WordEncoder(PATH), Tokenizer.from_file(PATH)
+    text = " ".join(f"{a}{b}Été{a}{'.,!'[i % 3]}" for i, a in enumerate("abcdefghij") for b in "KLMNOPQRST")
+    one_by_one, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda word: one_by_one.append(word) or encode(word))
+    assert encoder.text(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sorted(one_by_one) == ["!", ",", "."]
+
+
+def test_forgetting_words_keeps_ids(monkeypatch):
+    monkeypatch.setattr(token_files, "MAX_WORDS", 2)
+    monkeypatch.setattr(token_files, "MAX_WORD_CHARS", 4)
+    monkeypatch.setattr(token_files, "WORDS", 2)
+    encoder, text = token_files.WordEncoder(PATH), "Some words, some longer; some\n\nwords again x1y2z3."
+    assert [encoder.text(t) for t in (text, "", text)] == [encoder.encode(t) for t in (text, "", text)]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = new_folder(spark, "test-token-files")
