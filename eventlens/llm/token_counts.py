@@ -21,16 +21,24 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.common import split_words
+
 MAX_STATES = 200_000  # compiled states kept by a worker; beyond that, compilation starts anew
-MAX_CHUNKS = 400_000  # chunk counts kept by a worker
+MAX_CHUNKS = 400_000  # a worker that has counted more chunks forgets them
 MAX_CHUNK_CHARS = 64  # longer chunks are counted but not kept
+MAX_SIDE_BY_SIDE = 64  # symbols; longer pieces are read alone
+TEXTS = 1024  # counted together
 
 _RESET = re.compile(r"(?<=\S) (?=\S)")
-_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
-_MARKS = "#$%&*!?.,;:"  # a run of them is a piece of its own
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏ]+"
+_MARKS = "[#$%&*!?.,;:]+"  # a run of them is a piece of its own
+_WORD = re.compile(f" ?{_LETTERS}")
+_WORDS = re.compile(rf" ?{_LETTERS}(?:{_MARKS})?(?:\n{_LETTERS}(?:{_MARKS})?)*")  # a single line end is a piece of its own, too
+_PIECE = re.compile(rf" ?{_LETTERS}|{_MARKS}|\n")
 _IRREGULAR = -1  # instead of a count
 NO_GAIN = 1 << 15  # stands for no token gained, as a longer token can also replace several
 
@@ -119,6 +127,35 @@ class MergeTransducer:
             total += move & 0xFFFF
         return total - NO_GAIN * (len(piece) - 1) + self._last_token(self.cuts[state], piece[-1])[1]  # no state follows
 
+    def count_all(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of tokens of many pieces, read side by side: each transition is looked up once for all of them.
+
+        ``symbols`` holds the pieces one after another; each starts where the one before ends.
+        """
+        if len(self.cuts) > MAX_STATES:
+            self.restart()
+        sizes = np.diff(ends)
+        order = np.argsort(-sizes, kind="stable")
+        start, sizes = ends[:-1][order], sizes[order]
+        state, total, known = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64), self.moves.get
+        alone = int(np.searchsorted(-sizes, -MAX_SIDE_BY_SIDE))
+        for i in range(alone):
+            total[i] = self.count("".join(map(chr, symbols[start[i] : start[i] + sizes[i]])))
+        for k in range(sizes[alone] if alone < len(sizes) else 0):
+            ending, going = np.searchsorted(-sizes, (-k, -k - 1))
+            keys = state[alone:ending] << 10 | symbols[start[alone:ending] + k]
+            distinct, place = np.unique(keys[: going - alone], return_inverse=True)
+            moves = [known(key) or self._compile(key >> 10, chr(key & 1023)) for key in distinct.tolist()]
+            move = np.array(moves, np.int64)[place]
+            state[alone:going] = move >> 16
+            total[alone:going] += (move & 0xFFFF) - NO_GAIN
+            distinct, place = np.unique(keys[going - alone :], return_inverse=True)
+            gained = [self._last_token(self.cuts[key >> 10], chr(key & 1023))[1] for key in distinct.tolist()]
+            total[going:ending] += np.array(gained, np.int64)[place]
+        counts = np.empty_like(total)
+        counts[order] = total
+        return counts
+
 
 class TokenCounter(dict):
     """Token counts of texts. As a dict: counts of `` word`` by ``word``, made when a text first holds it."""
@@ -137,50 +174,65 @@ class TokenCounter(dict):
         pairs = (tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
         self.transducer = MergeTransducer(set(model["vocab"]) - set(special), {p: i for i, p in enumerate(pairs)})
         self.cut = ByteLevel(add_prefix_space=False).pre_tokenize_str  # the file's own; its merges aren't needed twice
-        self.symbols = {ord(c): self.cut(c)[0][0] for c in map(chr, range(0x250)) if _LETTERS.fullmatch(c)}
-        self.space = self.cut(" ")[0][0]
+        every_byte = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]))
+        self.symbols = np.zeros(256, np.int64)  # by byte
+        self.symbols[list(every_byte.encode())] = [ord(s) for piece, _ in self.cut(every_byte) for s in piece]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
 
-    def chunk(self, chunk: str) -> int:
-        """Tokens of a chunk at whose ends the machine is in its start state."""
+    def _pieces(self, chunk: str) -> list[str]:
+        if _WORD.fullmatch(chunk):
+            return [chunk]
+        if _WORDS.fullmatch(chunk) and not self.special.search(chunk):
+            return _PIECE.findall(chunk)
         parts = self.special.split(chunk)
-        return len(parts) - 1 + sum(self.transducer.count(p) for part in parts if part for p, _ in self.cut(part))
-
-    def __missing__(self, word: str) -> int:
-        if not word or word[0].isspace() or word[-1].isspace():
-            n = _IRREGULAR  # the spaces around it aren't single, so the machine isn't in its start state there
-        elif word[-1] in _MARKS and _LETTERS.fullmatch(bare := word.rstrip(_MARKS)) and not self.special.search(word):
-            n = self[bare] + self.transducer.count(word[len(bare) :])
-        elif _LETTERS.fullmatch(word):
-            n = self.transducer.count(self.space + word.translate(self.symbols))  # one piece, as letters aren't cut
-        else:
-            n = self._after_line_end(word) or self.chunk(" " + word)
-        if len(word) <= MAX_CHUNK_CHARS:
-            if len(self) >= MAX_CHUNKS:
-                self.clear()
-            self[word] = n
-        return n
-
-    def _after_line_end(self, word: str) -> int | None:
-        """Tokens of a chunk of two lines, the last a plain word: the single line end between them is a token of its own."""
-        head, _, last = word.partition("\n")
-        if not head or head[-1].isspace() or not _LETTERS.fullmatch(last):
-            return None
-        return self[head] + 1 + self.transducer.count(last.translate(self.symbols))
+        pieces = [part[a:b] for part in parts if part for _, (a, b) in self.cut(part)]
+        return pieces + [" "] * (len(parts) - 1)  # a special token counts as one, like a space
+
+    def _count(self, chunks: list[str]) -> np.ndarray:
+        """Tokens of chunks at whose ends the machine is in its start state."""
+        pieces: dict[str, int] = {}
+        numbers, owners = [], []
+        for i, chunk in enumerate(chunks):
+            for piece in self._pieces(chunk):
+                numbers.append(pieces.setdefault(piece, len(pieces)))
+                owners.append(i)
+        encoded = [piece.encode() for piece in pieces]
+        symbols = self.symbols[np.frombuffer(b"".join(encoded), np.uint8)]
+        counts = self.transducer.count_all(symbols, np.cumsum([0, *map(len, encoded)]))
+        totals = np.zeros(len(chunks), np.int64)
+        np.add.at(totals, np.array(owners, np.int64), counts[np.array(numbers, np.int64)])
+        return totals
+
+    def _words(self, words: list[str]) -> np.ndarray:
+        """Tokens of each `` word``, or ``_IRREGULAR``."""
+        if len(self) > MAX_CHUNKS:
+            self.clear()
+        missing = [word for word in words if word not in self]
+        new = [word for word in missing if word and not word[0].isspace() and not word[-1].isspace()]
+        self.update(dict.fromkeys(missing, _IRREGULAR))  # stays so where the spaces around a word aren't single
+        self.update(zip(new, self._count([" " + word for word in new]).tolist()))
+        counts = np.array([self[word] for word in words], np.int64)
+        for word in missing:
+            if len(word) > MAX_CHUNK_CHARS:
+                del self[word]
+        return counts
 
     def _irregular(self, text: str) -> int:
         first, *rest = _RESET.split(text)
-        return self.chunk(first) + sum(self.chunk(" " + chunk) for chunk in rest)
+        return int(self._count([first, *(" " + chunk for chunk in rest)]).sum())
 
     def count(self, texts: list[str]) -> np.ndarray:
-        """Tokens of each text, from one prefix sum over the chunks of all of them."""
-        ends, counts = [0], []
-        for text in texts:
-            first, *rest = text.split(" ")
-            counts.append(self.chunk(first) if first and first == first.strip() else _IRREGULAR)
-            counts.extend(map(self.__getitem__, rest))
-            ends.append(len(counts))
-        found = np.array(counts, np.int64)
+        """Tokens of each text, from one prefix sum over the chunks of many of them."""
+        return np.concatenate([np.zeros(0, np.int64), *(self._totals(texts[i : i + TEXTS]) for i in range(0, len(texts), TEXTS))])
+
+    def _totals(self, texts: list[str]) -> np.ndarray:
+        words, numbers, ends = split_words(pa.array(texts, pa.large_string()))
+        found = self._words(words.to_pylist())[numbers]
+        del words, numbers
+        pa.default_memory_pool().release_unused()  # counting goes on in Python's memory
+        first = [text.partition(" ")[0] for text in texts]
+        regular = np.array([bool(f) and f == f.strip() for f in first])
+        found[ends[:-1]] = np.where(regular, self._count(first), _IRREGULAR)
         irregular = found == _IRREGULAR
         totals, n_irregular = (np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[ends]) for x in (found, irregular))
         for i in np.flatnonzero(n_irregular):

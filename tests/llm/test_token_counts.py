@@ -75,3 +75,11 @@ def test_words_with_marks_at_their_end_equal_the_library(counter, library):
 def test_no_state_is_compiled_after_the_end_of_a_piece(counter):
     counter.transducer.restart()
     assert counter.transducer.count("q") == 1 and len(counter.transducer.cuts) == 1
+
+
+def test_new_words_are_read_side_by_side(counter, library, monkeypatch):
+    alone, count = [], counter.transducer.count
+    monkeypatch.setattr(counter.transducer, "count", lambda piece: alone.append(piece) or count(piece))
+    text = " ".join(f"{a}{b}word{a}é{'.,!'[i % 3]}\n{b}" for i, a in enumerate("abcdefghij") for b in "KLMNOPQRST") + " " + "x" * 100
+    assert counter.count([text])[0] == len(library.encode(text, add_special_tokens=False).ids)
+    assert len(alone) == 1  # the long one
